@@ -1,0 +1,78 @@
+"""Compare a Spark result with a DuckDB reference query over the same tables."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+TABLES = ("catalog", "shop_clients", "shop_orders", "order_lines", "incidents", "page_views",
+          "bus_messages", "landed_lines")
+
+
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = f"{folder}/{t}.parquet"
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return v
+    if isinstance(v, pd.Timestamp):
+        if v is pd.NaT:
+            return None
+        v = v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
+        return v.to_pydatetime()
+    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+        return v.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
+    if hasattr(v, "item"):
+        return v.item()
+    return v
+
+
+def rows_of_spark(df) -> list[tuple]:
+    return [tuple(_norm(x) for x in r) for r in df.collect()]
+
+
+def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
+    rel = con.execute(sql)
+    cols = [d[0] for d in rel.description]
+    return cols, [tuple(_norm(x) for x in r) for r in rel.fetchall()]
+
+
+def _key(row):
+    return tuple((0, "") if x is None else (1, repr(type(x).__name__)) + ((x,) if not isinstance(x, float) else (round(x, 6),)) for x in row)
+
+
+def same_value(a, b, rel=1e-9) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) or isinstance(b, float):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-12)
+    return a == b
+
+
+def assert_same(spark_df, con, sql: str, ordered: bool = False, rel: float = 0.0) -> int:
+    """Assert equal columns and rows (as a multiset unless ``ordered``)."""
+    cols, expected = rows_of_duck(con, sql)
+    assert list(spark_df.columns) == cols, (spark_df.columns, cols)
+    got = rows_of_spark(spark_df)
+    assert len(got) == len(expected), (len(got), len(expected))
+    if not ordered:
+        got = sorted(got, key=_key)
+        expected = sorted(expected, key=_key)
+    for g, e in zip(got, expected):
+        ok = all(same_value(x, y, rel or 1e-15) for x, y in zip(g, e))
+        assert ok, f"\nspark:  {g}\nduckdb: {e}"
+    return len(got)
