@@ -17,6 +17,8 @@ class Tables:
     """Lazy access to the tables of one folder: ``Tables(spark, f).shop_orders``."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        from storelens.session import ensure_utc
+        ensure_utc(spark)
         self.spark = spark
         self.folder = folder.rstrip("/")
 
