@@ -23,6 +23,17 @@ def parse_object(text: Column) -> Column:
     return F.when(is_object & closed, v)
 
 
+def parsed_once(text: Column) -> Column:
+    """``parse_object`` evaluated exactly once per row.
+
+    Filters on values derived from the parsed object would otherwise be
+    pushed beneath the projection that parses it, copying the parse into
+    every reference.  A guard that is always true but not deterministic
+    (the partition id is never negative) keeps the parse where it is.
+    """
+    return F.when(F.spark_partition_id() >= 0, parse_object(text))
+
+
 def keys_of(obj: Column) -> Column:
     """Top-level keys of a parsed object (NULL for a non-object)."""
     return F.map_keys(F.try_variant_get(obj, "$", "map<string,variant>"))

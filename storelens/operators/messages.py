@@ -94,79 +94,117 @@ TOPICS = {
 
 
 # ---------------------------------------------------------------------------
-def _value(obj: Column, f: Field) -> Column:
-    """The field's variant: the first accepted key that is present."""
-    return F.coalesce(*[J.field(obj, k) for k in f.keys])
+# Classification runs in stages: parse each message once, extract each
+# field's variant once, then its JSON type and text once, and only then apply
+# the checks, which are cheap comparisons on those columns.  Spark keeps the
+# stages apart because their expressions are not cheap and are referenced
+# several times, so no lookup is repeated per row.
 
+_INTEGRAL = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
-def _present(keys: Column, f: Field) -> Column:
-    return F.exists(F.array(*[F.lit(k) for k in f.keys]), lambda k: F.array_contains(keys, k))
 
+def _is_null(kind: Column) -> Column:
+    return kind == "VOID"
 
-def _text(v: Column) -> Column:
-    return J.as_text(v)
 
+def _is_string(kind: Column) -> Column:
+    return kind == "STRING"
 
-def _amount(v: Column) -> Column:
-    """A JSON number, or text holding a plain decimal number, as a double."""
-    return (F.when(J.is_number(v), F.try_variant_get(v, "$", "double"))
-            .when(J.is_string(v) & _text(v).rlike(PLAIN_DECIMAL), _text(v).try_cast("double")))
 
+def _is_number(kind: Column) -> Column:
+    return kind.isin(*_INTEGRAL, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
 
-def _integer(v: Column) -> Column:
-    return (F.when(J.is_integral_number(v), F.try_variant_get(v, "$", "bigint"))
-            .when(J.is_string(v) & _text(v).rlike(r"^[0-9]+$"), _text(v).try_cast("bigint")))
 
+def _is_integral(kind: Column) -> Column:
+    return kind.isin(*_INTEGRAL) | kind.rlike(r"^DECIMAL\([0-9]+,0\)$")
 
-def _converted(v: Column, f: Field) -> Column:
+
+def amount_value(v: Column) -> Column:
+    """A JSON number, or text holding a plain decimal number, as a double
+    (for a variant that is evaluated once)."""
+    kind = J.kind(v)
+    text = J.as_text(v)
+    return (F.when(_is_number(kind), F.try_variant_get(v, "$", "double"))
+            .when(_is_string(kind) & text.rlike(PLAIN_DECIMAL), text.try_cast("double")))
+
+
+def _fields(parsed: DataFrame, spec: Topic) -> DataFrame:
+    """Stage 2: keys and each field's variant."""
+    obj = F.col("_obj")
+    values = [F.coalesce(*[J.field(obj, k) for k in f.keys]).alias(f"_v{i}")
+              for i, f in enumerate(spec.fields)]
+    return parsed.select("*", J.keys_of(obj).alias("_keys"), *values)
+
+
+def _typed(df: DataFrame, spec: Topic) -> DataFrame:
+    """Stage 3: each field's JSON type, text and numeric value."""
+    cols = []
+    for i, f in enumerate(spec.fields):
+        v = F.col(f"_v{i}")
+        cols.append(J.kind(v).alias(f"_k{i}"))
+        cols.append(F.when(J.kind(v) != "VOID", F.try_variant_get(v, "$", "string"))
+                    .alias(f"_t{i}"))
+        if f.type == "double":
+            cols.append(F.try_variant_get(v, "$", "double").alias(f"_d{i}"))
+        if f.type == "bigint":
+            cols.append(F.try_variant_get(v, "$", "bigint").alias(f"_d{i}"))
+        if f.type == "json":
+            cols.append(F.to_json(v).alias(f"_j{i}"))
+    return df.select("*", *cols)
+
+
+def _converted(i: int, f: Field) -> Column:
+    kind, text = F.col(f"_k{i}"), F.col(f"_t{i}")
     if f.type == "double":
-        return _amount(v)
+        return (F.when(_is_number(kind), F.col(f"_d{i}"))
+                .when(_is_string(kind) & text.rlike(PLAIN_DECIMAL), text.try_cast("double")))
     if f.type == "timestamp":
-        return F.when(J.is_string(v), J.iso_datetime(_text(v)))
+        return F.when(_is_string(kind), J.iso_datetime(text))
     if f.type == "bigint":
-        return _integer(v)
+        return (F.when(_is_integral(kind), F.col(f"_d{i}"))
+                .when(_is_string(kind) & text.rlike(r"^[0-9]+$"), text.try_cast("bigint")))
     if f.type == "date":
-        return F.when(J.is_string(v), J.iso_date(_text(v)))
+        return F.when(_is_string(kind), J.iso_date(text))
     if f.type == "json":
-        return F.when(~J.is_json_null(v), F.to_json(v))
-    return _text(v)
+        return F.when(kind.isNotNull() & ~_is_null(kind), F.col(f"_j{i}"))
+    return text
 
 
-def _passes(v: Column, f: Field) -> Column:
-    """The field's value check; absent optional fields pass."""
-    absent_or_null = v.isNull() | J.is_json_null(v)
-    if f.check == "amount":
-        return _amount(v).isNotNull()
+def _passes(i: int, f: Field, converted: Column) -> Column:
+    kind = F.col(f"_k{i}")
+    if f.check in ("amount", "datetime"):
+        return converted.isNotNull()
     if f.check == "not_null":
-        return v.isNotNull() & ~J.is_json_null(v)
-    if f.check == "datetime":
-        return _converted(v, f).isNotNull()
+        return kind.isNotNull() & ~_is_null(kind)
     if f.check in ("integer", "date"):
-        return absent_or_null | _converted(v, f).isNotNull()
+        return kind.isNull() | _is_null(kind) | converted.isNotNull()
     return F.lit(True)
 
 
-def _error(obj: Column, topic: Topic) -> Column:
-    keys = J.keys_of(obj)
+def _error(spec: Topic, converted: dict[int, Column]) -> Column:
+    keys = F.col("_keys")
     missing = F.array_compact(F.array(*[
-        F.when(~_present(keys, f), F.lit(f.keys[0])) for f in topic.fields if f.required]))
-    error = F.when(obj.isNull(), F.lit("Invalid JSON")).when(
+        F.when(~F.exists(F.array(*[F.lit(k) for k in f.keys]),
+                         lambda k: F.array_contains(keys, k)), F.lit(f.keys[0]))
+        for f in spec.fields if f.required]))
+    error = F.when(F.col("_obj").isNull(), F.lit("Invalid JSON")).when(
         F.size(missing) > 0, F.concat(F.lit("Missing fields: "), F.array_join(missing, ", ")))
-    for f in topic.fields:
+    for i, f in enumerate(spec.fields):
         if f.check is None:
             continue
         message = ("Invalid total_amount (not numeric)" if f.check == "amount"
                    else f"Invalid field: {f.keys[0]}")
-        error = error.when(~_passes(_value(obj, f), f), F.lit(message))
+        error = error.when(~_passes(i, f, converted[i]), F.lit(message))
     return error
 
 
 def _bad_id(v: Column) -> Column:
-    text = _text(v)
-    return (J.is_json_null(v)
-            | (J.is_string(v) & text.isin("", "NULL"))
-            | (J.is_number(v) & (F.try_variant_get(v, "$", "double") == 0))
-            | ((J.kind(v) == "BOOLEAN") & ~F.try_variant_get(v, "$", "boolean")))
+    kind = J.kind(v)
+    text = F.try_variant_get(v, "$", "string")
+    return (_is_null(kind)
+            | (_is_string(kind) & text.isin("", "NULL"))
+            | (_is_number(kind) & (F.try_variant_get(v, "$", "double") == 0))
+            | ((kind == "BOOLEAN") & (text == "false")))
 
 
 def _null_id(obj: Column) -> Column:
@@ -177,21 +215,25 @@ def _null_id(obj: Column) -> Column:
 
 def classify(messages: DataFrame, topic: str) -> DataFrame:
     """Messages of one topic with ``error`` (NULL when valid), ``null_id``,
-    ``entity_id``, ``region_present`` and the topic's typed columns."""
+    ``entity_id``, ``region_present`` (orders) and the topic's typed columns."""
     spec = TOPICS[topic]
     parsed = messages.where(F.col("topic") == topic).withColumn(
-        "_obj", J.parse_object(F.col("data")))
-    obj = F.col("_obj")
-    outs = {f.out: _converted(_value(obj, f), f).cast(f.type if f.type != "json" else "string")
-            for f in spec.fields}
+        "_obj", J.parsed_once(F.col("data")))
+    staged = _typed(_fields(parsed, spec), spec)
+    converted = {i: _converted(i, f) for i, f in enumerate(spec.fields)}
+    index = {f.out: i for i, f in enumerate(spec.fields)}
+    outs = [converted[index[c]].cast(spec.fields[index[c]].type
+                                     if spec.fields[index[c]].type != "json" else "string")
+            .alias(c) for c in spec.columns]
     extra = []
     if topic == "orders":
-        extra.append(F.array_contains(J.keys_of(obj), "region").alias("region_present"))
-    entity = _text(J.field(obj, spec.id_key)) if spec.id_key else F.lit(None).cast("string")
-    return parsed.select(
+        extra.append(F.array_contains(F.col("_keys"), "region").alias("region_present"))
+    entity = (F.col(f"_t{index[spec.id_key]}") if spec.id_key
+              else F.lit(None).cast("string"))
+    return staged.select(
         "message_id", "topic", "publish_time", "data",
-        _error(obj, spec).alias("error"), _null_id(obj).alias("null_id"),
-        entity.alias("entity_id"), *[outs[c].alias(c) for c in spec.columns], *extra)
+        _error(spec, converted).alias("error"), _null_id(F.col("_obj")).alias("null_id"),
+        entity.alias("entity_id"), *outs, *extra)
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
@@ -227,12 +269,14 @@ def entity_rows(messages: DataFrame, topic: str, processed_at: Column | None = N
 
 def dead_letters(messages: DataFrame, topics=tuple(TOPICS),
                  processed_at: Column | None = None) -> DataFrame:
-    """One row per distinct rejected message of the given topics."""
+    """One row per distinct rejected message of the given topics, keeping the
+    message's publish time for alerting."""
     parts = None
     for t in topics:
         rejected = classify(messages, t).where(F.col("error").isNotNull()).select(
             "message_id", F.col("topic").alias("source"), "error",
-            F.substring(F.col("data"), 1, RAW_MESSAGE_CHARS).alias("raw_message"))
+            F.substring(F.col("data"), 1, RAW_MESSAGE_CHARS).alias("raw_message"),
+            "publish_time")
         parts = rejected if parts is None else parts.unionByName(rejected)
     return distinct_messages(parts).withColumn(
         "timestamp", processed_at if processed_at is not None else F.current_timestamp())

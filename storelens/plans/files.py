@@ -19,7 +19,7 @@ from storelens.functions.text import base_name, is_blank, plain_decimal, strip,
 from storelens.operators import records as R
 from storelens.schemas import ENTITY_CSV_LAYOUTS, ORDER_EXPORT_COLUMNS, WAREHOUSE_SCHEMAS
 from storelens.sources import landed as L
-from storelens.sources.tables import Tables
+from storelens.sources.tables import Tables, spread
 
 log = logging.getLogger(__name__)
 
@@ -344,30 +344,30 @@ def replace_table_from_csv(lines: DataFrame, root: str, table: str = "orders") -
 def run_orders_csv_etl(spark, folder):
     from storelens.sources.warehouse import warehouse_dir
     root = warehouse_dir(spark)
-    return orders_csv_etl(Tables(spark, folder).landed_lines, f"{root}/orders_processed",
+    return orders_csv_etl(spread(Tables(spark, folder).landed_lines), f"{root}/orders_processed",
                           f"{root}/orders_errors")
 
 
 def run_orders_csv_rejects(spark, folder):
-    return orders_csv_rejects(parse_order_exports(Tables(spark, folder).landed_lines))
+    return orders_csv_rejects(parse_order_exports(spread(Tables(spark, folder).landed_lines)))
 
 
 def run_orders_elt(spark, folder):
-    return orders_elt(Tables(spark, folder).landed_lines)
+    return orders_elt(spread(Tables(spark, folder).landed_lines))
 
 
 def run_file_validation_etl(spark, folder):
     from storelens.session import new_workspace
-    return file_validation_etl(Tables(spark, folder).landed_lines,
+    return file_validation_etl(spread(Tables(spark, folder).landed_lines),
                                new_workspace(spark, "record_files"))
 
 
 def run_read_record_documents(spark, folder):
-    return read_record_documents(Tables(spark, folder).landed_lines)
+    return read_record_documents(spread(Tables(spark, folder).landed_lines))
 
 
 def run_audit_record_files(spark, folder):
-    return audit_record_files(Tables(spark, folder).landed_lines)
+    return audit_record_files(spread(Tables(spark, folder).landed_lines))
 
 
 def run_load_clean_tables(spark, folder):
@@ -379,3 +379,17 @@ def run_replace_table_from_csv(spark, folder):
     from storelens.sources.warehouse import warehouse_dir
     return replace_table_from_csv(Tables(spark, folder).landed_lines,
                                   f"{warehouse_dir(spark)}/replaced")
+
+
+def run_ingest_arrivals(spark, folder):
+    """Read the landed lines as a stream until none is waiting; return the
+    load audit."""
+    from storelens.session import new_workspace
+    from storelens.streaming import arrivals
+    from storelens.streaming.bus import read_table_stream
+    ws = new_workspace(spark, "arrivals")
+    lines = read_table_stream(spark, Tables(spark, folder).path("landed_lines"),
+                              arrivals.LANDED_SCHEMA)
+    arrivals.start_ingest(lines, f"{ws}/tables", f"{ws}/audit", f"{ws}/_checkpoint") \
+        .awaitTermination()
+    return arrivals.read_audit(spark, f"{ws}/audit")

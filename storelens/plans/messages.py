@@ -17,7 +17,7 @@ from storelens.functions.exact import dec_sum
 from storelens.operators import cleaning as C
 from storelens.operators import messages as M
 from storelens.session import new_workspace
-from storelens.sources.tables import Tables
+from storelens.sources.tables import Tables, spread
 from storelens.streaming import bus as B
 
 ORDER_COLUMNS = ["order_id", "client_id", "order_date", "status", "payment_method", "region",
@@ -78,6 +78,16 @@ def run_client_activity(spark, folder):
     return B.finish_activity(latest)
 
 
+def run_orders_drain_etl(spark, folder):
+    from storelens.streaming import drain
+    ws = new_workspace(spark, "orders_drain")
+    source = B.read_message_stream(spark, Tables(spark, folder).path("bus_messages"),
+                                   max_files_per_trigger=1)
+    drain.start_orders_drain(source, f"{ws}/orders", f"{ws}/errors",
+                             f"{ws}/_checkpoint").awaitTermination()
+    return drain.read_drained(spark, f"{ws}/orders", drain.ORDERS_SCHEMA, drain.ORDER_COLUMNS)
+
+
 # ---------------------------------------------------------------------------
 # Reports over stream-table rows.
 
@@ -181,7 +191,7 @@ def encode_order_messages(orders: DataFrame, as_of=None) -> DataFrame:
 
 # ---------------------------------------------------------------------------
 def _bus(spark, folder):
-    return Tables(spark, folder).bus_messages
+    return spread(Tables(spark, folder).bus_messages)
 
 
 def orders_rows(spark, folder):
@@ -205,7 +215,7 @@ def run_canonical_orders(spark, folder):
     t = Tables(spark, folder)
     batch = C.recompute_order_totals(C.clean_orders(t.shop_orders),
                                      C.clean_order_items(t.order_lines))
-    return canonical_orders(batch, M.entity_rows(t.bus_messages, "orders"))
+    return canonical_orders(batch, M.entity_rows(spread(t.bus_messages), "orders"))
 
 
 def run_message_accounting(spark, folder):
@@ -217,11 +227,11 @@ def run_dead_letter_breakdown(spark, folder):
 
 
 def run_largest_records(spark, folder):
-    return largest_records(_bus(spark, folder))
+    return largest_records(Tables(spark, folder).bus_messages)
 
 
 def run_latest_records(spark, folder):
-    return latest_records(_bus(spark, folder))
+    return latest_records(Tables(spark, folder).bus_messages)
 
 
 def run_encode_order_messages(spark, folder):

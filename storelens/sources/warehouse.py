@@ -41,13 +41,25 @@ def with_day_partition(df: DataFrame, table: str) -> DataFrame:
     return df.withColumn(PARTITION_COLUMN, F.to_date(F.col(ts_col)))
 
 
+def clustered(df: DataFrame, table: str) -> DataFrame:
+    """Rows laid out for a day-partitioned, clustered write.
+
+    Range partitioning on (day, clustering columns) gives each task a
+    contiguous run of days, so a task writes few partition folders and a
+    large day still spreads over several tasks; sorting within the task then
+    clusters each file for min/max skipping.
+    """
+    ts_col, cluster, _ = TABLE_LAYOUT[table]
+    order = ([PARTITION_COLUMN] if ts_col else []) + list(cluster)
+    if not order:
+        return df
+    return df.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def append_table(df: DataFrame, table: str, root: str) -> None:
     """Append rows to a warehouse table without truncating it."""
-    ts_col, cluster, _ = TABLE_LAYOUT[table]
-    out = with_day_partition(df, table)
-    writer_df = out.sortWithinPartitions(*([PARTITION_COLUMN] if ts_col else []), *cluster) \
-        if (ts_col or cluster) else out
-    writer = writer_df.write.mode("append")
+    ts_col, _, _ = TABLE_LAYOUT[table]
+    writer = clustered(with_day_partition(df, table), table).write.mode("append")
     if ts_col:
         writer = writer.partitionBy(PARTITION_COLUMN)
     writer.parquet(f"{root}/{table}")
@@ -55,9 +67,8 @@ def append_table(df: DataFrame, table: str, root: str) -> None:
 
 def overwrite_table(df: DataFrame, table: str, root: str) -> DataFrame:
     """Replace a warehouse table with ``df`` and return the stored rows."""
-    ts_col, cluster, _ = TABLE_LAYOUT[table]
-    out = with_day_partition(df, table)
-    writer = out.write.mode("overwrite")
+    ts_col, _, _ = TABLE_LAYOUT[table]
+    writer = clustered(with_day_partition(df, table), table).write.mode("overwrite")
     if ts_col:
         writer = writer.partitionBy(PARTITION_COLUMN)
     path = f"{root}/{table}"
