@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -50,7 +50,8 @@ def read_table_stream(spark: SparkSession, path: str, schema: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fs.getFileStatus(hpath).isDirectory():
-        return reader.parquet(path)
+        # Files may land in sub-folders of the landing folder.
+        return reader.option("recursiveFileLookup", "true").parquet(path)
     return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
 
 
