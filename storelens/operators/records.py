@@ -37,15 +37,25 @@ def missing_fields_error(present: Column, required: list[str]) -> Column:
                                                F.array_join(absent, ", ")))
 
 
-def categorize_amount(amount_text: Column) -> tuple[Column, Column]:
+# Amount bands: (lower bound exclusive, name), highest first, and the default.
+AMOUNT_BANDS = ((500, "premium"), (100, "standard"))
+AMOUNT_DEFAULT = "basic"
+# The two-band variant of the setup guide: high above 100, else low.
+AMOUNT_BANDS_HIGH_LOW = ((100, "high"),)
+
+
+def categorize_amount(amount_text: Column, bands=AMOUNT_BANDS,
+                      default: str = AMOUNT_DEFAULT) -> tuple[Column, Column]:
     """``total_amount_numeric`` (0.0 when not a plain decimal) and
-    ``amount_category``: premium above 500, standard above 100, else basic;
-    unknown when the text is not a number."""
+    ``amount_category``: the first band whose bound the amount exceeds,
+    else ``default``; unknown when the text is not a number.  With the
+    default bands: premium above 500, standard above 100, else basic."""
     value = plain_decimal(amount_text)
     numeric = F.coalesce(value, F.lit(0.0))
-    category = (F.when(value.isNull(), "unknown").when(value > 500, "premium")
-                .when(value > 100, "standard").otherwise("basic"))
-    return numeric, category
+    category = F.when(value.isNull(), "unknown")
+    for bound, name in bands:
+        category = category.when(value > bound, name)
+    return numeric, category.otherwise(default)
 
 
 def normalize_status(status: Column) -> Column:
@@ -86,3 +96,25 @@ def shape_error(keys: Column) -> Column:
 
 def json_keys(text: Column) -> Column:
     return J.keys_of(J.parse_object(text))
+
+
+def conform_to_schema(df: DataFrame, fields: list[tuple[str, str, bool]]) -> DataFrame:
+    """Cast each sink column to its type and check required ones.
+
+    ``fields`` holds (name, Spark SQL type, required).  A value that does not
+    convert, or a required value that is NULL, sets ``error`` to
+    ``Invalid field: <name>`` for the first such column; the row keeps the
+    typed columns (NULL where the cast failed).
+    """
+    error = None
+    typed = []
+    for name, sql_type, required in fields:
+        raw = F.col(name) if name in df.columns else F.lit(None)
+        value = raw.cast("string").try_cast(sql_type) if sql_type != "string" else raw.cast("string")
+        bad = (raw.isNotNull() & value.isNull())
+        if required:
+            bad = bad | raw.isNull()
+        error = F.when(bad, F.lit(f"Invalid field: {name}")) if error is None else \
+            error.when(bad, F.lit(f"Invalid field: {name}"))
+        typed.append(value.alias(name))
+    return df.select(*typed, error.alias("error"))

@@ -169,6 +169,11 @@ def run_error_alerts(spark, folder):
                         _rejects(spark, folder))
 
 
+def run_latest_alerts(spark, folder):
+    """The five most recent alerts, as shown on the health report."""
+    return latest_alerts(run_error_alerts(spark, folder))
+
+
 def run_processed_summary(spark, folder):
     parsed = FILES.parse_order_exports(spread(Tables(spark, folder).landed_lines))
     return processed_summary(FILES.orders_csv_valid(parsed))

@@ -78,16 +78,29 @@ def run_client_activity(spark, folder):
     return B.finish_activity(latest)
 
 
-def run_orders_drain_etl(spark, folder):
+def _drain(spark, folder) -> str:
     from storelens.streaming import drain
     ws = new_workspace(spark, "orders_drain")
     source = B.read_message_stream(spark, Tables(spark, folder).path("bus_messages"),
                                    max_files_per_trigger=1)
     drain.start_orders_drain(source, f"{ws}/orders", f"{ws}/errors",
                              f"{ws}/_checkpoint").awaitTermination()
+    return ws
+
+
+def run_orders_drain_etl(spark, folder):
+    from storelens.streaming import drain
+    ws = _drain(spark, folder)
     return drain.read_drained(spark, f"{ws}/orders", drain.ORDERS_SCHEMA, drain.ORDER_COLUMNS)
 
 
+def run_orders_drain_errors(spark, folder):
+    """The drain's rejects: message id, first 200 characters, error, time."""
+    from storelens.streaming import drain
+    ws = _drain(spark, folder)
+    return drain.read_drained(spark, f"{ws}/errors", drain.ERRORS_SCHEMA, drain.ERROR_COLUMNS)
+
+
 # ---------------------------------------------------------------------------
 # Reports over stream-table rows.
 

@@ -1,7 +1,8 @@
 """Spark session helpers.
 
 All computations in this package interpret timestamps in UTC, so every job
-works in a session whose time zone is UTC.
+works in a session whose time zone is UTC.  JSON objects that repeat a key
+keep its last value, as common JSON readers do.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ def build_session(app_name: str = "storelens", master: str | None = None,
         builder = builder.master(master)
     conf = {
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.variant.allowDuplicateKeys": "true",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -42,10 +44,18 @@ def build_session(app_name: str = "storelens", master: str | None = None,
     return builder.getOrCreate()
 
 
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+
 def ensure_utc(spark: SparkSession) -> None:
-    """Make the session interpret and truncate timestamps in UTC."""
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Make the session interpret and truncate timestamps in UTC and read a
+    repeated JSON key as its last value."""
+    for key, value in SESSION_SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

@@ -149,6 +149,23 @@ def run_dead_letter_stream(spark: SparkSession, source: str, workspace: str) ->
     return run
 
 
+def start_stream_etl(messages: DataFrame, root: str, available_now: bool = False,
+                     processing_time: str | None = "1 minute",
+                     dedup_horizon: str | None = None) -> dict[str, StreamingQuery]:
+    """Start the whole message pipeline: one stream per entity topic into
+    ``<root>/<topic>_stream`` and the shared dead-letter stream into
+    ``<root>/dead_letters``, each with its checkpoint under ``root``."""
+    queries = {}
+    for topic in M.TOPICS:
+        queries[topic] = start_entity_stream(
+            messages, topic, f"{root}/{topic}_stream", f"{root}/_checkpoints/{topic}",
+            available_now, processing_time, dedup_horizon)
+    queries["dead_letters"] = start_dead_letter_stream(
+        messages, f"{root}/dead_letters", f"{root}/_checkpoints/dead_letters", available_now,
+        processing_time)
+    return queries
+
+
 def read_stream_table(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(table).select(*columns)
 

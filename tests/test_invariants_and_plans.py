@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storelens.operators import cleaning as C
 from storelens.plans import cleaning, files, messages, sales, web
+from storelens.sources.files import read_csv
 from storelens.sources.tables import Tables
 from tests.conftest import data_root
 
@@ -105,7 +106,7 @@ def test_csv_round_trip(spark, tmp_path):
     df = spark.createDataFrame(rows, ddl)
     path = str(tmp_path / "p")
     cleaning.write_csv(df, path)
-    back = cleaning.read_csv(spark, path, ddl, multiline=True)
+    back = read_csv(spark, path, ddl, multiline=True)
     assert sorted(back.collect()) == sorted(df.collect())
 
 
