@@ -259,3 +259,93 @@ LATEST_RECORDS_SQL = """
 WITH d AS (SELECT DISTINCT message_id, topic, publish_time, data FROM bus_messages)
 SELECT * FROM d ORDER BY publish_time DESC, message_id LIMIT 10
 """
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the message classification, written with
+# DuckDB's JSON functions from the same field lists.
+
+_DUCK_NUMBER = "('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')"
+_DUCK_DATETIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z?"
+
+
+def _duck_first(keys: tuple[str, ...], expr: str) -> str:
+    """``expr`` (with {k} for a key) for the first accepted key present."""
+    whens = " ".join(f"WHEN list_contains(k, '{key}') THEN {expr.format(k=key)}" for key in keys)
+    return f"(CASE {whens} END)"
+
+
+def _duck_classify(topic: str) -> str:
+    spec = M.TOPICS[topic]
+    checks = []
+    missing = []
+    for f in spec.fields:
+        typ = _duck_first(f.keys, "json_type(j, '$.{k}')")
+        txt = _duck_first(f.keys, "(j ->> '$.{k}')")
+        present = " OR ".join(f"list_contains(k, '{key}')" for key in f.keys)
+        if f.required:
+            missing.append(f"CASE WHEN NOT ({present}) THEN '{f.keys[0]}' END")
+        if f.check == "amount":
+            ok = (f"({typ} IN {_DUCK_NUMBER} OR ({typ} = 'VARCHAR' AND "
+                  f"regexp_full_match({txt}, '[+-]?[0-9]+(\\.[0-9]+)?')))")
+            checks.append((ok, "Invalid total_amount (not numeric)"))
+        elif f.check == "not_null":
+            checks.append((f"({typ} IS NOT NULL AND {typ} <> 'NULL')", f"Invalid field: {f.keys[0]}"))
+        elif f.check == "datetime":
+            ok = (f"({typ} = 'VARCHAR' AND regexp_full_match({txt}, '{_DUCK_DATETIME}') AND "
+                  f"TRY_CAST(replace(replace({txt}, 'T', ' '), 'Z', '') AS TIMESTAMP) IS NOT NULL)")
+            checks.append((ok, f"Invalid field: {f.keys[0]}"))
+        elif f.check == "integer":
+            ok = (f"({typ} IS NULL OR {typ} = 'NULL' OR {typ} IN ('BIGINT', 'UBIGINT') OR "
+                  f"({typ} = 'VARCHAR' AND regexp_full_match({txt}, '[0-9]+')))")
+            checks.append((ok, f"Invalid field: {f.keys[0]}"))
+        elif f.check == "date":
+            ok = (f"({typ} IS NULL OR {typ} = 'NULL' OR ({typ} = 'VARCHAR' AND "
+                  f"regexp_full_match({txt}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND "
+                  f"TRY_CAST({txt} AS DATE) IS NOT NULL))")
+            checks.append((ok, f"Invalid field: {f.keys[0]}"))
+    miss = f"list_filter([{', '.join(missing)}], lambda x: x IS NOT NULL)"
+    error = ("CASE WHEN NOT is_object THEN 'Invalid JSON' "
+             f"WHEN len({miss}) > 0 THEN 'Missing fields: ' || array_to_string({miss}, ', ') "
+             + " ".join(f"WHEN NOT coalesce({ok}, FALSE) THEN '{msg}'" for ok, msg in checks)
+             + " END")
+    path = "'$.\"' || x || '\"'"
+    bad_id = (f"json_type(j, {path}) = 'NULL' OR (json_type(j, {path}) = 'VARCHAR' AND "
+              f"(j ->> ({path})) IN ('', 'NULL')) OR (json_type(j, {path}) IN {_DUCK_NUMBER} "
+              f"AND TRY_CAST(j ->> ({path}) AS DOUBLE) = 0) OR "
+              f"(json_type(j, {path}) = 'BOOLEAN' AND (j ->> ({path})) = 'false')")
+    null_id = f"len(list_filter(k, lambda x: suffix(x, '_id') AND ({bad_id}))) > 0"
+    entity = f"(j ->> '$.{spec.id_key}')" if spec.id_key else "message_id"
+    return f"""
+SELECT topic, message_id, publish_time, {error} AS error,
+       coalesce(is_object AND {null_id}, FALSE) AS null_id, {entity} AS entity_id
+FROM (SELECT *, json_keys(j) AS k
+      FROM (SELECT *, CASE WHEN is_object THEN data END AS j
+      FROM (SELECT *, coalesce(json_valid(data) AND json_type(CASE WHEN json_valid(data) THEN data END) = 'OBJECT', FALSE) AS is_object
+            FROM (SELECT DISTINCT * FROM bus_messages WHERE topic = '{topic}'))))"""
+
+
+_DUCK_CLASSIFIED = " UNION ALL ".join(f"({_duck_classify(t)})" for t in M.TOPICS)
+
+MESSAGE_ACCOUNTING_SQL = f"""
+WITH c AS ({_DUCK_CLASSIFIED}),
+g AS (
+  SELECT topic, count(*) AS messages,
+         count(*) FILTER (WHERE error IS NOT NULL) AS dead_lettered,
+         count(*) FILTER (WHERE error IS NULL AND null_id) AS dropped_null_id,
+         count(*) FILTER (WHERE error IS NULL AND NOT null_id) AS remaining,
+         CASE WHEN topic = 'page_views' THEN count(*) FILTER (WHERE error IS NULL AND NOT null_id)
+              ELSE count(DISTINCT entity_id) FILTER (WHERE error IS NULL AND NOT null_id) END AS written
+  FROM c GROUP BY topic)
+SELECT topic, CAST(messages AS BIGINT) AS messages, CAST(dead_lettered AS BIGINT) AS dead_lettered,
+       CAST(dropped_null_id AS BIGINT) AS dropped_null_id,
+       CAST(remaining - written AS BIGINT) AS duplicates_dropped, CAST(written AS BIGINT) AS written
+FROM g
+"""
+
+DEAD_LETTER_BREAKDOWN_SQL = f"""
+WITH c AS ({_DUCK_CLASSIFIED})
+SELECT topic AS source, error, CAST(count(*) AS BIGINT) AS dead_letters,
+       min(publish_time) AS first_published, max(publish_time) AS last_published
+FROM c WHERE error IS NOT NULL GROUP BY topic, error
+"""
