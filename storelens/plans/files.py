@@ -260,7 +260,9 @@ def _real_timestamp_text(text: Column) -> Column:
     def part(i: int) -> Column:
         return F.regexp_extract(text, AUDIT_TS, i).cast("int")
     seconds = F.when(F.regexp_extract(text, AUDIT_TS, 7) != "", part(7)).otherwise(F.lit(0))
-    made = F.try_make_timestamp(part(1), part(2), part(3), part(4), part(5), seconds)
+    # make_timestamp rolls second 60 over into the next minute; it is not a real time.
+    made = F.when(seconds < 60,
+                  F.try_make_timestamp(part(1), part(2), part(3), part(4), part(5), seconds))
     offset_ok = (F.regexp_extract(text, AUDIT_TS, 10) == "") | (
         (part(10) < 24) & (part(11) < 60))
     return text.rlike(AUDIT_TS) & made.isNotNull() & offset_ok
@@ -286,6 +288,44 @@ def audit_record_files(lines: DataFrame) -> DataFrame:
     return g.withColumn("status", F.when(ok, "OK").otherwise("ISSUES"))
 
 
+AUDIT_RECORD_FILES_SQL = r"""
+WITH l AS (
+  SELECT file_name, landed_at, regexp_replace(line, '
+$', '') AS t FROM landed_lines
+  WHERE suffix(file_name, '.jsonl')),
+c AS (
+  SELECT *, NOT regexp_full_match(t, '\s*') AS content,
+         coalesce(json_valid(t) AND json_type(CASE WHEN json_valid(t) THEN t END) = 'OBJECT', FALSE) AS obj
+  FROM l),
+v AS (
+  SELECT *, CASE WHEN obj THEN t END AS j FROM c),
+k AS (
+  SELECT *, json_type(j, '$.processing_timestamp') AS ts_type, j ->> '$.processing_timestamp' AS ts,
+         json_type(j, '$.pipeline_version') AS pv_type,
+         regexp_extract(j ->> '$.processing_timestamp',
+           '^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2})(:([0-9]{2})(\.[0-9]+)?)?(Z|[+-]([0-9]{2}):([0-9]{2}))?$',
+           ['y', 'mo', 'd', 'h', 'mi', 'sec_part', 's', 'f', 'zone', 'zh', 'zm']) AS p
+  FROM v),
+r AS (
+  SELECT *, (ts_type = 'VARCHAR' AND p.y <> ''
+             AND TRY_CAST(p.y || '-' || p.mo || '-' || p.d AS DATE) IS NOT NULL
+             AND TRY_CAST(p.h AS INTEGER) < 24 AND TRY_CAST(p.mi AS INTEGER) < 60
+             AND (p.s = '' OR TRY_CAST(p.s AS INTEGER) < 60)
+             AND (p.zh = '' OR (TRY_CAST(p.zh AS INTEGER) < 24 AND TRY_CAST(p.zm AS INTEGER) < 60))) AS ts_ok
+  FROM k)
+SELECT file_name, landed_at,
+       CAST(count(*) FILTER (WHERE content AND obj) AS BIGINT) AS valid_records,
+       CAST(count(*) FILTER (WHERE content AND NOT obj) AS BIGINT) AS invalid_records,
+       CAST(count(*) FILTER (WHERE content AND obj AND (ts_type IS NULL OR pv_type IS NULL
+                                                        OR NOT coalesce(ts_ok, FALSE))) AS BIGINT) AS issue_records,
+       CASE WHEN count(*) FILTER (WHERE content AND NOT obj) = 0
+             AND count(*) FILTER (WHERE content AND obj AND (ts_type IS NULL OR pv_type IS NULL
+                                                             OR NOT coalesce(ts_ok, FALSE))) = 0
+            THEN 'OK' ELSE 'ISSUES' END AS status
+FROM r GROUP BY file_name, landed_at
+"""
+
+
 # ---------------------------------------------------------------------------
 # Clean-table uploads: uploads/<day>/<batch>/<table>_clean.csv
 
@@ -322,6 +362,20 @@ FROM r GROUP BY table_name
 """
 
 
+INGEST_ARRIVALS_SQL = r"""
+WITH r AS (
+  SELECT regexp_extract(file_name, '([^/]*)_clean\.csv$', 1) AS table_name, file_name, landed_at,
+         line_no, line FROM landed_lines
+  WHERE regexp_extract(file_name, '[^/]*$') IN ('clients_clean.csv', 'products_clean.csv',
+        'orders_clean.csv', 'order_items_clean.csv', 'incidents_clean.csv', 'page_views_clean.csv'))
+SELECT file_name, landed_at, table_name,
+       CAST(count(*) FILTER (WHERE line_no > 1
+            AND NOT regexp_full_match(regexp_replace(line, '\r$', ''), '\s*')) AS BIGINT) AS nb_rows_inserted,
+       'success' AS status
+FROM r GROUP BY file_name, landed_at, table_name
+"""
+
+
 def latest_upload(lines: DataFrame, table: str) -> DataFrame:
     """Lines of the most recent upload of ``table`` (latest landing, ties by
     the larger file name)."""

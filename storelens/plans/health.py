@@ -181,3 +181,66 @@ def run_processed_summary(spark, folder):
 
 def run_error_breakdown(spark, folder):
     return error_breakdown(_rejects(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+def _alerts_sql() -> str:
+    from storelens.plans.messages import _DUCK_CLASSIFIED
+    return f"""
+SELECT 'stream:' || topic AS source, message_id AS ref, publish_time AS event_time, error,
+       substring(data, 1, 500) AS raw
+FROM ({_DUCK_CLASSIFIED}) WHERE error IS NOT NULL
+UNION ALL
+SELECT 'csv', file_name || ':' || CAST(line_no AS VARCHAR), landed_at, validation_error, raw_line
+FROM ({FILES.ORDERS_CSV_REJECTS_SQL})"""
+
+
+ERROR_ALERTS_SQL = _alerts_sql()
+
+LATEST_ALERTS_SQL = f"""
+SELECT * FROM ({ERROR_ALERTS_SQL}) ORDER BY event_time DESC NULLS LAST, source, ref LIMIT 5
+"""
+
+PROCESSED_SUMMARY_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS total_records,
+       CAST(count(DISTINCT client_id) AS BIGINT) AS unique_clients,
+       max(processed_timestamp) AS latest_processed
+FROM ({FILES.ORDERS_CSV_ETL_SQL})
+"""
+
+ERROR_BREAKDOWN_SQL = f"""
+SELECT validation_error, CAST(count(*) AS BIGINT) AS error_count,
+       CAST(CASE WHEN validation_error IS NULL THEN 0 ELSE 1 END AS BIGINT) AS unique_errors
+FROM ({FILES.ORDERS_CSV_REJECTS_SQL}) GROUP BY validation_error
+"""
+
+
+def health_rollup_sql(as_of=None, hours: int = 24) -> str:
+    from storelens.plans.messages import _DUCK_CLASSIFIED
+    end = D.parse_as_of(as_of)
+    start = end - dt.timedelta(hours=hours)
+    lo = f"timezone('UTC', TIMESTAMP '{start:%Y-%m-%d %H:%M:%S}')"
+    hi = f"timezone('UTC', TIMESTAMP '{end:%Y-%m-%d %H:%M:%S}')"
+    return f"""
+WITH f AS ({table_freshness_sql(as_of)}),
+d AS (SELECT count(*) AS n FROM ({_DUCK_CLASSIFIED})
+      WHERE error IS NOT NULL AND publish_time >= {lo} AND publish_time < {hi}),
+r AS (SELECT count(*) AS n FROM ({FILES.ORDERS_CSV_REJECTS_SQL})
+      WHERE landed_at >= {lo} AND landed_at < {hi}),
+checks AS (
+  SELECT 'freshness:' || table_name AS check_name, status, row_count AS detail FROM f
+  UNION ALL SELECT 'dead_letters', CASE WHEN n > 0 THEN 'WARNING' ELSE 'OK' END, CAST(n AS BIGINT) FROM d
+  UNION ALL SELECT 'csv_rejects', CASE WHEN n > 0 THEN 'WARNING' ELSE 'OK' END, CAST(n AS BIGINT) FROM r)
+SELECT * FROM checks
+UNION ALL
+SELECT 'overall',
+       CASE max(CASE status WHEN 'ERROR' THEN 2 WHEN 'WARNING' THEN 1 ELSE 0 END)
+            WHEN 2 THEN 'ERROR' WHEN 1 THEN 'WARNING' ELSE 'OK' END,
+       CAST(count(*) FILTER (WHERE status <> 'OK') AS BIGINT)
+FROM checks
+"""
+
+
+HEALTH_ROLLUP_SQL = health_rollup_sql()

@@ -317,7 +317,7 @@ def _duck_classify(topic: str) -> str:
     null_id = f"len(list_filter(k, lambda x: suffix(x, '_id') AND ({bad_id}))) > 0"
     entity = f"(j ->> '$.{spec.id_key}')" if spec.id_key else "message_id"
     return f"""
-SELECT topic, message_id, publish_time, {error} AS error,
+SELECT topic, message_id, publish_time, data, {error} AS error,
        coalesce(is_object AND {null_id}, FALSE) AS null_id, {entity} AS entity_id
 FROM (SELECT *, json_keys(j) AS k
       FROM (SELECT *, CASE WHEN is_object THEN data END AS j

@@ -87,3 +87,18 @@ GROUP BY 1
 
 
 EXPIRE_PARTITIONS_SQL = expire_partitions_sql()
+
+
+VIEW_SQL = {
+    "v_revenue_by_region": sales.REVENUE_BY_REGION_SQL,
+    "v_inactive_clients": customers.INACTIVE_CLIENTS_SQL,
+    "v_top_products": products.TOP_PRODUCTS_SQL,
+    "v_recurring_incidents": support.RECURRING_INCIDENTS_SQL,
+    "v_navigation_funnel": web.NAVIGATION_FUNNEL_SQL,
+    "v_weekly_kpis": sales.WEEKLY_KPIS_SQL,
+    "v_client_360": customers.CLIENT_360_SQL,
+}
+
+REGISTER_ANALYTICS_VIEWS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS view_name, count(*) AS row_count FROM ({sql})"
+    for name, sql in VIEW_SQL.items())
