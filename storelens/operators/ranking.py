@@ -69,8 +69,12 @@ def exact_percentile(df: DataFrame, column: str, fraction: float, name: str) ->
     interpolating linearly between the two neighbours; NULL when N is 0.
     Only the two neighbouring rows leave the sort.
     """
-    values = df.select(F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ranked = global_row_index(values, [F.col("_v").asc()], "_ix", "_n")
+    # Equal values may be a large share of the rows; a row id as tie-breaker
+    # lets range partitioning split them (their order does not change the
+    # result).
+    values = (df.select(F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+              .withColumn("_tie", F.monotonically_increasing_id()))
+    ranked = global_row_index(values, [F.col("_v").asc(), F.col("_tie").asc()], "_ix", "_n")
     pos = F.lit(fraction) * (F.col("_n") - 1)
     lo = F.floor(pos)
     hi = F.ceil(pos)

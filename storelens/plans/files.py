@@ -59,14 +59,14 @@ def orders_csv_valid(parsed: DataFrame, as_of=None) -> DataFrame:
     """Accepted export lines: stripped fields, amount band, normalised status
     and processing metadata."""
     ok = parsed.where(F.col("error_stage").isNull())
-    stripped = {c: strip(F.col(c)) for c in ORDER_EXPORT_COLUMNS}
-    numeric, category = R.categorize_amount(stripped["total_amount"])
-    return ok.select(
-        "file_name", "line_no", "landed_at", *[v.alias(c) for c, v in stripped.items()],
+    numeric, category = R.categorize_amount(strip(F.col("total_amount")))
+    enriched = ok.select(
+        "file_name", "line_no", "landed_at", *ORDER_EXPORT_COLUMNS,
         numeric.alias("total_amount_numeric"), category.alias("amount_category"),
         R.normalize_status(F.col("status")).alias("status_normalized"),
         D.as_of_ts(as_of).alias("processed_timestamp"),
         F.lit(ETL_VERSION).alias("pipeline_version"))
+    return R.scrub(enriched)
 
 
 def orders_csv_rejects(parsed: DataFrame, as_of=None) -> DataFrame:

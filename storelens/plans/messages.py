@@ -187,9 +187,17 @@ def largest_records(messages: DataFrame, n: int = 100) -> DataFrame:
 
 
 def latest_records(messages: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` most recently published distinct messages."""
-    return (M.distinct_messages(messages)
-            .orderBy(F.col("publish_time").desc(), F.col("message_id").asc()).limit(n)
+    """The ``n`` most recently published distinct messages.
+
+    Only the narrow (publish_time, message_id) keys are deduplicated and
+    ranked; the ``n`` winning keys (a broadcast of ``n`` rows) then pick their
+    messages, so message bodies are never shuffled for the dedup.
+    """
+    order = [F.col("publish_time").desc(), F.col("message_id").asc()]
+    keys = (messages.select("publish_time", "message_id").distinct()
+            .orderBy(*order).limit(n))
+    picked = messages.join(F.broadcast(keys), ["publish_time", "message_id"], "left_semi")
+    return (M.distinct_messages(picked).orderBy(*order)
             .select("message_id", "topic", "publish_time", "data"))
 
 
