@@ -19,6 +19,7 @@ from storelens.functions.text import base_name, is_blank, plain_decimal, strip,
 from storelens.operators import records as R
 from storelens.schemas import ENTITY_CSV_LAYOUTS, ORDER_EXPORT_COLUMNS, WAREHOUSE_SCHEMAS
 from storelens.sources import landed as L
+from storelens.session import run_concurrently
 from storelens.sources.tables import Tables, spread
 
 log = logging.getLogger(__name__)
@@ -334,17 +335,29 @@ def load_clean_tables(lines: DataFrame, root: str) -> DataFrame:
     partitioned where the table has a date) and report files and rows loaded
     per table.  A failing table is logged and the others still load."""
     from storelens.sources.warehouse import append_table
-    routed = L.route_clean_uploads(lines)
+    # The six loads read the same routed lines: keep them (memory, then disk).
+    routed = L.route_clean_uploads(lines).persist()
     loaded = []
-    for table in WAREHOUSE_SCHEMAS:
-        records = L.parse_clean_records(routed, table)
-        try:
-            append_table(records.drop("file_name", "landed_at", "line_no"), table, root)
-            loaded.append(table)
-        except Exception as exc:
-            log.error("loading %s failed: %s", table, exc)
+    try:
+        # At most six names: the tables that received a file.
+        present = {r.table_name for r in routed.select("table_name").distinct().collect()}
+
+        def load(table):
+            records = L.parse_clean_records(routed, table)
+            return lambda: append_table(records.drop("file_name", "landed_at", "line_no"),
+                                        table, root)
+
+        outcomes = run_concurrently({t: load(t) for t in WAREHOUSE_SCHEMAS if t in present})
+        for table, outcome in outcomes.items():
+            if isinstance(outcome, Exception):
+                log.error("loading %s failed: %s", table, outcome)
+            else:
+                loaded.append(table)
+    finally:
+        routed.unpersist()
     body = ~is_blank(without_line_end(F.col("line"))) & (F.col("line_no") > 1)
-    return (routed.where(F.col("table_name").isin(loaded)).groupBy("table_name")
+    return (L.route_clean_uploads(lines).where(F.col("table_name").isin(loaded))
+            .groupBy("table_name")
             .agg(F.count_distinct("file_name", "landed_at").alias("files_loaded"),
                  F.count_if(body).alias("rows_loaded")))
 

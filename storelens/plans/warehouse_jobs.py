@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from storelens.functions import dates as D
 from storelens.plans import customers, products, sales, support, web
 from storelens.schemas import RAW_TABLE_OF, WAREHOUSE_SCHEMAS
-from storelens.session import new_workspace
+from storelens.session import failures, new_workspace, run_concurrently
 from storelens.sources import warehouse as W
 from storelens.sources.tables import Tables
 
@@ -19,14 +19,20 @@ def load_into_tables(spark: SparkSession, raw: dict[str, DataFrame], root: str,
     """Append rows to the tables made by ``create_tables`` (day-partitioned,
     clustered files under ``root``), register the new partitions in the
     catalog, and report the rows loaded per table."""
-    counts = []
-    for table, df in raw.items():
-        cols = [c for c, _ in WAREHOUSE_SCHEMAS[table]]
-        W.append_table(df.select(*cols), table, root)
-        if W.TABLE_LAYOUT[table][0]:
-            spark.catalog.recoverPartitions(f"{database}.{table}")
-        counts.append(df.agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(table).alias("table_name"), "row_count"))
+    def load(table, df):
+        def job():
+            cols = [c for c, _ in WAREHOUSE_SCHEMAS[table]]
+            W.append_table(df.select(*cols), table, root)
+            if W.TABLE_LAYOUT[table][0]:
+                spark.catalog.recoverPartitions(f"{database}.{table}")
+        return job
+
+    outcomes = run_concurrently({table: load(table, df) for table, df in raw.items()})
+    if failures(outcomes):
+        raise RuntimeError(f"loading failed: {failures(outcomes)}")
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(table).alias("table_name"), "row_count")
+              for table, df in raw.items()]
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)

@@ -79,3 +79,27 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, job: str) -> str:
     """A fresh folder under the checkpoint folder for one run of ``job``."""
     return f"{checkpoint_dir(spark)}/storelens/{job}/{uuid.uuid4().hex}"
+
+
+def run_concurrently(jobs: dict, max_workers: int = 6) -> dict:
+    """Run independent Spark actions from several threads so their stages
+    share the cluster; return each job's result, or the exception it raised,
+    by name.
+
+    Used for work on unrelated tables, where one table's small stages would
+    otherwise leave most executors idle.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    outcomes = {}
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        for name, future in futures.items():
+            try:
+                outcomes[name] = future.result()
+            except Exception as exc:
+                outcomes[name] = exc
+    return outcomes
+
+
+def failures(outcomes: dict) -> dict:
+    return {name: v for name, v in outcomes.items() if isinstance(v, Exception)}

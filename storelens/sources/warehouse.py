@@ -47,13 +47,16 @@ def clustered(df: DataFrame, table: str) -> DataFrame:
     Range partitioning on (day, clustering columns) gives each task a
     contiguous run of days, so a task writes few partition folders and a
     large day still spreads over several tasks; sorting within the task then
-    clusters each file for min/max skipping.
+    clusters each file for min/max skipping.  The task count is the session's
+    shuffle parallelism: left to adaptive coalescing, a small table would be
+    written by one task creating every day folder in turn.
     """
     ts_col, cluster, _ = TABLE_LAYOUT[table]
     order = ([PARTITION_COLUMN] if ts_col else []) + list(cluster)
     if not order:
         return df
-    return df.repartitionByRange(*order).sortWithinPartitions(*order)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
 
 
 def append_table(df: DataFrame, table: str, root: str) -> None:
