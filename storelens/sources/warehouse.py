@@ -117,6 +117,17 @@ def create_tables(spark: SparkSession, root: str, replace: bool = False,
               "clustering string, description string")
 
 
+def trailing(df: DataFrame, ts_col: str, as_of=None, days: int = 0, months: int = 0) -> DataFrame:
+    """Rows from midnight of as_of's date minus the window, with no upper
+    bound.  On a day-partitioned table the same cutoff is also applied to the
+    partition column, so whole day folders are skipped before any file is
+    opened; the timestamp filter reaches the Parquet scan for row groups."""
+    out = df.where(F.col(ts_col) >= D.cutoff_ts(as_of, days=days, months=months))
+    if PARTITION_COLUMN in df.columns:
+        out = out.where(F.col(PARTITION_COLUMN) >= F.lit(D.cutoff_date(as_of, days, months)))
+    return out
+
+
 def expire_partitions(df: DataFrame, ts_col: str, keep_days: int, as_of=None) -> DataFrame:
     """Day partitions wholly before the retention cutoff, with row counts.
 

@@ -136,3 +136,14 @@ def test_split_jsonl_outputs(spark, tmp_path):
     for row in written.limit(300).collect():
         body = json.loads(row.value)
         assert "processing_timestamp" in body and "pipeline_version" in body
+
+
+def test_day_partitions_are_pruned(spark, tmp_path):
+    from storelens.sources.warehouse import append_table, trailing
+    orders = Tables(spark, _folder()).shop_orders
+    append_table(orders, "orders", str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path / "orders"))
+    recent = trailing(stored, "order_date", days=7)
+    plan = _plan(recent)
+    assert "PartitionFilters: [isnotnull(day" in plan and "GreaterThanOrEqual(order_date" in plan
+    assert recent.count() == orders.where("order_date >= timestamp'2024-05-25 00:00:00'").count()
