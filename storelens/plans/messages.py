@@ -30,7 +30,7 @@ ORDER_COLUMNS = ["order_id", "client_id", "order_date", "status", "payment_metho
 def _stream_table(spark, folder, topic: str, columns: list[str]) -> DataFrame:
     ws = new_workspace(spark, f"{topic}_stream")
     run = B.run_entity_stream(spark, Tables(spark, folder).path("bus_messages"), topic, ws)
-    return B.read_stream_table(spark, run.table, columns)
+    return B.read_stream_table(spark, run.table, columns, B.entity_table_like(spark, topic))
 
 
 def run_orders_stream_etl(spark, folder):
@@ -58,14 +58,17 @@ def run_stream_dead_letters(spark, folder):
     ws = new_workspace(spark, "dead_letters")
     run = B.run_dead_letter_stream(spark, Tables(spark, folder).path("bus_messages"), ws)
     return B.read_stream_table(spark, run.table,
-                               ["message_id", "source", "error", "raw_message", "timestamp"])
+                               ["message_id", "source", "error", "raw_message", "timestamp"],
+                               B.dead_letter_table_like(spark))
 
 
 def run_daily_order_metrics(spark, folder):
     ws = new_workspace(spark, "daily_order_metrics")
     source = B.read_message_stream(spark, Tables(spark, folder).path("bus_messages"))
     B.start_daily_metrics_stream(source, f"{ws}/metrics", f"{ws}/_checkpoint").awaitTermination()
-    return B.latest_per_key(spark.read.parquet(f"{ws}/metrics"), ["date"]).select(
+    like = B.batch_table_like(daily_order_metrics(M.entity_rows(B.empty_messages(spark), "orders")))
+    stored = spark.read.schema(like.schema).parquet(f"{ws}/metrics")
+    return B.latest_per_key(stored, ["date"]).select(
         "date", "total_revenue", "order_count", "avg_order_value", "unique_regions",
         "processing_timestamp")
 
@@ -74,7 +77,11 @@ def run_client_activity(spark, folder):
     ws = new_workspace(spark, "client_activity")
     source = B.read_message_stream(spark, Tables(spark, folder).path("bus_messages"))
     B.start_client_activity_stream(source, f"{ws}/activity", f"{ws}/_checkpoint").awaitTermination()
-    latest = B.latest_per_key(spark.read.parquet(f"{ws}/activity"), ["client_id"])
+    empty = B.empty_messages(spark)
+    like = B.batch_table_like(B.activity_rows(M.entity_rows(empty, "clients").select("client_id"),
+                                              M.entity_rows(empty, "orders")))
+    latest = B.latest_per_key(spark.read.schema(like.schema).parquet(f"{ws}/activity"),
+                              ["client_id"])
     return B.finish_activity(latest)
 
 

@@ -166,8 +166,31 @@ def start_stream_etl(messages: DataFrame, root: str, available_now: bool = False
     return queries
 
 
-def read_stream_table(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(table).select(*columns)
+def read_stream_table(spark: SparkSession, table: str, columns: list[str],
+                      like: DataFrame | None = None) -> DataFrame:
+    """Read a stream's output table.  With ``like`` (a DataFrame of the
+    stream's output schema) a stream that has written nothing yet reads as
+    an empty table rather than failing schema inference."""
+    reader = spark.read.schema(like.schema) if like is not None else spark.read
+    return reader.parquet(table).select(*columns)
+
+
+def empty_messages(spark: SparkSession) -> DataFrame:
+    """A bounded, empty bus table: the input for deriving output schemas."""
+    return spark.createDataFrame([], BUS_SCHEMA)
+
+
+def entity_table_like(spark: SparkSession, topic: str) -> DataFrame:
+    return entity_stream(empty_messages(spark), topic)
+
+
+def dead_letter_table_like(spark: SparkSession) -> DataFrame:
+    return M.dead_letters(empty_messages(spark)).withColumn("day", F.to_date("timestamp"))
+
+
+def batch_table_like(rows: DataFrame) -> DataFrame:
+    """Schema of a per-batch output table: the rows plus their batch id."""
+    return rows.withColumn("batch_id", F.lit(0))
 
 
 # ---------------------------------------------------------------------------

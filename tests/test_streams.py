@@ -118,3 +118,12 @@ def test_load_clean_tables_appends(spark, tmp_path):
     assert o2.order_date is None and o2.total_amount is None and o2.payment_method is None
     o1 = stored.where("order_id = 'O1'").first()
     assert o1.payment_method == "Bank, transfer"
+
+
+def test_topic_without_messages_reads_empty(spark, tmp_path):
+    src = tmp_path / "bus"
+    spark.createDataFrame([order("1", "O1")], BUS).write.parquet(str(src))
+    run = bus.run_entity_stream(spark, str(src), "clients", str(tmp_path / "ws"))
+    table = bus.read_stream_table(spark, run.table, ["client_id", "email"],
+                                  bus.entity_table_like(spark, "clients"))
+    assert table.count() == 0
