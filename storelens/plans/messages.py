@@ -54,6 +54,26 @@ def run_page_views_stream_etl(spark, folder):
     return _stream_table(spark, folder, "page_views", cols)
 
 
+def run_stream_null_id_drops(spark, folder):
+    """Run the four entity streams and report, per topic, the rows each wrote
+    and the messages it dropped for null ids as observed during the run."""
+    ws = new_workspace(spark, "entity_streams")
+    source = Tables(spark, folder).path("bus_messages")
+    rows = []
+    for topic in M.TOPICS:
+        run = B.run_entity_stream(spark, source, topic, ws)
+        rows.append((topic, run.null_id_drops))
+    observed = spark.createDataFrame(rows, "topic string, dropped_null_id bigint")
+    written = None
+    for topic in M.TOPICS:
+        count = (B.read_stream_table(spark, f"{ws}/{topic}_stream", ["day"],
+                                     B.entity_table_like(spark, topic))
+                 .agg(F.count(F.lit(1)).alias("written"))
+                 .select(F.lit(topic).alias("topic"), "written"))
+        written = count if written is None else written.unionByName(count)
+    return observed.join(written, "topic")
+
+
 def run_stream_dead_letters(spark, folder):
     ws = new_workspace(spark, "dead_letters")
     run = B.run_dead_letter_stream(spark, Tables(spark, folder).path("bus_messages"), ws)

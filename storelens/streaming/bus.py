@@ -85,17 +85,28 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
 
 def entity_stream(messages: DataFrame, topic: str, dedup_horizon: str | None = None) -> DataFrame:
     """The rows a topic's stream appends, with a ``day`` (ingestion date)
-    partition column.  Null-id drops are observed as ``null_id_drops``."""
+    partition column.
+
+    Redelivered copies (same message id) are dropped first, so every count is
+    of messages; null-id drops are observed as ``null_id_drops``.  Entity
+    topics then keep the first message per entity id.  Both dedups are keyed
+    state in the checkpoint; ``dedup_horizon`` bounds them by publish time.
+    """
     spec = M.TOPICS[topic]
-    classified = M.classify(messages, topic).observe(
+
+    def dedup(df: DataFrame, key: str) -> DataFrame:
+        if dedup_horizon:
+            return df.withWatermark("publish_time", dedup_horizon) \
+                .dropDuplicatesWithinWatermark([key])
+        return df.dropDuplicates([key])
+
+    distinct = dedup(messages.where(F.col("topic") == topic), "message_id")
+    classified = M.classify(distinct, topic).observe(
         f"{topic}_drops", F.count_if(F.col("error").isNull() & F.col("null_id"))
         .alias("null_id_drops"))
     ok = M.passing(classified)
-    key = "entity_id" if spec.id_key else "message_id"
-    if dedup_horizon:
-        ok = ok.withWatermark("publish_time", dedup_horizon).dropDuplicatesWithinWatermark([key])
-    else:
-        ok = ok.dropDuplicates([key])
+    if spec.id_key:
+        ok = dedup(ok, "entity_id")
     cols = (["message_id"] if topic == "page_views" else []) + list(spec.columns)
     return M.with_metadata(ok.select(*cols)).withColumn(
         "day", F.to_date("processing_timestamp"))

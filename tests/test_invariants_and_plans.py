@@ -147,3 +147,12 @@ def test_day_partitions_are_pruned(spark, tmp_path):
     plan = _plan(recent)
     assert "PartitionFilters: [isnotnull(day" in plan and "GreaterThanOrEqual(order_date" in plan
     assert recent.count() == orders.where("order_date >= timestamp'2024-05-25 00:00:00'").count()
+
+
+def test_stream_observations_match_accounting(spark):
+    folder = _folder()
+    accounting = {r.topic: (r.dropped_null_id, r.written)
+                  for r in messages.run_message_accounting(spark, folder).collect()}
+    observed = {r.topic: (r.dropped_null_id, r.written)
+                for r in messages.run_stream_null_id_drops(spark, folder).collect()}
+    assert observed == accounting
