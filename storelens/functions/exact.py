@@ -40,10 +40,6 @@ def dec_sum(c: str | Column) -> Column:
     return F.sum(dec(c))
 
 
-def to_double(c: Column) -> Column:
-    return c.cast("double")
-
-
 def round_ratio(num: str | Column, den: str | Column, digits: int) -> Column:
     """``num / den`` rounded half away from zero to ``digits`` decimals.
 
@@ -67,11 +63,6 @@ def round_dec(c: str | Column, digits: int) -> Column:
     return round_ratio(c, F.lit(1), digits)
 
 
-def ratio(num: str | Column, den: str | Column) -> Column:
-    """Unrounded ``num / den`` as a double, NULL for a zero denominator."""
-    return F.try_divide(col(num).cast("double"), col(den).cast("double"))
-
-
 # ---------------------------------------------------------------------------
 # DuckDB twins, producing SQL text for the reference queries.
 

@@ -70,11 +70,6 @@ def is_number(value: Column) -> Column:
     return k.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
 
 
-def is_integral_number(value: Column) -> Column:
-    k = kind(value)
-    return k.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | k.rlike(r"^DECIMAL\([0-9]+,0\)$")
-
-
 def is_string(value: Column) -> Column:
     return kind(value) == "STRING"
 
@@ -91,7 +86,3 @@ def iso_date(text: Column) -> Column:
     """Text ``YYYY-MM-DD`` naming a real date; NULL otherwise."""
     return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
                   F.try_to_date(text, "yyyy-MM-dd"))
-
-
-def to_json_text(obj: Column) -> Column:
-    return F.to_json(obj)

@@ -35,7 +35,3 @@ def base_name(path: Column) -> Column:
 def plain_decimal(c: Column) -> Column:
     """The text as a double when it is a plain decimal number, else NULL."""
     return F.when(c.rlike(PLAIN_DECIMAL), c.try_cast("double"))
-
-
-def is_integer_text(c: Column) -> Column:
-    return c.rlike(r"^[0-9]+$")

@@ -128,17 +128,6 @@ def recompute_order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
             .select(*orders.columns))
 
 
-def stage_counts(raw: DataFrame, recipe: Recipe) -> DataFrame:
-    """One row of cleaning counts for a raw table, each taken after the step
-    before it: initial, duplicates, NULL keys, invalid ages, final.
-
-    Rows are grouped once on all columns; every count comes from that
-    grouping, so the table is shuffled a single time.
-    """
-    grouped = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return counts_from_grouped(grouped, recipe)
-
-
 def counts_from_grouped(grouped: DataFrame, recipe: Recipe) -> DataFrame:
     """Stage counts from distinct rows carrying their multiplicity."""
     key_ok = F.lit(True)

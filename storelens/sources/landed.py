@@ -22,12 +22,6 @@ def with_base_name(lines: DataFrame) -> DataFrame:
     return lines.withColumn("base_name", base_name(F.col("file_name")))
 
 
-def files_named(lines: DataFrame, predicate: Column) -> DataFrame:
-    """Lines of files whose base name satisfies ``predicate`` (a Column over
-    ``base_name``)."""
-    return with_base_name(lines).where(predicate)
-
-
 def file_text(lines: DataFrame) -> DataFrame:
     """One row per file with its text: lines in ``line_no`` order joined by
     newlines.  A JSON document is only meaningful whole, so its lines are

@@ -156,3 +156,24 @@ def test_stream_observations_match_accounting(spark):
     observed = {r.topic: (r.dropped_null_id, r.written)
                 for r in messages.run_stream_null_id_drops(spark, folder).collect()}
     assert observed == accounting
+
+
+def test_expired_partitions_drop_only_when_asked(spark, tmp_path):
+    from storelens.sources import warehouse as W
+    t = Tables(spark, _folder())
+    W.create_tables(spark, str(tmp_path), replace=True, database="retention_test")
+    from storelens.schemas import WAREHOUSE_SCHEMAS
+    views = t.page_views.select(*[c for c, _ in WAREHOUSE_SCHEMAS["page_views"]])
+    W.append_table(views, "page_views", str(tmp_path))
+    spark.catalog.recoverPartitions("retention_test.page_views")
+    table = spark.table("retention_test.page_views")
+    expired = W.expire_partitions(table, "event_datetime", 365)
+    n_expired = expired.count()
+    expired_rows = expired.agg(F.sum("row_count")).first()[0]
+    before = table.count()
+    assert spark.table("retention_test.page_views").count() == before
+    dropped = W.drop_partitions(spark, "retention_test.page_views", expired)
+    assert dropped == n_expired
+    remaining = spark.table("retention_test.page_views")
+    assert remaining.where("day < date'2023-06-02'").count() == 0
+    assert remaining.count() == before - expired_rows
