@@ -109,9 +109,14 @@ def classify(topic, data):
     return None, null_id, record
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    return f"{data_root()}/{request.param}"
+
+
 @pytest.fixture(scope="module")
-def bus_rows(spark):
-    rows = Tables(spark, f"{data_root()}/sf0.01").bus_messages.collect()
+def bus_rows(spark, folder):
+    rows = Tables(spark, folder).bus_messages.collect()
     distinct = {}
     for r in rows:
         distinct.setdefault(r.message_id, r)
@@ -133,8 +138,7 @@ def expected(bus_rows, topic):
 
 
 @pytest.mark.parametrize("topic", ["orders", "clients", "incidents", "page_views"])
-def test_entity_streams(spark, bus_rows, topic):
-    folder = f"{data_root()}/sf0.01"
+def test_entity_streams(spark, folder, bus_rows, topic):
     got = getattr(messages, f"run_{topic}_stream_etl")(spark, folder).collect()
     kept, _ = expected(bus_rows, topic)
     key = "message_id" if ID_KEY[topic] is None else ID_KEY[topic]
@@ -148,9 +152,9 @@ def test_entity_streams(spark, bus_rows, topic):
             assert any(c["email"] == r.email for c in candidates)
 
 
-def test_dead_letters(spark, bus_rows):
+def test_dead_letters(spark, folder, bus_rows):
     got = {r.message_id: (r.source, r.error, r.raw_message)
-           for r in messages.run_stream_dead_letters(spark, f"{data_root()}/sf0.01").collect()}
+           for r in messages.run_stream_dead_letters(spark, folder).collect()}
     want = {}
     data = {r.message_id: r.data for r in bus_rows}
     for topic in RULES:
@@ -160,8 +164,8 @@ def test_dead_letters(spark, bus_rows):
     assert got == want
 
 
-def test_drain(spark, bus_rows):
-    got = {r.message_id: r for r in messages.run_orders_drain_etl(spark, f"{data_root()}/sf0.01").collect()}
+def test_drain(spark, folder, bus_rows):
+    got = {r.message_id: r for r in messages.run_orders_drain_etl(spark, folder).collect()}
     want = set()
     for r in bus_rows:
         if r.topic != "orders":
@@ -180,8 +184,7 @@ def test_drain(spark, bus_rows):
     assert all(r.pipeline_version == "1.0" for r in got.values())
 
 
-def test_metrics_and_activity_follow_stream_rows(spark, bus_rows):
-    folder = f"{data_root()}/sf0.01"
+def test_metrics_and_activity_follow_stream_rows(spark, folder, bus_rows):
     kept, _ = expected(bus_rows, "orders")
     by_date = defaultdict(list)
     for oid, records in kept.items():
@@ -199,8 +202,7 @@ def test_metrics_and_activity_follow_stream_rows(spark, bus_rows):
         assert (r.status == "inactive") == (r.total_orders == 0)
 
 
-def test_record_file_validation(spark):
-    folder = f"{data_root()}/sf0.01"
+def test_record_file_validation(spark, folder):
     from storelens.schemas import ENTITY_CSV_LAYOUTS
     lines = Tables(spark, folder).landed_lines.collect()
     want = {}
@@ -239,8 +241,7 @@ def test_record_file_validation(spark):
     assert got == want
 
 
-def test_replace_table_from_latest_upload(spark, tmp_path):
-    folder = f"{data_root()}/sf0.01"
+def test_replace_table_from_latest_upload(spark, folder, tmp_path):
     lines = Tables(spark, folder).landed_lines.collect()
     uploads = defaultdict(list)
     for r in lines:
