@@ -158,10 +158,22 @@ def run_table_freshness(spark, folder):
     return _freshness(spark, folder)
 
 
+def in_window(df: DataFrame, col: str, as_of=None, hours: int = 24) -> DataFrame:
+    """Rows whose ``col`` lies in the ``hours`` before as_of (a filter that
+    reaches the Parquet scan)."""
+    start = (D.parse_as_of(as_of) - dt.timedelta(hours=hours)).strftime("%Y-%m-%d %H:%M:%S")
+    return df.where((F.col(col) >= F.to_timestamp(F.lit(start))) & (F.col(col) < D.as_of_ts(as_of)))
+
+
 def run_health_rollup(spark, folder):
+    """Only the last day's messages and uploads can raise the error checks,
+    so only they are classified; the checks see the same counts as over the
+    whole history."""
     t = Tables(spark, folder)
-    return health_rollup(_freshness(spark, folder), M.dead_letters(spread(t.bus_messages)),
-                         _rejects(spark, folder))
+    recent_messages = in_window(t.bus_messages, "publish_time")
+    recent_lines = in_window(t.landed_lines, "landed_at")
+    rejects = FILES.orders_csv_rejects(FILES.parse_order_exports(recent_lines))
+    return health_rollup(_freshness(spark, folder), M.dead_letters(recent_messages), rejects)
 
 
 def run_error_alerts(spark, folder):
