@@ -79,3 +79,10 @@ def test_high_low_bands(spark):
     df = spark.createDataFrame([("100",), ("100.5",), ("n/a",)], "a string")
     _, band = categorize_amount(F.col("a"), AMOUNT_BANDS_HIGH_LOW, "low")
     assert [r[0] for r in df.select(band).collect()] == ["low", "high", "unknown"]
+
+
+def test_command_line_lists_every_report():
+    from storelens.__main__ import reports
+    names = reports()
+    assert {"revenue_by_region", "orders_stream_etl", "clean_shop_tables", "health_rollup"} <= set(names)
+    assert all(callable(fn) for fn in names.values())
