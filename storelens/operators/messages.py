@@ -253,11 +253,10 @@ def with_metadata(df: DataFrame, processed_at: Column | None = None,
 
 
 def entity_rows(messages: DataFrame, topic: str, processed_at: Column | None = None) -> DataFrame:
-    """The rows a topic's stream writes: messages that pass, minus null-id
-    drops, one per entity id; page views keep one row per distinct message.
-
-    Redelivered copies carry the same entity id, so for entity topics the id
-    dedup also removes them and a stream needs a single keyed state.
+    """The rows a topic's stream writes, computed over a bounded table:
+    messages that pass, minus null-id drops, one per entity id; page views
+    keep one row per distinct message.  Redelivered copies share their
+    entity id, so for entity topics the id dedup also removes them.
     """
     spec = TOPICS[topic]
     ok = passing(classify(messages, topic))
