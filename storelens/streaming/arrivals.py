@@ -21,7 +21,10 @@ AUDIT_COLUMNS = ["file_name", "landed_at", "table_name", "nb_rows_inserted", "st
 
 
 def ingest_batch(lines: DataFrame, tables_root: str, audit_table: str, batch_id: int) -> None:
-    """Load one micro-batch of landed lines."""
+    """Load one micro-batch of landed lines; the audit records, per file, the
+    batch's processing time in milliseconds."""
+    import time
+    started = time.monotonic()
     routed = L.route_clean_uploads(lines).persist()
     try:
         present = [r.table_name for r in routed.select("table_name").distinct().collect()]
@@ -34,7 +37,9 @@ def ingest_batch(lines: DataFrame, tables_root: str, audit_table: str, batch_id:
         audit = (routed.groupBy("file_name", "landed_at", "table_name")
                  .agg(F.count_if(body).alias("nb_rows_inserted"))
                  .withColumn("status", F.lit("success"))
-                 .withColumn("processed_at", F.current_timestamp()))
+                 .withColumn("processed_at", F.current_timestamp())
+                 .withColumn("processing_time_ms",
+                             F.lit(int((time.monotonic() - started) * 1000)).cast("long")))
         audit.write.mode("overwrite").parquet(f"{audit_table}/batch_id={batch_id}")
     finally:
         routed.unpersist()
@@ -54,5 +59,6 @@ def start_ingest(lines: DataFrame, tables_root: str, audit_table: str, checkpoin
 
 def read_audit(spark: SparkSession, audit_table: str) -> DataFrame:
     schema = ("file_name string, landed_at timestamp, table_name string, "
-              "nb_rows_inserted bigint, status string, processed_at timestamp, batch_id int")
+              "nb_rows_inserted bigint, status string, processed_at timestamp, "
+              "processing_time_ms bigint, batch_id int")
     return spark.read.schema(schema).parquet(audit_table).select(*AUDIT_COLUMNS)
