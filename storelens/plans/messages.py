@@ -173,10 +173,11 @@ def canonical_orders(batch_orders: DataFrame, stream_orders: DataFrame) -> DataF
 def message_accounting(messages: DataFrame) -> DataFrame:
     """Per topic, where every distinct message went: dead letter, null-id
     drop, duplicate entity id, or written."""
-    distinct = M.distinct_messages(messages)
     parts = None
     for topic, spec in M.TOPICS.items():
-        c = M.classify(distinct, topic)
+        # Copies share their topic, so each topic's messages are deduplicated
+        # on their own: together the four dedups shuffle the bus once.
+        c = M.classify(M.distinct_messages(messages.where(F.col("topic") == topic)), topic)
         ok = F.col("error").isNull() & ~F.col("null_id")
         written = (F.count_distinct(F.when(ok, F.col("entity_id"))) if spec.id_key
                    else F.count_if(ok))
@@ -195,8 +196,8 @@ def message_accounting(messages: DataFrame) -> DataFrame:
 def dead_letter_breakdown(messages: DataFrame) -> DataFrame:
     """Dead letters per (topic, error) with the first and last publish time."""
     parts = None
-    distinct = M.distinct_messages(messages)
     for topic in M.TOPICS:
+        distinct = M.distinct_messages(messages.where(F.col("topic") == topic))
         bad = M.classify(distinct, topic).where(F.col("error").isNotNull()).select(
             F.col("topic").alias("source"), "error", "publish_time")
         parts = bad if parts is None else parts.unionByName(bad)
