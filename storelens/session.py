@@ -65,14 +65,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     checkpoints or cut lineage need it.
     """
     value = spark.conf.get(CHECKPOINT_CONF, None)
-    if not value:
-        value = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    context = None
+    try:
+        context = spark.sparkContext
+    except Exception:
+        pass
+    if not value and context is not None:
+        value = context.getConf().get(CHECKPOINT_CONF, None)
     if not value:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder shared by the cluster")
     # DataFrame.checkpoint() reads the SparkContext setting.
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(value)
+    if context is not None and context._jsc.sc().getCheckpointDir().isEmpty():
+        context.setCheckpointDir(value)
     return value.rstrip("/")
 
 

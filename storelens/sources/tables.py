@@ -35,7 +35,12 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread a batch scan that arrives in fewer partitions than the
     session's cores (a table stored as one row group) so that per-row parsing
     uses every core.  A table stored in many files is returned unchanged."""
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan as is.
+        return df
+    if current >= target:
         return df
     return df.repartition(target)

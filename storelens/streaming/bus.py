@@ -43,16 +43,26 @@ def read_table_stream(spark: SparkSession, path: str, schema: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of a table path.  A single-file table is
     streamed from its folder with a file-name filter."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if fs.getFileStatus(hpath).isDirectory():
+    if _is_directory(spark, path):
         # Files may land in sub-folders of the landing folder.
         return reader.option("recursiveFileLookup", "true").parquet(path)
-    return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(parent or ".")
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the cluster's file system (a
+    local check when the session gives no access to it)."""
+    try:
+        hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+        return bool(fs.getFileStatus(hpath).isDirectory())
+    except Exception:
+        import os
+        return not os.path.isfile(path)
 
 
 def read_message_stream(spark: SparkSession, path: str, **options) -> DataFrame:
