@@ -10,14 +10,15 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions import dates as D
 from storelens.functions import json as J
 from storelens.functions.text import base_name, is_blank, plain_decimal, strip, without_line_end
 from storelens.operators import records as R
-from storelens.schemas import ENTITY_CSV_LAYOUTS, ORDER_EXPORT_COLUMNS, WAREHOUSE_SCHEMAS
+from storelens.schemas import (
+    CLEAN_UPLOAD_ROUTES, ENTITY_CSV_LAYOUTS, ORDER_EXPORT_COLUMNS, WAREHOUSE_SCHEMAS)
 from storelens.sources import landed as L
 from storelens.session import run_concurrently
 from storelens.sources.tables import Tables, spread
@@ -175,6 +176,7 @@ FROM n
 # Entity record files: incoming/<day>/<entity>_<batch>.csv | .jsonl
 
 ENTITY_FILE = r"^(clients|orders|incidents|page_views)_.+\.(csv|jsonl)$"
+CLEAN_UPLOAD_NAMES = tuple(CLEAN_UPLOAD_ROUTES)
 
 
 def validate_record_files(lines: DataFrame) -> DataFrame:
@@ -327,6 +329,55 @@ FROM r GROUP BY file_name, landed_at
 """
 
 
+# ---------------------------------------------------------------------------
+# Inventory of landings
+
+def file_kind(file_name: Column) -> Column:
+    """How a landed file is handled, from its path and base name."""
+    name = base_name(file_name)
+    return (F.when(name.startswith("orders_export_") & name.endswith(".csv"), "order_export")
+            .when(name.isin(*CLEAN_UPLOAD_NAMES), "clean_upload")
+            .when(file_name.startswith("incoming/") & name.rlike(ENTITY_FILE), "entity_records")
+            .when(file_name.startswith("incoming/") & name.endswith(".json"), "entity_document")
+            .when(name.endswith(".jsonl"), "jsonl_output")
+            .otherwise("other"))
+
+
+def landed_file_inventory(lines: DataFrame) -> DataFrame:
+    """One row per landing (file name, landed_at): its kind, lines, blank
+    lines, and how many times that name had landed before."""
+    per_file = lines.groupBy("file_name", "landed_at").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(is_blank(without_line_end(F.col("line")))).alias("blank_lines"))
+    earlier = Window.partitionBy("file_name").orderBy("landed_at")
+    return per_file.select(
+        "file_name", "landed_at", file_kind(F.col("file_name")).alias("kind"), "lines",
+        "blank_lines", (F.row_number().over(earlier) - 1).cast("long").alias("previous_landings"))
+
+
+LANDED_FILE_INVENTORY_SQL = r"""
+WITH f AS (
+  SELECT file_name, landed_at, count(*) AS lines,
+         count(*) FILTER (WHERE regexp_full_match(regexp_replace(line, '$', ''), '\s*')) AS blank_lines
+  FROM landed_lines GROUP BY file_name, landed_at),
+k AS (SELECT *, regexp_extract(file_name, '[^/]*$') AS base FROM f)
+SELECT file_name, landed_at,
+  CASE WHEN starts_with(base, 'orders_export_') AND suffix(base, '.csv') THEN 'order_export'
+       WHEN base IN ('clients_clean.csv', 'products_clean.csv', 'orders_clean.csv',
+                     'order_items_clean.csv', 'incidents_clean.csv', 'page_views_clean.csv')
+         THEN 'clean_upload'
+       WHEN starts_with(file_name, 'incoming/')
+            AND regexp_full_match(base, '(clients|orders|incidents|page_views)_.+\.(csv|jsonl)')
+         THEN 'entity_records'
+       WHEN starts_with(file_name, 'incoming/') AND suffix(base, '.json') THEN 'entity_document'
+       WHEN suffix(base, '.jsonl') THEN 'jsonl_output'
+       ELSE 'other' END AS kind,
+  CAST(lines AS BIGINT) AS lines, CAST(blank_lines AS BIGINT) AS blank_lines,
+  CAST(row_number() OVER (PARTITION BY file_name ORDER BY landed_at) - 1 AS BIGINT) AS previous_landings
+FROM k
+"""
+
+
 # ---------------------------------------------------------------------------
 # Clean-table uploads: uploads/<day>/<batch>/<table>_clean.csv
 
@@ -448,6 +499,10 @@ def run_replace_table_from_csv(spark, folder):
                                   f"{warehouse_dir(spark)}/replaced")
 
 
+def run_landed_file_inventory(spark, folder):
+    return landed_file_inventory(Tables(spark, folder).landed_lines)
+
+
 def run_ingest_arrivals(spark, folder):
     """Read the landed lines as a stream until none is waiting; return the
     load audit."""
