@@ -259,3 +259,63 @@ def test_replace_table_from_latest_upload(spark, folder, tmp_path):
             assert not DECIMAL.match(raw or "")
         else:
             assert abs(float(raw) - r.total_amount) < 1e-9
+
+
+def test_reports_over_stream_rows(spark, folder, bus_rows):
+    from storelens.operators import messages as M
+    bus_df = Tables(spark, folder).bus_messages
+    orders = M.entity_rows(bus_df, "orders").persist()
+    clients = M.entity_rows(bus_df, "clients").persist()
+    try:
+        rows = orders.collect()
+        revenue = defaultdict(float)
+        count = defaultdict(int)
+        for r in rows:
+            key = (r.region, r.order_date.date())
+            revenue[key] += r.total_amount
+            count[key] += 1
+        got = {(r.region, r.date): (r.revenue, r.order_count)
+               for r in messages.daily_revenue_by_region(orders).collect()}
+        assert set(got) == set(count)
+        for key, (rev, n) in got.items():
+            assert n == count[key] and abs(rev - revenue[key]) < 1e-6
+        summary = messages.order_summary(orders).first()
+        assert summary.total_orders == len(rows)
+        assert summary.unique_clients == len({r.client_id for r in rows if r.client_id is not None})
+        last = defaultdict(lambda: None)
+        for r in rows:
+            if last[r.client_id] is None or r.order_date > last[r.client_id]:
+                last[r.client_id] = r.order_date
+        cutoff = dt.datetime(2024, 5, 2)
+        want = {(c.client_id, c.email) for c in clients.collect()
+                if last.get(c.client_id) is not None and last[c.client_id] < cutoff}
+        got_lapsed = {(r.client_id, r.email) for r in messages.lapsed_clients(clients, orders).collect()}
+        assert got_lapsed == want
+    finally:
+        orders.unpersist()
+        clients.unpersist()
+
+
+def test_drain_rejects_complement(spark, folder, bus_rows):
+    passed = {r.message_id for r in messages.run_orders_drain_etl(spark, folder).collect()}
+    rejected = {r.message_id for r in messages.run_orders_drain_errors(spark, folder).collect()}
+    orders = {r.message_id for r in bus_rows if r.topic == "orders"}
+    assert passed | rejected == orders and not passed & rejected
+
+
+def test_canonical_orders_stack_both_origins(spark, folder):
+    got = messages.run_canonical_orders(spark, folder)
+    counts = {r.origin: r["count"] for r in got.groupBy("origin").count().collect()}
+    from storelens.plans import cleaning
+    assert counts["batch"] == cleaning.run_recompute_order_totals(spark, folder).count()
+    assert counts["stream"] == messages.run_orders_stream_etl(spark, folder).count()
+
+
+def test_created_tables_hold_every_source_row(spark, folder):
+    from storelens.plans import warehouse_jobs
+    from storelens.schemas import RAW_TABLE_OF
+    t = Tables(spark, folder)
+    got = {r.table_name: r.row_count
+           for r in warehouse_jobs.run_create_warehouse_tables(spark, folder).collect()}
+    assert got == {table: getattr(t, src).count() for table, src in RAW_TABLE_OF.items()}
+    assert spark.table("shop.orders").count() == t.shop_orders.count()
