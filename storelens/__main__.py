@@ -38,11 +38,15 @@ def main(argv=None) -> None:
     run.add_argument("--data", required=True, help="folder of <table>.parquet files")
     run.add_argument("--out", help="write the result here (Parquet) instead of showing it")
     run.add_argument("--show", type=int, default=20)
+    run.add_argument("--checkpoint-dir", help="shared folder for checkpoints and job outputs, "
+                                              "when the cluster names none")
     stream = sub.add_parser("stream", help="start the message pipeline and keep it running")
     stream.add_argument("--bus", required=True, help="landing folder or table of bus messages")
     stream.add_argument("--root", required=True, help="folder for stream tables and checkpoints")
     stream.add_argument("--trigger", default="1 minute")
     stream.add_argument("--dedup-horizon", default=None)
+    stream.add_argument("--checkpoint-dir", help="shared folder for checkpoints, when the "
+                                                 "cluster names none")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -50,8 +54,10 @@ def main(argv=None) -> None:
             print(f"{name:28s} {(fn.__doc__ or '').strip().splitlines()[0] if fn.__doc__ else ''}")
         return
 
-    from storelens.session import build_session
+    from storelens.session import CHECKPOINT_CONF, build_session
     spark = build_session(f"storelens-{args.command}")
+    if args.checkpoint_dir and not spark.conf.get(CHECKPOINT_CONF, None):
+        spark.conf.set(CHECKPOINT_CONF, args.checkpoint_dir)
     if args.command == "run":
         result = reports()[args.name](spark, args.data)
         if args.out:
