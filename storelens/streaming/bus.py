@@ -104,13 +104,17 @@ def entity_stream(messages: DataFrame, topic: str, dedup_horizon: str | None = N
     """
     spec = M.TOPICS[topic]
 
+    source = messages.where(F.col("topic") == topic)
+    if dedup_horizon:
+        # One watermark on ingestion time serves both dedups.
+        source = source.withWatermark("publish_time", dedup_horizon)
+
     def dedup(df: DataFrame, key: str) -> DataFrame:
         if dedup_horizon:
-            return df.withWatermark("publish_time", dedup_horizon) \
-                .dropDuplicatesWithinWatermark([key])
+            return df.dropDuplicatesWithinWatermark([key])
         return df.dropDuplicates([key])
 
-    distinct = dedup(messages.where(F.col("topic") == topic), "message_id")
+    distinct = dedup(source, "message_id")
     classified = M.classify(distinct, topic).observe(
         f"{topic}_drops", F.count_if(F.col("error").isNull() & F.col("null_id"))
         .alias("null_id_drops"))

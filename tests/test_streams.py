@@ -127,3 +127,13 @@ def test_topic_without_messages_reads_empty(spark, tmp_path):
     table = bus.read_stream_table(spark, run.table, ["client_id", "email"],
                                   bus.entity_table_like(spark, "clients"))
     assert table.count() == 0
+
+
+def test_bounded_dedup_state(spark, tmp_path):
+    src = tmp_path / "bus"
+    rows = [order("1", "O1"), order("1", "O1"), order("2", "O1"), order("3", "O2")]
+    spark.createDataFrame(rows, BUS).write.parquet(str(src))
+    run = bus.run_entity_stream(spark, str(src), "orders", str(tmp_path / "ws"),
+                                dedup_horizon="1 hour")
+    ids = sorted(r.order_id for r in spark.read.parquet(run.table).collect())
+    assert ids == ["O1", "O2"]
