@@ -137,3 +137,30 @@ def test_bounded_dedup_state(spark, tmp_path):
                                 dedup_horizon="1 hour")
     ids = sorted(r.order_id for r in spark.read.parquet(run.table).collect())
     assert ids == ["O1", "O2"]
+
+
+def test_continuous_trigger(spark, tmp_path):
+    src = tmp_path / "bus"
+    spark.createDataFrame([order("1", "O1"), order("2", "O2")], BUS).write.parquet(str(src / "a"))
+    ws = tmp_path / "ws"
+    query = bus.start_entity_stream(bus.read_message_stream(spark, str(src)), "orders",
+                                    str(ws / "t"), str(ws / "ck"), available_now=False,
+                                    processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        spark.createDataFrame([order("3", "O3")], BUS).write.parquet(str(src / "b"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(r.order_id for r in spark.read.parquet(str(ws / "t")).collect()) == [
+        "O1", "O2", "O3"]
+
+
+def test_kafka_records_become_messages(spark):
+    # Rows shaped like a Kafka source's output, made up for the test.
+    kafka = spark.createDataFrame(
+        [(bytearray(b"42"), bytearray(b'{"order_id": "O1"}'), "orders", T0)],
+        "key binary, value binary, topic string, timestamp timestamp")
+    row = bus.from_kafka(kafka).first()
+    assert (row.message_id, row.topic, row.publish_time, row.data) == (
+        "42", "orders", T0, '{"order_id": "O1"}')
