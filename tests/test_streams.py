@@ -164,3 +164,27 @@ def test_kafka_records_become_messages(spark):
     row = bus.from_kafka(kafka).first()
     assert (row.message_id, row.topic, row.publish_time, row.data) == (
         "42", "orders", T0, '{"order_id": "O1"}')
+
+
+def test_daily_metrics_update_across_restart(spark, tmp_path):
+    from storelens.plans import messages as P
+    from storelens.operators import messages as M
+    src = tmp_path / "bus"
+    ws = tmp_path / "ws"
+    spark.createDataFrame([order("1", "O1", amount=10)], BUS).write.parquet(str(src / "a"))
+
+    def run():
+        stream = bus.read_message_stream(spark, str(src))
+        bus.start_daily_metrics_stream(stream, str(ws / "m"), str(ws / "ck")).awaitTermination()
+        like = bus.batch_table_like(P.daily_order_metrics(M.entity_rows(bus.empty_messages(spark),
+                                                                         "orders")))
+        stored = spark.read.schema(like.schema).parquet(str(ws / "m"))
+        return {r.date: (r.order_count, r.total_revenue)
+                for r in bus.latest_per_key(stored, ["date"]).collect()}
+
+    assert run() == {dt.date(2024, 3, 1): (1, 10.0)}
+    # A later order of the same day, a repeat of O1, and another day.
+    spark.createDataFrame([order("2", "O2", amount=5), order("3", "O1", amount=10),
+                           order("4", "O4", day="2024-03-02 08:00:00", amount=7)],
+                          BUS).write.parquet(str(src / "b"))
+    assert run() == {dt.date(2024, 3, 1): (2, 15.0), dt.date(2024, 3, 2): (1, 7.0)}
