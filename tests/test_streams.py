@@ -188,3 +188,27 @@ def test_daily_metrics_update_across_restart(spark, tmp_path):
                            order("4", "O4", day="2024-03-02 08:00:00", amount=7)],
                           BUS).write.parquet(str(src / "b"))
     assert run() == {dt.date(2024, 3, 1): (2, 15.0), dt.date(2024, 3, 2): (1, 7.0)}
+
+
+def test_client_activity_updates_across_restart(spark, tmp_path):
+    from storelens.operators import messages as M
+    src = tmp_path / "bus"
+    ws = tmp_path / "ws"
+    client = ("c1", "clients", T0, json.dumps({"client_id": "C1", "email": "c1@example.com",
+                                                "nom": "Doe", "prenom": "Jo"}))
+    spark.createDataFrame([order("1", "O1", amount=10)], BUS).write.parquet(str(src / "a"))
+
+    def run():
+        stream = bus.read_message_stream(spark, str(src))
+        bus.start_client_activity_stream(stream, str(ws / "a"), str(ws / "ck")).awaitTermination()
+        empty = bus.empty_messages(spark)
+        like = bus.batch_table_like(bus.activity_rows(
+            M.entity_rows(empty, "clients").select("client_id"), M.entity_rows(empty, "orders")))
+        stored = spark.read.schema(like.schema).parquet(str(ws / "a"))
+        return {r.client_id: (r.status, r.total_orders, r.total_spent)
+                for r in bus.finish_activity(bus.latest_per_key(stored, ["client_id"])).collect()}
+
+    # An order whose client has not been streamed yet gives no row.
+    assert run() == {}
+    spark.createDataFrame([client, order("2", "O2", amount=5)], BUS).write.parquet(str(src / "b"))
+    assert run() == {"C1": ("active", 2, 15.0)}
