@@ -29,6 +29,19 @@ def reports() -> dict:
     return dict(sorted(found.items()))
 
 
+def describe(name: str, fn) -> str:
+    """First docstring line of the report (or of its entry point)."""
+    module = importlib.import_module(fn.__module__)
+    report = getattr(module, name, None)
+    for source in (fn, report):
+        if source is None:
+            continue
+        doc = getattr(source, "__doc__", None)
+        if doc and doc.strip():
+            return doc.strip().splitlines()[0]
+    return ""
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="storelens")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -51,7 +64,7 @@ def main(argv=None) -> None:
 
     if args.command == "list":
         for name, fn in reports().items():
-            print(f"{name:28s} {(fn.__doc__ or '').strip().splitlines()[0] if fn.__doc__ else ''}")
+            print(f"{name:28s} {describe(name, fn)}")
         return
 
     from storelens.session import CHECKPOINT_CONF, build_session
