@@ -31,38 +31,51 @@ FILE_SCHEMA = ("part int, tokens_before long, doc_ids array<bigint>, n_tokens ar
                "block_words binary, words binary")
 
 
+def _selectors(ids: np.ndarray) -> np.ndarray:
+    """For every position, the selector that packs the most ids from there to
+    the end of the block.  ``ids`` has a row per block, with 60 zeros after it."""
+    size = ids.shape[1] - 60
+    choice = np.full((len(ids), size), len(COUNTS) - 1, np.int8)
+    for selector in range(len(COUNTS) - 2, -1, -1):
+        fit, span, count = ids < 1 << int(WIDTHS[selector]), 1, COUNTS[selector]
+        while span < count:  # fit: the next ``span`` ids are narrow enough
+            step = min(span, count - span)
+            fit = fit[:, :-step] & fit[:, step:]
+            span += step
+        choice[fit[:, :size]] = selector
+    return choice
+
+
 def pack_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``(words, block_words)``: the packed ids, and each block's first word."""
     n = len(ids)
-    ids = np.concatenate([ids, np.zeros(60, np.uint32)]).astype(np.uint64)
-    where = np.arange(n, dtype=np.int32)
-    ends = np.minimum((where // BLOCK + 1) * BLOCK, n)
-    choice = np.full(n, len(COUNTS) - 1, np.int8)
-    for selector in range(len(COUNTS) - 2, -1, -1):
-        wide = np.where(ids[:n] >> np.uint64(WIDTHS[selector]) > 0, where, np.int32(n))
-        reach = np.minimum.accumulate(wide[::-1])[::-1]
-        choice[reach >= np.minimum(where + COUNTS[selector], ends)] = selector
+    padded = np.zeros((-(-n // BLOCK), BLOCK + 60), np.uint32)
+    full = n // BLOCK
+    padded[:full, :BLOCK] = ids[:full * BLOCK].reshape(full, BLOCK)
+    padded[full:, :n % BLOCK] = ids[full * BLOCK:]
+    steps = COUNTS.astype(np.int16)[_selectors(padded)]
     # One cursor per block; all blocks advance by a word at a time.
-    cursor = np.arange(0, n, BLOCK)
-    stop = np.minimum(cursor + BLOCK, n)
-    block, firsts, blocks = np.arange(len(cursor)), [], []
-    while len(cursor):
-        firsts.append(cursor)
-        blocks.append(block)
-        cursor = cursor + COUNTS[choice[cursor]]
+    is_first = np.zeros((len(padded), BLOCK), bool)
+    block, cursor = np.arange(len(padded)), np.zeros(len(padded), np.int64)
+    stop = np.minimum(n - block * BLOCK, BLOCK)
+    while len(block):
+        is_first[block, cursor] = True
+        cursor = cursor + steps[block, cursor]
         going = cursor < stop
-        cursor, stop, block = cursor[going], stop[going], block[going]
-    first = np.sort(np.concatenate(firsts)) if firsts else np.empty(0, np.int64)
-    per_block = np.bincount(np.concatenate(blocks)) if blocks else np.empty(0, np.int64)
-    selectors, limit = choice[first], np.minimum((first // BLOCK + 1) * BLOCK, n)
-    words = selectors.astype(np.uint64)
-    for selector in np.unique(selectors):
-        mine = np.flatnonzero(selectors == selector)
-        for j in range(COUNTS[selector]):
-            at = first[mine] + j
-            value = np.where(at < limit[mine], ids[np.minimum(at, n)], np.uint64(0))
-            words[mine] |= value << np.uint64(4 + j * WIDTHS[selector])
-    return words, np.cumsum(per_block) - per_block
+        block, cursor, stop = block[going], cursor[going], stop[going]
+    block, cursor = np.nonzero(is_first)
+    counts, flat = steps[block, cursor], padded.reshape(-1)
+    first = block * (BLOCK + 60) + cursor
+    words = np.zeros(len(first), np.uint64)
+    for selector in range(len(COUNTS)):
+        mine = np.flatnonzero(counts == COUNTS[selector])
+        if len(mine):
+            packed = np.full(len(mine), selector, np.uint64)
+            for j in range(COUNTS[selector]):
+                # Past the end of its block a row has zeros.
+                packed |= flat[first[mine] + j].astype(np.uint64) << np.uint64(4 + j * WIDTHS[selector])
+            words[mine] = packed
+    return words, np.searchsorted(block, np.arange(len(padded)))
 
 
 def unpack_ids(words: np.ndarray, block_words: np.ndarray, n: int) -> np.ndarray:

@@ -7,12 +7,14 @@ for the rest with numpy.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -96,7 +98,7 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
     pieces = pa.LargeStringArray.from_buffers(
         len(cuts), pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(raw)))
     encoded = pieces.dictionary_encode()
-    return (encoded.indices.to_numpy(zero_copy_only=False), encoded.dictionary.to_pylist(),
+    return (encoded.indices.to_numpy(zero_copy_only=False), encoded.dictionary.to_numpy(zero_copy_only=False).tolist(),
             np.searchsorted(cuts, starts))
 
 
@@ -116,10 +118,9 @@ class WordMap:
     when it holds ``remember`` words, so it stays bounded on any corpus.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list], remember: int = 1_000_000,
-                 dtype=np.uint32):
-        self.compute, self.remember, self.dtype = compute, remember, dtype
-        self.known: dict[str, np.ndarray] = {}
+    def __init__(self, compute: Callable[[list[str]], Iterable], remember: int = 1_000_000):
+        self.compute, self.remember = compute, remember
+        self.known: dict[str, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' numbers on end, and each text's start among them."""
@@ -128,27 +129,48 @@ class WordMap:
         if len(self.known) + len(new) > self.remember:
             self.known, new = {}, words
         for word, found in zip(new, self.compute(new)):
-            self.known[word] = np.asarray(found, self.dtype).tobytes()
+            self.known[word] = array("I", found).tobytes()
         lists = [self.known[w] for w in words]
-        size = np.dtype(self.dtype).itemsize
-        values = np.frombuffer(b"".join(lists), self.dtype)
-        ends = np.cumsum([0, *map(len, lists)]) // size
+        values = np.frombuffer(b"".join(lists), np.uint32)
+        ends = np.cumsum([0, *map(len, lists)]) // 4
         flat, at = gather(codes, values, ends)
         return flat, at[bounds]
 
 
+#: Words per call of a tokenizer, and per line that such a call gets.
+CALL_WORDS, LINE_WORDS = 20_000, 200
+
+
+@lru_cache(maxsize=2)
 def token_map(tokenizer_path: str) -> WordMap:
     """Token ids by the tokenizers library, without special tokens.
 
     For tokenizers that split text at white space before they look for
     tokens, as byte-level and word-end BPE do: a word's ids then do not depend
-    on its neighbours.
+    on its neighbours.  A Python process keeps its map from task to task.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path)
 
-    def compute(words: list[str]) -> list:
-        return [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def encode(texts: list[str]) -> list:
+        return tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+
+    def compute(words: list[str]) -> Iterator[list[int]]:
+        for at in range(0, len(words), CALL_WORDS):
+            part = words[at:at + CALL_WORDS]
+            found: dict[str, list[int]] = {}
+            # Plain words stand in lines of many, which costs half as much.
+            plain = [w for w in part if w[0] == " " and w[1:].isalpha()]
+            lines = [plain[i:i + LINE_WORDS] for i in range(0, len(plain), LINE_WORDS)]
+            for line, encoded in zip(lines, encode(["".join(line) for line in lines])):
+                ids, numbers = encoded.ids, encoded.word_ids
+                if numbers and numbers[-1] == len(line) - 1:
+                    starts = [i for i, n in enumerate(numbers) if not i or n != numbers[i - 1]]
+                    for word, a, b in zip(line, starts, [*starts[1:], len(ids)]):
+                        found[word] = ids[a:b]
+            rest = [w for w in part if w not in found]
+            found.update(zip(rest, (x.ids for x in encode(rest))))
+            yield from (found[w] for w in part)
 
     return WordMap(compute)
