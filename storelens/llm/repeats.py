@@ -26,6 +26,7 @@ LENGTH, ANCHOR = 50, 20
 #: Anchors that one task compares; stretches of one anchor in a suffix array,
 #: beyond which its strings are compared by a shuffle.
 BUCKET_ANCHORS, CROWD = 2_000_000, 2000
+CHUNK_BYTES = 1 << 20
 
 _BYTES = np.random.default_rng(5).integers(0, 2**64, 256, np.uint64)
 _BASE = np.array([0x9E3779B97F4A7C15], np.uint64)
@@ -61,14 +62,17 @@ def anchor_runs(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     """``(anchor, text, first, last)`` for each run of strings with one anchor
     in one text; ``last`` is the end of the last string."""
     anchors = window_anchors(raw)
-    text = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))[:len(anchors)]
-    inside = np.arange(len(anchors)) + LENGTH <= bounds[1:][text]
     change = np.ones(len(anchors), bool)
-    change[1:] = (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1]) | ~inside[:-1]
-    first = np.flatnonzero(change & inside)
-    stop = np.append(np.flatnonzero(change | ~inside), len(anchors))
-    last = stop[np.searchsorted(stop, first, side="right")] + LENGTH - 1
-    return anchors[first], text[first], first, last
+    change[1:] = anchors[1:] != anchors[:-1]
+    # A text's last string starts ``LENGTH`` before its end.
+    for edge in (bounds[:-1], (bounds[1:] - LENGTH + 1)[np.diff(bounds) >= LENGTH]):
+        change[edge[edge < len(anchors)]] = True
+    first = np.flatnonzero(change)
+    last = np.append(first[1:], len(anchors)) + LENGTH - 1
+    text = np.searchsorted(bounds, first, side="right") - 1
+    whole = last <= bounds[text + 1]
+    first, last, text = first[whole], last[whole], text[whole]
+    return anchors[first], text, first, last
 
 
 def earlier_strings(stretches: list[bytes], docs: np.ndarray) -> Iterator[tuple[int, list[int]]]:
@@ -78,7 +82,11 @@ def earlier_strings(stretches: list[bytes], docs: np.ndarray) -> Iterator[tuple[
     sizes = np.array([len(s) + 1 for s in stretches])
     owner = np.repeat(np.arange(len(stretches)), sizes)
     starts = np.cumsum(sizes) - sizes
-    rank, span = text, 1
+    # Seven symbols of nine bits fit one number.
+    rank, span, padded = np.zeros_like(text), 7, np.append(text, np.zeros(7, np.int64))
+    for i in range(span):
+        rank = rank << 9 | padded[i:i + len(text)]
+    rank = np.unique(rank, return_inverse=True)[1]
     while span < LENGTH:  # rank: order by the next ``span`` bytes
         step = min(span, LENGTH - span)
         after = np.zeros_like(rank)
@@ -100,11 +108,11 @@ def earlier_strings(stretches: list[bytes], docs: np.ndarray) -> Iterator[tuple[
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
-    """Texts of about 4 MB on end per row."""
+    """Texts of about 1 MB on end per row."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", CHUNK_BYTES):
                 raw, bounds = text_bytes(rows.column("text"))
                 yield pa.RecordBatch.from_pydict({
                     "chunk": pa.array([number], pa.int64()),
@@ -115,6 +123,12 @@ def _chunks(docs: DataFrame) -> DataFrame:
     return stored(docs.select("doc_id", "text").mapInArrow(gather, CHUNK_SCHEMA), "repeats")
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """One row at a time: together they can be large."""
+    for i in range(batch.num_rows):
+        yield batch.slice(i, 1).to_pylist()[0]
+
+
 def _of(row: dict) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(row["raw"], np.uint8), np.array(row["bounds"], np.int64)
 
@@ -126,7 +140,7 @@ def _shared_anchors(chunks: DataFrame) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 anchors, text, _, _ = anchor_runs(*_of(row))
                 order = np.lexsort((text, anchors))
                 anchors, text = anchors[order], text[order]
@@ -176,15 +190,18 @@ def _stretches(chunks: DataFrame) -> DataFrame:
 
     cuts = chunks.groupBy("chunk").cogroup(_shared_anchors(chunks).groupBy("chunk")).applyInArrow(
         cut, "chunk long, anchor long, doc_id long, at long, stretch binary")
-    return stored(cuts.withColumn("name", F.xxhash64("stretch")), "repeats")
+    return stored(cuts.withColumn("name", F.xxhash64("stretch")).withColumn("size", F.length("stretch")), "repeats")
 
 
-def _repeated_in_first(classes: DataFrame) -> DataFrame:
+def _repeated_in_first(stretches: DataFrame, classes: DataFrame) -> DataFrame:
     """``anchor, name, starts``: strings of a stretch that an earlier document
     has in another stretch."""
     counts = classes.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    several = stored(join_small(classes, counts, ["anchor"]), "repeats")
-    buckets = 1 + several.count() // 50_000
+    wanted = classes.join(counts, "anchor").select("anchor", "name", "first", "n", F.col("at").alias("at"), "chunk")
+    # The text of one copy of each.
+    several = stored(stretches.select("chunk", "at", "stretch").join(wanted, ["chunk", "at"])
+                     .drop("chunk", "at"), "repeats")
+    buckets = 1 + several.count() // 10_000
 
     def search(table: pa.Table) -> pa.Table:
         found = list(earlier_strings(table["stretch"].to_pylist(), table["first"].to_numpy()))
@@ -223,10 +240,10 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
                     .select("doc_id", "n_bytes"), "repeats")
     chunks = _chunks(join_small(docs, copies.select("doc_id").distinct(), ["doc_id"], "left_anti"))
     stretches = _stretches(chunks)
-    classes = stored(stretches.groupBy("anchor", "name").agg(
-        F.min("doc_id").alias("first"), F.first("stretch").alias("stretch")), "repeats")
-    inner = _repeated_in_first(classes)
-    spans = (join_small(stretches.select("chunk", "anchor", "name", "doc_id", "at", F.length("stretch").alias("size")),
+    classes = stored(stretches.groupBy("anchor", "name").agg(F.min(F.struct("doc_id", "chunk", "at")).alias("least"))
+                     .select("anchor", "name", F.col("least.doc_id").alias("first"), "least.chunk", "least.at"), "repeats")
+    inner = _repeated_in_first(stretches, classes)
+    spans = (join_small(stretches.select("chunk", "anchor", "name", "doc_id", "at", "size"),
                         classes.select("anchor", "name", "first"), ["anchor", "name"])
              .join(inner, ["anchor", "name"], "left"))
     whole = spans.where("doc_id > first").select("chunk", F.col("at").alias("a"), (F.col("at") + F.col("size")).alias("b"))
@@ -237,7 +254,7 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 raw, bounds = _of(row)
                 depth = np.zeros(len(raw) + 1, np.int64)
                 np.add.at(depth, np.array(row["a"] or [], np.int64), 1)
