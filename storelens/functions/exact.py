@@ -2,8 +2,8 @@
 
 Amounts are stored as doubles but are decimal quantities.  Summing them as
 doubles drifts in the last place and makes rounding at half cents depend on
-the order of addition, so sums are taken over ``decimal(18,6)``; a double
-with up to six decimals converts to it exactly.
+the order of addition, so sums are taken over ``decimal(24,6)``; a double
+with up to six decimals converts to it exactly, up to 10^18.
 
 Rounded ratios (averages, shares, growth rates) are computed as
 ``floor((2|n|·10^d + |m|) / (2|m|)) / 10^d`` with the sign restored, in exact
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY = "decimal(18,6)"
+MONEY = "decimal(24,6)"
 WIDE = "decimal(38,6)"
 
 
@@ -26,8 +26,9 @@ def col(c: str | Column) -> Column:
 
 
 def dec(c: str | Column) -> Column:
-    """A double amount as an exact decimal with six fractional digits."""
-    return col(c).cast(MONEY)
+    """A double amount as an exact decimal with six fractional digits; NULL if
+    it is not a number or beyond 10^18, so that one bad amount stops no job."""
+    return col(c).try_cast(MONEY)
 
 
 def dec_product(a: str | Column, b: str | Column) -> Column:

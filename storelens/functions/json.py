@@ -15,12 +15,22 @@ ISO_DATETIME = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0
                 r"(\.[0-9]+)?Z?$")
 
 
+def parse_value(text: Column) -> Column:
+    """The text as a variant when it is exactly one JSON value, else NULL.
+
+    The parser ignores what follows a value, so the text is parsed as the
+    first of two array elements: with anything but white space around the
+    value, the second is not where it should be.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"~end"]')))
+    alone = (F.try_variant_get(pair, "$[1]", "string") == "~end") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def parse_object(text: Column) -> Column:
     """The text as a variant when it is exactly one JSON object, else NULL."""
-    v = F.try_parse_json(text)
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    closed = F.rtrim(text).endswith("}")
-    return F.when(is_object & closed, v)
+    v = parse_value(text)
+    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
 
 
 def parsed_once(text: Column) -> Column:

@@ -8,6 +8,7 @@ that split into valid rows and rejects are two filters of that projection.
 
 from __future__ import annotations
 
+import json
 import logging
 
 from pyspark.sql import Column, DataFrame, Window
@@ -196,7 +197,7 @@ def validate_record_files(lines: DataFrame) -> DataFrame:
     csv_keys = F.slice(layout, 1, n)
     csv_record = F.to_json(F.map_from_arrays(csv_keys, F.slice(parts, 1, n)))
     obj = J.parse_object(F.col("_text"))
-    csv_rows = files.where(is_csv & (F.col("line_no") > 1) & ~is_blank(F.col("_text"))).select(
+    csv_rows = files.where(is_csv & (F.col("line_no") > 1) & (F.col("_text") != "")).select(
         "file_name", "line_no", "landed_at", "entity", csv_keys.alias("_keys"),
         csv_record.alias("record"))
     json_rows = (files.where(~is_csv).withColumn("_obj", obj)
@@ -213,16 +214,19 @@ def validate_record_files(lines: DataFrame) -> DataFrame:
 def write_split_jsonl(validated: DataFrame, out_dir: str, as_of=None,
                       version: str = "1.0-spark") -> None:
     """Write ``valid_<stem>`` and ``invalid_<stem>`` JSON-lines outputs per
-    input file, each record with processing_timestamp and pipeline_version."""
+    landing of an input file, each record with its own processing_timestamp
+    and pipeline_version in place of any it had."""
     stamp = D.parse_as_of(as_of).strftime("%Y-%m-%dT%H:%M:%SZ")
-    meta = f'"processing_timestamp": "{stamp}", "pipeline_version": "{version}"}}'
-    body = F.regexp_replace(F.col("record"), r"\}\s*$", "")
-    empty = F.col("record").rlike(r"^\{\s*\}$")
-    line = F.concat(body, F.when(empty, F.lit("")).otherwise(F.lit(", ")), F.lit(meta))
+    meta = {"processing_timestamp": stamp, "pipeline_version": version}
+    fields = F.try_variant_get(J.parse_object(F.col("record")), "$", "map<string,variant>")
+    own = F.map_filter(fields, lambda key, _: ~key.isin(*meta))
+    added = F.create_map(*[x for key, value in meta.items()
+                           for x in (F.lit(key), F.parse_json(F.lit(json.dumps(value))))])
+    line = F.to_json(F.map_concat(own, added))
     stem = F.regexp_replace(base_name(F.col("file_name")), r"\.[^.]*$", "")
     output = F.concat(F.when(F.col("valid"), "valid_").otherwise("invalid_"), stem)
-    (validated.select(output.alias("output"), line.alias("value"))
-     .write.mode("overwrite").partitionBy("output").text(out_dir))
+    (validated.select("file_name", "landed_at", output.alias("output"), line.alias("value"))
+     .write.mode("overwrite").partitionBy("file_name", "landed_at", "output").text(out_dir))
 
 
 def file_validation_etl(lines: DataFrame, out_dir: str, as_of=None) -> DataFrame:
@@ -238,11 +242,10 @@ def read_record_documents(lines: DataFrame) -> DataFrame:
     """One row per object of JSON document files (one object, or an array
     whose object elements count; other elements keep their index)."""
     docs = L.file_text(L.with_base_name(lines).where(F.col("base_name").endswith(".json")))
-    v = F.try_parse_json(F.col("text"))
-    closed = F.rtrim(F.col("text")).endswith("}") | F.rtrim(F.col("text")).endswith("]")
+    v = J.parse_value(F.col("text"))
     as_array = F.try_variant_get(v, "$", "array<variant>")
     is_object = F.schema_of_variant(v).startswith("OBJECT")
-    elements = F.when(~closed, F.lit(None)).when(as_array.isNotNull(), as_array).when(
+    elements = F.when(as_array.isNotNull(), as_array).when(
         is_object, F.array(v))
     exploded = docs.select("file_name", "landed_at",
                            F.regexp_extract("base_name", r"^(.*)_[^_]*$", 1).alias("entity"),
@@ -358,7 +361,8 @@ def landed_file_inventory(lines: DataFrame) -> DataFrame:
 LANDED_FILE_INVENTORY_SQL = r"""
 WITH f AS (
   SELECT file_name, landed_at, count(*) AS lines,
-         count(*) FILTER (WHERE regexp_full_match(regexp_replace(line, '$', ''), '\s*')) AS blank_lines
+         count(*) FILTER (WHERE regexp_full_match(regexp_replace(line, '
+$', ''), '\s*')) AS blank_lines
   FROM landed_lines GROUP BY file_name, landed_at),
 k AS (SELECT *, regexp_extract(file_name, '[^/]*$') AS base FROM f)
 SELECT file_name, landed_at,
@@ -384,7 +388,8 @@ FROM k
 def load_clean_tables(lines: DataFrame, root: str) -> DataFrame:
     """Append every uploaded clean-table CSV to its warehouse table (day
     partitioned where the table has a date) and report files and rows loaded
-    per table.  A failing table is logged and the others still load."""
+    per table.  A failing table is logged and reported with no files or rows;
+    the others still load."""
     from storelens.sources.warehouse import append_table
     # The six loads read the same routed lines: keep them (memory, then disk).
     routed = L.route_clean_uploads(lines).persist()
@@ -407,10 +412,10 @@ def load_clean_tables(lines: DataFrame, root: str) -> DataFrame:
     finally:
         routed.unpersist()
     body = ~is_blank(without_line_end(F.col("line"))) & (F.col("line_no") > 1)
-    return (L.route_clean_uploads(lines).where(F.col("table_name").isin(loaded))
-            .groupBy("table_name")
-            .agg(F.count_distinct("file_name", "landed_at").alias("files_loaded"),
-                 F.count_if(body).alias("rows_loaded")))
+    written = F.col("table_name").isin(loaded)
+    return (L.route_clean_uploads(lines).groupBy("table_name")
+            .agg(F.count_distinct(F.when(written, F.struct("file_name", "landed_at"))).alias("files_loaded"),
+                 F.count_if(body & written).alias("rows_loaded")))
 
 
 LOAD_CLEAN_TABLES_SQL = r"""
@@ -451,9 +456,13 @@ def latest_upload(lines: DataFrame, table: str) -> DataFrame:
 
 def replace_table_from_csv(lines: DataFrame, root: str, table: str = "orders") -> DataFrame:
     """Replace a warehouse table with its latest uploaded CSV; return the
-    table's rows after the replacement."""
+    table's rows after the replacement.  Without an upload the table stays as
+    it is and a FileNotFoundError is raised."""
     from storelens.sources.warehouse import overwrite_table
-    records = L.parse_clean_records(latest_upload(lines, table), table)
+    upload = latest_upload(lines, table)
+    if upload.isEmpty():
+        raise FileNotFoundError(f"no uploaded file for table {table}")
+    records = L.parse_clean_records(upload, table)
     columns = [c for c, _ in WAREHOUSE_SCHEMAS[table]]
     return overwrite_table(records.select(*columns), table, root)
 

@@ -53,7 +53,7 @@ def read_json_documents(spark: SparkSession, path: str) -> DataFrame:
     object, as JSON text, with its file and position."""
     docs = spark.read.option("wholetext", "true").text(path).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("text"))
-    v = F.try_parse_json(F.col("text"))
+    v = J.parse_value(F.col("text"))
     as_array = F.try_variant_get(v, "$", "array<variant>")
     is_object = F.schema_of_variant(v).startswith("OBJECT")
     elements = F.when(as_array.isNotNull(), as_array).when(is_object, F.array(v))

@@ -35,7 +35,6 @@ def file_text(lines: DataFrame) -> DataFrame:
 # Clean-table CSV uploads: header line, then CSV records.
 
 CSV_RECORD_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-SPARE_FIELDS = 4
 
 
 def route_clean_uploads(lines: DataFrame) -> DataFrame:
@@ -62,7 +61,10 @@ def parse_clean_records(routed: DataFrame, table: str) -> DataFrame:
     header.  Blank lines are skipped, empty fields are NULL, and a value that
     does not convert to the column's type is NULL.  Keeps the file keys."""
     schema = WAREHOUSE_SCHEMAS[table]
-    width = len(schema) + SPARE_FIELDS
+    # As wide as the widest header, so that no known column is cut off.
+    commas = F.length(F.regexp_replace("line", "[^,]", ""))
+    widest = routed.where((F.col("table_name") == table) & (F.col("line_no") == 1)).agg(F.max(commas)).first()[0]
+    width = 1 + (widest or 0)
     struct_ddl = ", ".join(f"f{i} string" for i in range(width))
     mine = routed.where(F.col("table_name") == table).withColumn(
         "_text", without_line_end(F.col("line")))

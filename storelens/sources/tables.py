@@ -31,16 +31,21 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
 
+#: The most partitions, of some 128 MB each, that are worth spreading.
+SPREAD_PARTITIONS = 8
+
+
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread a batch scan that arrives in fewer partitions than the
     session's cores (a table stored as one row group) so that per-row parsing
-    uses every core.  A table stored in many files is returned unchanged."""
+    uses every core.  A table of more than a few partitions is returned
+    unchanged: shuffling it would cost more than it gains."""
     try:
         target = partitions or df.sparkSession.sparkContext.defaultParallelism
         current = df.rdd.getNumPartitions()
     except Exception:
         # Sessions without RDD access (remote clients) keep the scan as is.
         return df
-    if current >= target:
+    if current >= min(target, SPREAD_PARTITIONS):
         return df
     return df.repartition(target)
