@@ -34,7 +34,8 @@ OVERLAP = 0.7
 #: Items in one index; more items form several, each queried by all passages.
 MOST_ITEMS = 10_000
 
-WORD = re.compile(r"[^\W_]+")
+#: Letters and digits are words of their own, as in :mod:`storelens.llm.words`.
+WORD = re.compile(r"[^\W\d_]+|\d+")
 
 
 def item_parts(text: str) -> tuple[list[str], list[str]]:

@@ -185,7 +185,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, most: int = 10) -> DataFrame
             graph = np.frombuffer(row["graph"], "<i4").reshape(-1, DEGREE).astype(np.int64)
             ids, wanted = block["vec_id"].to_pylist(), _matrix(block["vector"])
             for at in range(0, len(ids), BATCH):
-                found = beam_search(exact.astype(np.float32), graph, row["entry"],
+                found = beam_search(exact.astype(np.float32), graph, np.array(row["starts"]),
                                     wanted[at:at + BATCH].astype(np.float32), max(QUERY_BEAM, 4 * most))[0]
                 for query, vector, nodes in zip(ids[at:at + BATCH], wanted[at:at + BATCH], found):
                     nodes = nodes[nodes >= 0]

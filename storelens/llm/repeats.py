@@ -25,7 +25,7 @@ from storelens.llm.words import slices, text_bytes
 LENGTH, ANCHOR = 50, 20
 #: Anchors that one task compares; stretches of one anchor in a suffix array,
 #: beyond which its strings are compared by a shuffle.
-BUCKET_ANCHORS, CROWD = 2_000_000, 2000
+BUCKET_ANCHORS, CROWD = 500_000, 2000
 CHUNK_BYTES = 1 << 20
 
 _BYTES = np.random.default_rng(5).integers(0, 2**64, 256, np.uint64)
