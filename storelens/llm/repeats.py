@@ -246,11 +246,12 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
     spans = (join_small(stretches.select("chunk", "anchor", "name", "doc_id", "at", "size"),
                         classes.select("anchor", "name", "first"), ["anchor", "name"])
              .join(inner, ["anchor", "name"], "left"))
-    whole = spans.where("doc_id > first").select("chunk", F.col("at").alias("a"), (F.col("at") + F.col("size")).alias("b"))
-    parts = (spans.where("doc_id = first").select("chunk", "at", F.explode("starts").alias("start"))
-             .select("chunk", (F.col("at") + F.col("start")).alias("a"), (F.col("at") + F.col("start") + LENGTH).alias("b")))
+    span = lambda start, size: F.struct((F.col("at") + start).alias("a"), (F.col("at") + start + size).alias("b"))
+    found = F.when(F.col("doc_id") > F.col("first"), F.array(span(F.lit(0).cast("long"), F.col("size").cast("long")))) \
+        .otherwise(F.transform("starts", lambda start: span(start, F.lit(LENGTH).cast("long"))))
     # At most one span per byte of a chunk.
-    by_chunk = whole.union(parts).groupBy("chunk").agg(F.collect_list("a").alias("a"), F.collect_list("b").alias("b"))
+    by_chunk = (spans.select("chunk", F.explode(found).alias("span")).groupBy("chunk")
+                .agg(F.collect_list("span.a").alias("a"), F.collect_list("span.b").alias("b")))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
