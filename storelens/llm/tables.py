@@ -20,7 +20,7 @@ def stored(df: DataFrame, job: str, **options: str) -> DataFrame:
     """``df`` written once to the cluster's shared folder and read back, so
     that later steps neither repeat its work nor depend on lost executors."""
     path = f"{new_workspace(df.sparkSession, job)}/table"
-    df.write.options(**options).parquet(path)
+    df.write.options(**{"compression": "zstd"} | options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
