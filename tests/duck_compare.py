@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("catalog", "shop_clients", "shop_orders", "order_lines", "incidents", "page_views",
-          "bus_messages", "landed_lines")
+          "bus_messages", "landed_lines", "pages")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
