@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,7 +109,8 @@ def earlier_strings(stretches: list[bytes], docs: np.ndarray) -> Iterator[tuple[
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
-    """Texts of about 1 MB on end per row."""
+    """Texts of about 1 MB on end per row; ``raw`` is zstd-compressed, as it is
+    shuffled several times."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
@@ -117,7 +119,7 @@ def _chunks(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({
                     "chunk": pa.array([number], pa.int64()),
                     "doc_ids": pa.array([rows.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-                    "bounds": pa.array([bounds], pa.list_(pa.int64())), "raw": pa.array([raw.tobytes()])})
+                    "bounds": pa.array([bounds], pa.list_(pa.int64())), "raw": pa.array([zstandard.compress(raw.tobytes())])})
                 number += 1
 
     return stored(docs.select("doc_id", "text").mapInArrow(gather, CHUNK_SCHEMA), "repeats")
@@ -130,12 +132,12 @@ def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
 
 
 def _of(row: dict) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(row["raw"], np.uint8), np.array(row["bounds"], np.int64)
+    return np.frombuffer(zstandard.decompress(row["raw"]), np.uint8), np.array(row["bounds"], np.int64)
 
 
 def _shared_anchors(chunks: DataFrame) -> DataFrame:
     """``chunk, anchors``: the anchors of each chunk that several documents have."""
-    size = chunks.agg(F.sum(F.length("raw"))).first()[0] or 0
+    size = chunks.agg(F.sum(F.element_at("bounds", -1))).first()[0] or 0
     buckets = 1 + size // (BUCKET_ANCHORS * 16)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,11 +175,19 @@ def _shared_anchors(chunks: DataFrame) -> DataFrame:
 
 
 def _stretches(chunks: DataFrame) -> DataFrame:
-    """Every stretch of text whose anchor several documents have."""
+    """``chunk, anchor, name, doc_id, span``: every stretch of text whose anchor
+    several documents have.
+
+    There can be one for every few bytes of text, so the rows are narrow: the
+    text stays in its chunk, ``name`` is its hash, and ``span`` holds its start
+    in the chunk (upper half) and its size.
+    """
     def cut(key: tuple, texts: pa.Table, shared: pa.Table) -> pa.Table:
         row = texts.to_pylist()[0]
         known = np.sort(np.frombuffer(b"".join(shared["anchors"].to_pylist()), np.uint64))
-        anchors, text, first, last = anchor_runs(*_of(row))
+        raw, bounds = _of(row)
+        anchors, text, first, last = anchor_runs(raw, bounds)
+        raw = raw.tobytes()
         if len(known):
             at = np.minimum(np.searchsorted(known, anchors), len(known) - 1)
             mine = np.flatnonzero(known[at] == anchors)
@@ -185,22 +195,31 @@ def _stretches(chunks: DataFrame) -> DataFrame:
             mine = np.empty(0, np.int64)
         return pa.table({
             "chunk": pa.array(np.full(len(mine), row["chunk"], np.int64)), "anchor": anchors[mine].view(np.int64),
-            "doc_id": np.array(row["doc_ids"], np.int64)[text[mine]], "at": first[mine].astype(np.int64),
-            "stretch": pa.array([row["raw"][a:b] for a, b in zip(first[mine].tolist(), last[mine].tolist())], pa.binary())})
+            "doc_id": np.array(row["doc_ids"], np.int64)[text[mine]],
+            "span": first[mine].astype(np.int64) << 32 | (last - first)[mine],
+            "stretch": pa.array([raw[a:b] for a, b in zip(first[mine].tolist(), last[mine].tolist())], pa.binary())})
 
     cuts = chunks.groupBy("chunk").cogroup(_shared_anchors(chunks).groupBy("chunk")).applyInArrow(
-        cut, "chunk long, anchor long, doc_id long, at long, stretch binary")
-    return stored(cuts.withColumn("name", F.xxhash64("stretch")).withColumn("size", F.length("stretch")), "repeats")
+        cut, "chunk long, anchor long, doc_id long, span long, stretch binary")
+    return stored(cuts.select("chunk", "anchor", F.xxhash64("stretch").alias("name"), "doc_id", "span"), "repeats")
 
 
-def _repeated_in_first(stretches: DataFrame, classes: DataFrame) -> DataFrame:
+def _repeated_in_first(chunks: DataFrame, classes: DataFrame) -> DataFrame:
     """``anchor, name, starts``: strings of a stretch that an earlier document
     has in another stretch."""
     counts = classes.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    wanted = classes.join(counts, "anchor").select("anchor", "name", "first", "n", F.col("at").alias("at"), "chunk")
+    wanted = classes.join(counts, "anchor").select("anchor", "name", "first", "n", "span", "chunk")
+
+    def read(texts: pa.Table, wanted: pa.Table) -> pa.Table:
+        raw = _of(texts.to_pylist()[0])[0].tobytes()
+        spans = wanted["span"].to_numpy()
+        at = (spans >> 32).tolist()
+        return wanted.select(["anchor", "name", "first", "n"]).append_column("stretch", pa.array(
+            [raw[a:a + n] for a, n in zip(at, (spans & 0xFFFFFFFF).tolist())], pa.binary()))
+
     # The text of one copy of each.
-    several = stored(stretches.select("chunk", "at", "stretch").join(wanted, ["chunk", "at"])
-                     .drop("chunk", "at"), "repeats")
+    several = stored(chunks.groupBy("chunk").cogroup(wanted.groupBy("chunk")).applyInArrow(
+        read, "anchor long, name long, first long, n long, stretch binary"), "repeats")
     buckets = 1 + several.count() // 10_000
 
     def search(table: pa.Table) -> pa.Table:
@@ -240,14 +259,14 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
                     .select("doc_id", "n_bytes"), "repeats")
     chunks = _chunks(join_small(docs, copies.select("doc_id").distinct(), ["doc_id"], "left_anti"))
     stretches = _stretches(chunks)
-    classes = stored(stretches.groupBy("anchor", "name").agg(F.min(F.struct("doc_id", "chunk", "at")).alias("least"))
-                     .select("anchor", "name", F.col("least.doc_id").alias("first"), "least.chunk", "least.at"), "repeats")
-    inner = _repeated_in_first(stretches, classes)
-    spans = (join_small(stretches.select("chunk", "anchor", "name", "doc_id", "at", "size"),
-                        classes.select("anchor", "name", "first"), ["anchor", "name"])
+    classes = stored(stretches.groupBy("anchor", "name").agg(F.min(F.struct("doc_id", "chunk", "span")).alias("least"))
+                     .select("anchor", "name", F.col("least.doc_id").alias("first"), "least.chunk", "least.span"), "repeats")
+    inner = _repeated_in_first(chunks, classes)
+    spans = (join_small(stretches, classes.select("anchor", "name", "first"), ["anchor", "name"])
              .join(inner, ["anchor", "name"], "left"))
-    span = lambda start, size: F.struct((F.col("at") + start).alias("a"), (F.col("at") + start + size).alias("b"))
-    found = F.when(F.col("doc_id") > F.col("first"), F.array(span(F.lit(0).cast("long"), F.col("size").cast("long")))) \
+    at, size = F.shiftright("span", 32), F.col("span").bitwiseAND(F.lit(0xFFFFFFFF))
+    span = lambda start, size: F.struct((at + start).alias("a"), (at + start + size).alias("b"))
+    found = F.when(F.col("doc_id") > F.col("first"), F.array(span(F.lit(0).cast("long"), size))) \
         .otherwise(F.transform("starts", lambda start: span(start, F.lit(LENGTH).cast("long"))))
     # At most one span per byte of a chunk.
     by_chunk = (spans.select("chunk", F.explode(found).alias("span")).groupBy("chunk")
