@@ -41,6 +41,24 @@ def dec_sum(c: str | Column) -> Column:
     return F.sum(dec(c))
 
 
+def dec_rest(*factors: str | Column) -> Column:
+    """What :func:`dec` (of one column) or :func:`dec_product` (of two) leaves
+    out: digits after the sixth, amounts beyond 10^18 and NaN.  0 as a rule."""
+    held = dec(factors[0]) if len(factors) == 1 else dec_product(*factors)
+    value, whole = F.lit(1.0), F.lit(True)
+    for c in factors:
+        value = value * col(c).cast("double")
+        whole = whole & dec(c).cast("double").eqNullSafe(col(c).cast("double"))
+    return F.when(whole, F.lit(0.0)).otherwise(value - F.coalesce(held.cast("double"), F.lit(0.0)))
+
+
+def full_sum(c: str | Column) -> Column:
+    """Unrounded sum as a double: exact for amounts that :func:`dec` holds, plus
+    the rest of the others.  NaN if an amount is NaN."""
+    exact = F.coalesce(dec_sum(c).cast("double"), F.lit(0.0))
+    return F.when(F.count(col(c)) > 0, exact + F.sum(dec_rest(c)))
+
+
 def round_ratio(num: str | Column, den: str | Column, digits: int) -> Column:
     """``num / den`` rounded half away from zero to ``digits`` decimals.
 

@@ -14,6 +14,7 @@ a ``readStream`` source.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -266,6 +267,13 @@ def entity_rows(messages: DataFrame, topic: str, processed_at: Column | None = N
     return with_metadata(ok.select(*keep), processed_at)
 
 
+def null_id_drops(messages: DataFrame) -> DataFrame:
+    """``topic, message_id`` of each distinct valid message dropped for a null id."""
+    parts = [classify(messages, t).where(F.col("error").isNull() & F.col("null_id"))
+             .select("topic", "message_id") for t in TOPICS]
+    return reduce(DataFrame.unionByName, parts).dropDuplicates(["topic", "message_id"])
+
+
 def dead_letters(messages: DataFrame, topics=tuple(TOPICS),
                  processed_at: Column | None = None) -> DataFrame:
     """One row per distinct rejected message of the given topics, keeping the

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from storelens.functions import dates as D
 from storelens.functions.exact import (
-    dec, dec_sum, duck_dec, duck_round_dec, duck_round_ratio, duck_utc, round_dec, round_ratio)
+    dec, dec_sum, duck_dec, duck_round_dec, duck_round_ratio, duck_utc, full_sum, round_dec,
+    round_ratio)
 from storelens.operators.ranking import global_ntile
 from storelens.plans.sales import is_live
 from storelens.sources.tables import Tables
@@ -129,13 +130,13 @@ def winback_clients(clients: DataFrame, orders: DataFrame, incidents: DataFrame,
     bought = (orders.groupBy("client_id")
               .agg(F.max("order_date").alias("last_purchase_date"),
                    F.count_distinct("order_id").alias("total_orders"),
-                   dec_sum("total_amount").alias("rev"))
+                   full_sum("total_amount").alias("historical_revenue"))
               .where(F.col("last_purchase_date") < D.cutoff_ts(as_of, days=days)))
     tickets = incidents.groupBy("client_id").agg(
         F.count_distinct("incident_id").alias("incident_count"))
     return (ids.join(bought, "client_id").join(tickets, "client_id", "left")
             .select("client_id", "last_purchase_date", "total_orders",
-                    F.col("rev").cast("double").alias("historical_revenue"),
+                    "historical_revenue",
                     F.coalesce("incident_count", F.lit(0)).cast("long").alias("incident_count"),
                     F.datediff(D.as_of_date(as_of), F.to_date("last_purchase_date"))
                     .cast("long").alias("days_inactive")))

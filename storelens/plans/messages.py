@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions import dates as D
-from storelens.functions.exact import dec_sum
+from storelens.functions.exact import full_sum
 from storelens.operators import cleaning as C
 from storelens.operators import messages as M
 from storelens.session import new_workspace
@@ -55,23 +55,22 @@ def run_page_views_stream_etl(spark, folder):
 
 
 def run_stream_null_id_drops(spark, folder):
-    """Run the four entity streams and report, per topic, the rows each wrote
-    and the messages it dropped for null ids as observed during the run."""
+    """Run the four entity streams and the stream of their null-id drops side by
+    side and report, per topic, the messages dropped and the rows written."""
     ws = new_workspace(spark, "entity_streams")
-    source = Tables(spark, folder).path("bus_messages")
-    rows = []
+    bus = B.read_message_stream(spark, Tables(spark, folder).path("bus_messages"))
+    running = [B.start_entity_stream(bus, topic, f"{ws}/{topic}_stream", f"{ws}/_checkpoints/{topic}")
+               for topic in M.TOPICS]
+    running.append(B.start_null_id_stream(bus, f"{ws}/null_ids", f"{ws}/_checkpoints/null_ids"))
+    for query in running:
+        query.awaitTermination()
+    counts = (B.read_stream_table(spark, f"{ws}/null_ids", ["topic"], M.null_id_drops(B.empty_messages(spark)))
+              .select("topic", F.lit(1).alias("dropped"), F.lit(0).alias("written")))
     for topic in M.TOPICS:
-        run = B.run_entity_stream(spark, source, topic, ws)
-        rows.append((topic, run.null_id_drops))
-    observed = spark.createDataFrame(rows, "topic string, dropped_null_id bigint")
-    written = None
-    for topic in M.TOPICS:
-        count = (B.read_stream_table(spark, f"{ws}/{topic}_stream", ["day"],
-                                     B.entity_table_like(spark, topic))
-                 .agg(F.count(F.lit(1)).alias("written"))
-                 .select(F.lit(topic).alias("topic"), "written"))
-        written = count if written is None else written.unionByName(count)
-    return observed.join(written, "topic")
+        written = B.read_stream_table(spark, f"{ws}/{topic}_stream", ["day"], B.entity_table_like(spark, topic)).agg(
+            F.lit(topic).alias("topic"), F.lit(0).alias("dropped"), F.count(F.lit(1)).alias("written"))
+        counts = counts.unionByName(written)
+    return counts.groupBy("topic").agg(F.sum("dropped").alias("dropped_null_id"), F.sum("written").alias("written"))
 
 
 def run_stream_dead_letters(spark, folder):
@@ -134,7 +133,7 @@ def run_orders_drain_errors(spark, folder):
 def daily_revenue_by_region(order_rows: DataFrame) -> DataFrame:
     """Revenue and order count per region and UTC day of the order."""
     return (order_rows.groupBy("region", F.to_date("order_date").alias("date"))
-            .agg(dec_sum("total_amount").cast("double").alias("revenue"),
+            .agg(full_sum("total_amount").alias("revenue"),
                  F.count(F.lit(1)).alias("order_count")))
 
 
@@ -152,7 +151,7 @@ def lapsed_clients(client_rows: DataFrame, order_rows: DataFrame, as_of=None,
 def order_summary(order_rows: DataFrame) -> DataFrame:
     return order_rows.agg(F.count(F.lit(1)).alias("total_orders"),
                           F.count_distinct("client_id").alias("unique_clients"),
-                          dec_sum("total_amount").cast("double").alias("total_revenue"))
+                          full_sum("total_amount").alias("total_revenue"))
 
 
 def client_activity(client_rows: DataFrame, order_rows: DataFrame, as_of=None) -> DataFrame:

@@ -3,8 +3,8 @@
 Orders are first reduced to one row per order id (rows and cancelled rows),
 so a line meets its order once and the many-to-many pairing of the shipped
 definitions becomes a multiplication.  The catalog is small and fixed-size in
-practice; adaptive execution broadcasts it at run time when its measured size
-allows, which also neutralises the skew of very popular products.
+practice.  Lines are aggregated per product before they meet it, so a very
+popular product is combined map-side and never forms one huge join group.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.exact import (
-    dec, dec_product, duck_dec, duck_dec_product, duck_round_dec, duck_round_ratio,
+    dec, dec_product, dec_rest, duck_dec, duck_dec_product, duck_round_dec, duck_round_ratio,
     round_dec, round_ratio)
 from storelens.sources.tables import Tables
 
@@ -24,14 +24,18 @@ def _order_rows(orders: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "Cancelled").alias("n_cancelled"))
 
 
+def _catalog_rows(catalog: DataFrame, *columns: str) -> DataFrame:
+    """Distinct catalog entries and how often each is listed: a product listed
+    twice counts its lines twice."""
+    return catalog.groupBy("product_id", *columns).agg(F.count(F.lit(1)).alias("listed"))
+
+
 def top_products(order_lines: DataFrame, catalog: DataFrame, orders: DataFrame) -> DataFrame:
     """Per product over all orders: distinct orders, units, revenue, mean line
     price, share of cancelled line pairs and revenue rank in its category."""
-    pairs = (order_lines.join(catalog.select("product_id", "product_name", "category"),
-                              "product_id")
-             .join(_order_rows(orders), "order_id"))
+    pairs = order_lines.where(F.col("product_id").isNotNull()).join(_order_rows(orders), "order_id")
     k = F.col("n_rows")
-    g = pairs.groupBy("product_id", "product_name", "category").agg(
+    g = pairs.groupBy("product_id").agg(
         F.count_distinct("order_id").alias("nb_orders"),
         F.sum(dec("quantity") * k).alias("qty"),
         F.sum(dec_product("quantity", "unit_price") * k).alias("rev"),
@@ -39,6 +43,8 @@ def top_products(order_lines: DataFrame, catalog: DataFrame, orders: DataFrame)
         F.sum(F.when(F.col("unit_price").isNotNull(), k)).alias("price_n"),
         F.sum("n_cancelled").alias("cancelled"),
         F.sum(k).alias("n_pairs"))
+    g = (g.join(_catalog_rows(catalog, "product_name", "category"), "product_id")
+         .withColumns({c: F.col(c) * F.col("listed") for c in ("qty", "rev")}))
     rank = F.rank().over(Window.partitionBy("category").orderBy(F.col("rev").desc_nulls_last()))
     return g.select(
         "product_id", "product_name", "category", "nb_orders",
@@ -79,21 +85,23 @@ def product_performance(catalog: DataFrame, order_lines: DataFrame,
     the left join of the definition while keeping the big side streamed.
     """
     orders_1 = _order_rows(orders)
-    lines = (order_lines.join(orders_1, "order_id", "left")
+    lines = (order_lines.where(F.col("product_id").isNotNull()).join(orders_1, "order_id", "left")
              .select("product_id", "quantity", "unit_price",
                      F.coalesce("n_rows", F.lit(1)).alias("k"),
                      F.coalesce("n_cancelled", F.lit(0)).alias("canc"),
                      F.when(F.col("n_rows").isNotNull(), F.col("order_id")).alias("matched")))
-    g = (catalog.select("product_id", "category").join(lines, "product_id")
-         .groupBy("product_id", "category")
-         .agg(F.sum(dec_product("quantity", "unit_price") * F.col("k")).alias("rev"),
+    g = (lines.groupBy("product_id")
+         .agg(F.sum(dec_rest("quantity", "unit_price") * F.col("k")).alias("rest"),
+              F.sum(dec_product("quantity", "unit_price") * F.col("k")).alias("rev"),
               F.sum(dec("quantity") * F.col("k")).alias("units"),
               F.sum("canc").alias("canc"),
-              F.count_distinct("matched").alias("n_orders")))
+              F.count_distinct("matched").alias("n_orders"))
+         .join(_catalog_rows(catalog, "category"), "product_id")
+         .withColumns({c: F.col(c) * F.col("listed") for c in ("rev", "rest", "units", "canc")}))
     rank = F.rank().over(Window.partitionBy("category").orderBy(F.col("rev").desc_nulls_last()))
     return (g.withColumn("rank_in_category", rank.cast("long"))
             .where(F.col("rev") > 0)
-            .select("product_id", "category", F.col("rev").cast("double").alias("revenue"),
+            .select("product_id", "category", (F.col("rev").cast("double") + F.col("rest")).alias("revenue"),
                     F.col("units").cast("double").alias("units_sold"),
                     round_ratio(F.col("canc") * 100, "n_orders", 2).alias("cancellation_rate"),
                     "rank_in_category"))
@@ -124,12 +132,13 @@ def top_products_by_revenue(order_lines: DataFrame, catalog: DataFrame, k: int =
     Lines without a catalog name are dropped, so the name lookup is an inner
     join; the top-k runs as a per-partition top-k and a final merge.
     """
-    named = order_lines.join(catalog.select("product_id", "product_name"), "product_id") \
-        .where(F.col("product_name").isNotNull())
-    g = named.groupBy("product_name").agg(
-        F.sum(dec_product("quantity", "unit_price")).alias("rev"))
+    sold = order_lines.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.sum(dec_product("quantity", "unit_price")).alias("rev"),
+        F.sum(dec_rest("quantity", "unit_price")).alias("rest"))
+    g = (sold.join(catalog.where(F.col("product_name").isNotNull()).select("product_id", "product_name"), "product_id")
+         .groupBy("product_name").agg(F.sum("rev").alias("rev"), F.sum("rest").alias("rest")))
     return (g.orderBy(F.col("rev").desc_nulls_last(), F.col("product_name").asc())
-            .limit(k).select("product_name", F.col("rev").cast("double").alias("revenue")))
+            .limit(k).select("product_name", (F.col("rev").cast("double") + F.col("rest")).alias("revenue")))
 
 
 TOP_PRODUCTS_BY_REVENUE_SQL = f"""

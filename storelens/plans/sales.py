@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions import dates as D
 from storelens.functions.exact import (
-    dec, dec_sum, duck_dec, duck_round_dec, duck_round_ratio, duck_utc, round_dec,
+    dec, dec_sum, duck_dec, duck_round_dec, duck_round_ratio, duck_utc, full_sum, round_dec,
     round_ratio)
 from storelens.operators.ranking import exact_percentile
 from storelens.sources.tables import Tables
@@ -208,12 +208,13 @@ def regional_growth(orders: DataFrame, as_of=None, months: int = 13) -> DataFram
                           & (F.col("order_date") >= D.cutoff_ts(as_of, months=months)))
     monthly = (recent.groupBy("region", D.month_start("order_date").alias("month"))
                .agg(dec_sum("total_amount").alias("rev"),
+                    full_sum("total_amount").alias("monthly_revenue"),
                     F.count_distinct("order_id").alias("monthly_orders"),
                     F.count("total_amount").alias("n_amt")))
     month_total = F.sum("rev").over(Window.partitionBy("month"))
     prev = F.lag("rev").over(Window.partitionBy("region").orderBy("month"))
     return (monthly.withColumn("month_total", month_total).withColumn("prev", prev)
-            .select("region", "month", F.col("rev").cast("double").alias("monthly_revenue"),
+            .select("region", "month", "monthly_revenue",
                     "monthly_orders",
                     round_ratio("rev", "n_amt", 2).alias("avg_basket_size"),
                     round_ratio(F.col("rev") * 100, "month_total", 2).alias("pct_of_global_revenue"),
@@ -258,9 +259,10 @@ def iso_weekly_growth(orders: DataFrame, incidents: DataFrame, as_of=None,
                               & (F.col("order_date") >= D.cutoff_ts(as_of, months=months)))
                  .select(D.iso_year("order_date").alias("iso_year"),
                          D.iso_week("order_date").alias("iso_week"),
-                         "order_id", "client_id", dec("total_amount").alias("amt")))
+                         "order_id", "client_id", "total_amount"))
     weekly = (delivered.groupBy("iso_year", "iso_week")
-              .agg(F.sum("amt").alias("rev"), F.count_distinct("order_id").alias("weekly_orders")))
+              .agg(dec_sum("total_amount").alias("rev"), full_sum("total_amount").alias("weekly_revenue"),
+                   F.count_distinct("order_id").alias("weekly_orders")))
     buyers = delivered.where(F.col("client_id").isNotNull()).select(
         "iso_year", "iso_week", "client_id").distinct()
     tickets = incidents.where(F.col("client_id").isNotNull()).select("client_id", "incident_id")
@@ -269,7 +271,7 @@ def iso_weekly_growth(orders: DataFrame, incidents: DataFrame, as_of=None,
     prev = F.lag("rev").over(Window.orderBy("iso_year", "iso_week"))
     return (weekly.join(per_week, ["iso_year", "iso_week"], "left")
             .withColumn("prev", prev)
-            .select("iso_year", "iso_week", F.col("rev").cast("double").alias("weekly_revenue"),
+            .select("iso_year", "iso_week", "weekly_revenue",
                     "weekly_orders",
                     F.coalesce("incident_count", F.lit(0)).cast("long").alias("incident_count"),
                     round_ratio((F.col("rev") - F.col("prev")) * 100, "prev", 2)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storelens.functions import dates as D
-from storelens.functions.exact import dec
+from storelens.functions.exact import full_sum
 from storelens.operators import messages as M
 
 BUS_SCHEMA = "message_id string, topic string, publish_time timestamp, data string"
@@ -81,10 +81,9 @@ def from_kafka(kafka_df: DataFrame) -> DataFrame:
 
 @dataclass
 class StreamRun:
-    """Where a stream writes and what it observed."""
+    """Where a stream writes."""
     table: str
     checkpoint: str
-    null_id_drops: int = 0
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -98,8 +97,7 @@ def entity_stream(messages: DataFrame, topic: str, dedup_horizon: str | None = N
     partition column.
 
     Redelivered copies (same message id) are dropped first, so every count is
-    of messages; null-id drops are observed as ``null_id_drops``.  Entity
-    topics then keep the first message per entity id.  Both dedups are keyed
+    of messages.  Entity topics then keep the first message per entity id.  Both dedups are keyed
     state in the checkpoint; ``dedup_horizon`` bounds them by publish time.
     """
     spec = M.TOPICS[topic]
@@ -115,10 +113,7 @@ def entity_stream(messages: DataFrame, topic: str, dedup_horizon: str | None = N
         return df.dropDuplicates([key])
 
     distinct = dedup(source, "message_id")
-    classified = M.classify(distinct, topic).observe(
-        f"{topic}_drops", F.count_if(F.col("error").isNull() & F.col("null_id"))
-        .alias("null_id_drops"))
-    ok = M.passing(classified)
+    ok = M.passing(M.classify(distinct, topic))
     if spec.id_key:
         ok = dedup(ok, "entity_id")
     cols = (["message_id"] if topic == "page_views" else []) + list(spec.columns)
@@ -147,13 +142,14 @@ def start_dead_letter_stream(messages: DataFrame, table: str, checkpoint: str,
     return _trigger(writer, available_now, processing_time).start(table)
 
 
-def observed_total(query: StreamingQuery, name: str, metric: str) -> int:
-    total = 0
-    for progress in query.recentProgress:
-        row = (progress.observedMetrics or {}).get(name)
-        if row is not None:
-            total += int(row[metric] or 0)
-    return total
+def start_null_id_stream(messages: DataFrame, table: str, checkpoint: str,
+                         available_now: bool = True,
+                         processing_time: str | None = None) -> StreamingQuery:
+    """The messages that the entity streams drop for null ids, one row each, so
+    that their count is complete over any number of batches and restarts."""
+    writer = (M.null_id_drops(messages).writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint).queryName("null_id_stream"))
+    return _trigger(writer, available_now, processing_time).start(table)
 
 
 def run_entity_stream(spark: SparkSession, source: str, topic: str, workspace: str,
@@ -163,7 +159,6 @@ def run_entity_stream(spark: SparkSession, source: str, topic: str, workspace: s
     query = start_entity_stream(read_message_stream(spark, source), topic, run.table,
                                 run.checkpoint, **options)
     query.awaitTermination()
-    run.null_id_drops = observed_total(query, f"{topic}_drops", "null_id_drops")
     return run
 
 
@@ -239,14 +234,14 @@ def daily_metric_rows(order_rows: DataFrame) -> DataFrame:
     as a region; a message without the key counts as 'UNKNOWN')."""
     region = F.when(F.col("region_present"), F.col("region")).otherwise(F.lit("UNKNOWN"))
     return (order_rows.select(F.to_date("order_date").alias("date"), region.alias("region"),
-                              dec("total_amount").alias("amount"))
+                              "total_amount")
             .groupBy("date")
-            .agg(F.sum("amount").alias("_rev"), F.count(F.lit(1)).alias("order_count"),
+            .agg(full_sum("total_amount").alias("_rev"), F.count(F.lit(1)).alias("order_count"),
                  F.size(F.collect_set(F.struct("region"))).cast("long").alias("unique_regions")))
 
 
 def finish_daily_metrics(agg: DataFrame, processed_at: Column | None = None) -> DataFrame:
-    rev = F.col("_rev").cast("double")
+    rev = F.col("_rev")
     return agg.select("date", rev.alias("total_revenue"), "order_count",
                       (rev / F.col("order_count")).alias("avg_order_value"), "unique_regions",
                       (processed_at if processed_at is not None else F.current_timestamp())
@@ -265,16 +260,16 @@ def start_daily_metrics_stream(messages: DataFrame, table: str, checkpoint: str,
 
 def activity_rows(client_rows: DataFrame, order_rows: DataFrame) -> DataFrame:
     clients = client_rows.select("client_id", F.lit(True).alias("is_client"),
-                                 F.lit(0).alias("one"), F.lit(None).cast("decimal(18,6)")
+                                 F.lit(0).alias("one"), F.lit(None).cast("double")
                                  .alias("amount"), F.lit(None).cast("timestamp")
                                  .alias("order_date"))
     orders = order_rows.select("client_id", F.lit(False).alias("is_client"),
-                               F.lit(1).alias("one"), dec("total_amount").alias("amount"),
+                               F.lit(1).alias("one"), F.col("total_amount").alias("amount"),
                                "order_date")
     return (clients.unionByName(orders).groupBy("client_id")
             .agg(F.max("is_client").alias("is_client"),
                  F.sum("one").cast("long").alias("total_orders"),
-                 F.sum("amount").alias("_spent"),
+                 full_sum("amount").alias("_spent"),
                  F.max("order_date").alias("last_order_date")))
 
 
@@ -282,7 +277,7 @@ def finish_activity(agg: DataFrame, as_of=None) -> DataFrame:
     return agg.where(F.col("is_client")).select(
         "client_id", F.when(F.col("total_orders") == 0, "inactive").otherwise("active")
         .alias("status"), "last_order_date", "total_orders",
-        F.coalesce(F.col("_spent").cast("double"), F.lit(0.0)).alias("total_spent"),
+        F.coalesce("_spent", F.lit(0.0)).alias("total_spent"),
         D.as_of_date(as_of).alias("detection_date"))
 
 

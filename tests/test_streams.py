@@ -40,9 +40,18 @@ def test_dedup_survives_restart_and_keeps_late_rows(spark, tmp_path):
 def test_null_id_drops_are_counted(spark, tmp_path):
     src = tmp_path / "bus"
     rows = [order("1", "O1"), order("2", ""), order("3", "NULL")]
-    spark.createDataFrame(rows, BUS).write.parquet(str(src))
-    run = bus.run_entity_stream(spark, str(src), "orders", str(tmp_path / "ws"))
-    assert run.null_id_drops == 2
+    spark.createDataFrame(rows, BUS).write.parquet(str(src / "a"))
+    table, checkpoint = str(tmp_path / "drops"), str(tmp_path / "ck")
+
+    def dropped():
+        bus.start_null_id_stream(bus.read_message_stream(spark, str(src), max_files_per_trigger=1),
+                                 table, checkpoint).awaitTermination()
+        return sorted(r.message_id for r in spark.read.parquet(table).collect())
+
+    assert dropped() == ["2", "3"]
+    # After a restart: one copy of an old message and one new drop.
+    spark.createDataFrame([order("3", "NULL"), order("4", "")], BUS).write.parquet(str(src / "b"))
+    assert dropped() == ["2", "3", "4"]
 
 
 def test_dead_letter_stream_once_per_message(spark, tmp_path):

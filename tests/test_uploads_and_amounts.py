@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storelens.functions import json as J
-from storelens.functions.exact import dec_sum
+from storelens.functions.exact import dec_sum, full_sum
 from storelens.plans import files
 from storelens.sources import landed
 from storelens.streaming import arrivals
@@ -67,6 +67,14 @@ def test_a_very_large_amount_is_summed(spark):
     assert float(df.select(dec_sum("v")).first()[0]) == 1e13 + 0.25
 
 
+def test_unrounded_sums_keep_all_digits(spark):
+    df = spark.createDataFrame([("a", 0.12345678), ("b", 1e19), ("b", 0.5), ("c", float("nan")), ("d", None)],
+                               "k string, v double")
+    got = {r.k: r.s for r in df.groupBy("k").agg(full_sum("v").alias("s")).collect()}
+    assert got["a"] == pytest.approx(0.12345678, abs=1e-15)
+    assert got["b"] == 1e19 + 0.5 and got["c"] != got["c"] and got["d"] is None
+
+
 def test_a_file_in_two_batches_loads_whole(spark, tmp_path):
     """Its second half comes first, and waits for the header."""
     texts = ["client_id,country", "C1,France", "C2,Spain", "C3,Italy"]
