@@ -305,18 +305,25 @@ ISO_WEEKLY_GROWTH_SQL = iso_weekly_growth_sql()
 
 
 # ---------------------------------------------------------------------------
+#: Parts into which a shuffled join splits each region's orders.
+REGION_SALTS = 200
+
+
 def regional_anomalies(orders: DataFrame, threshold: float = 2.0) -> DataFrame:
     """Live orders more than ``threshold`` sample deviations from their
     region's mean.  Region statistics are one small row per region, joined
-    back with a null-safe key (NULL is one region)."""
+    back with a null-safe key (NULL is one region).  Each is repeated per salt,
+    so that a shuffled join spreads the few regions over many tasks."""
     live = orders.where(is_live() & F.col("total_amount").isNotNull())
     stats = (live.groupBy("region")
              .agg(F.avg("total_amount").alias("mean"),
                   F.stddev_samp("total_amount").alias("sd"))
              .where(F.col("sd") > 0)
-             .withColumnRenamed("region", "stat_region"))
+             .select(F.col("region").alias("stat_region"), "mean", "sd",
+                     F.explode(F.sequence(F.lit(0), F.lit(REGION_SALTS - 1))).alias("salt")))
     z = (F.col("total_amount") - F.col("mean")) / F.col("sd")
-    scored = (live.join(stats, live["region"].eqNullSafe(stats["stat_region"]))
+    salt = F.pmod(F.xxhash64(live["order_id"], live["client_id"]), F.lit(REGION_SALTS))
+    scored = (live.join(stats, live["region"].eqNullSafe(stats["stat_region"]) & (salt == stats["salt"]))
               .withColumn("z_score", z))
     return (scored.where(F.abs(F.col("z_score")) > threshold)
             .select("order_id", "client_id", "region", "order_date", "total_amount", "z_score",
