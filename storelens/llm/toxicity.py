@@ -4,7 +4,8 @@ Words are hashed into a table of embeddings.  Filters one, two and three words
 wide slide over the whole text, the strongest answer of each is kept, and a
 logistic layer joins them.  The network is trained here, in numpy, on a
 bounded sample of labelled texts; scores are then shifted for each language
-(as told from the text itself) so that 0.5 is the best threshold in all.
+(as told from the text itself) so that 0.5 is the best threshold for all
+labelled texts.
 
 A filter's answer is a sum of one product per word in its reach, so for
 scoring the products of all known words are tabulated once.
@@ -36,6 +37,8 @@ LEAST_TEXTS = 7
 PRIOR_TEXTS = 10
 DIMENSIONS, FILTERS, REACHES = 8, 8, (1, 2, 3)
 EPOCHS, BATCH, RATE = 12, 64, 0.01
+#: Logits are counted in steps of 1 / ``STEPS`` to find the thresholds.
+STEPS = 64
 
 
 @dataclass
@@ -143,19 +146,45 @@ def _train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Networ
     return net
 
 
-def _best_threshold(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The logit that parts the labels with the best F1."""
-    order = np.argsort(-logits)
-    hits = np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(order) + 1) + labels.sum())
-    at = int(f1.argmax())
-    return float(logits[order[at]] + logits[order[min(at + 1, len(order) - 1)]]) / 2
+def _best_threshold(steps: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> float:
+    """The logit that parts the labels with the best F1, from the number of
+    clean and toxic texts at each of ``steps`` (whole numbers of 1 / ``STEPS``)."""
+    order = np.argsort(-steps)
+    hits, taken = np.cumsum(toxic[order]), np.cumsum((clean + toxic)[order])
+    at = int((2 * hits / (taken + toxic.sum())).argmax())
+    above = int(steps[order[at]])
+    below = int(steps[order[at + 1]]) + 1 if at + 1 < len(order) else above
+    return (above + below) / 2 / STEPS
+
+
+def _logits_and_languages(texts: pa.Array, net: Network, samples: tuple[tuple[str, bytes], ...]
+                          ) -> tuple[np.ndarray, list[str]]:
+    return net.logits(*_hashes()(texts)), [guess_language(t.as_py(), samples)[0] for t in texts]
+
+
+def count_logits(labelled: DataFrame, net: Network, languages: dict[str, bytes]) -> DataFrame:
+    """``lang, step, clean, toxic``: how many texts of each label have their
+    logit in a step.  The network bounds the logits, and so the rows."""
+    samples = tuple(languages.items())
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch, "text"):
+                logits, langs = _logits_and_languages(rows.column("text"), net, samples)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(langs, pa.string()), pa.array(np.floor(logits * STEPS).astype(np.int64)),
+                     rows.column("toxic")], ["lang", "step", "toxic"])
+
+    return (labelled.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
+            .mapInArrow(score, "lang string, step long, toxic int").groupBy("lang", "step")
+            .agg(F.sum(1 - F.col("toxic")).alias("clean"), F.sum("toxic").alias("toxic")))
 
 
 def learn_toxicity(labelled: DataFrame, languages: dict[str, bytes], sample: int = SAMPLE_TEXTS) -> Network:
     """Train on at most ``sample`` texts of each label of ``labelled(doc_id,
-    text, toxic)``, chosen by a hash.  A fifth of them sets the thresholds:
-    one per language that has at least ten toxic ones there, else the common one."""
+    text, toxic)``, chosen by a hash.  All labelled texts then set the
+    thresholds: one per language that has at least ten toxic ones, else the
+    common one."""
     rows = []
     for label in (0, 1):
         # At most ``sample`` rows.
@@ -165,20 +194,16 @@ def learn_toxicity(labelled: DataFrame, languages: dict[str, bytes], sample: int
         return Network(np.empty(0, np.int64), np.zeros((1, sum(REACHES), FILTERS), np.float32),
                        np.zeros(len(REACHES) * FILTERS), np.zeros(len(REACHES) * FILTERS), -1.0, {})
     flat, bounds = _hashes()(pa.array([r.text for r in rows], pa.large_string()))
-    texts = [flat[a:b].astype(np.int64) for a, b in zip(bounds, bounds[1:])]
-    kept = np.random.default_rng(1).random(len(rows)) < 0.2
-    if len(set(labels[~kept].tolist())) < 2:
-        kept[:] = False
-    net = _train([t for t, k in zip(texts, kept) if not k], labels[~kept])
-    check = np.flatnonzero(kept) if kept.any() else np.arange(len(rows))
-    logits = np.concatenate([net.logits(texts[i], np.array([0, len(texts[i])])) for i in check])
-    samples = tuple(languages.items())
-    langs = np.array([guess_language(rows[i].text, samples)[0] for i in check])
-    net.shift = {"": _best_threshold(logits, labels[check])}
+    net = _train([flat[a:b].astype(np.int64) for a, b in zip(bounds, bounds[1:])], labels)
+    counts = count_logits(labelled, net, languages).collect()
+    langs = np.array([r.lang for r in counts])
+    steps, clean, toxic = np.array([(r.step, r.clean, r.toxic) for r in counts], np.int64).T
+    every, at = np.unique(steps, return_inverse=True)
+    net.shift = {"": _best_threshold(every, np.bincount(at, clean), np.bincount(at, toxic))}
     for lang in set(langs.tolist()):
         mine = langs == lang
-        if labels[check][mine].sum() >= 10:
-            net.shift[lang] = _best_threshold(logits[mine], labels[check][mine])
+        if toxic[mine].sum() >= 10:
+            net.shift[lang] = _best_threshold(steps[mine], clean[mine], toxic[mine])
     return net
 
 
@@ -193,8 +218,7 @@ def score_toxicity(docs: DataFrame, net: Network, languages: dict[str, bytes]) -
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, "text"):
-                logits = net.logits(*_hashes()(rows.column("text")))
-                langs = [guess_language(t.as_py(), samples)[0] for t in rows.column("text")]
+                logits, langs = _logits_and_languages(rows.column("text"), net, samples)
                 logits -= [net.shift.get(lang, net.shift.get("", 0.0)) for lang in langs]
                 scores = 1 / (1 + np.exp(-np.clip(logits, -500, 500)))
                 yield pa.RecordBatch.from_arrays(

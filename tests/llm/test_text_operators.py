@@ -244,6 +244,19 @@ def test_languages_and_toxicity_on_held_out_texts(spark):
     assert np.mean([r.predicted == truth[r.doc_id][3] for r in scores if r.doc_id < 1000]) > 0.95
 
 
+def test_thresholds_cover_all_labelled_texts(spark):
+    """More labelled texts than the network is trained on; words and insult are made up."""
+    words = {"aa": ["balmi", "dorta", "mirdo", "tabal"], "bb": ["shuwek", "zzioch", "wekzzi", "ochshu"]}
+    rows = [(i, " ".join([*random.choices(words[lang], k=20), *["grobnik"] * (i % 10 == 0)]), lang, int(i % 10 == 0))
+            for i in range(800) for lang in [("aa", "bb")[i // 10 % 2]]]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int").cache()
+    samples = language.learn_languages(table)
+    net = toxicity.learn_toxicity(table, samples, sample=40)
+    assert set(net.shift) == {"", "aa", "bb"}
+    counts = toxicity.count_logits(table, net, samples).groupBy("lang").agg(F.sum("clean"), F.sum("toxic")).collect()
+    assert {tuple(r) for r in counts} == {("aa", 360, 40), ("bb", 360, 40)}
+
+
 def test_empty_tables(docs, spark):
     none = docs.where("false").withColumn("lang", F.lit("x")).withColumn("toxic", F.lit(1))
     assert token_files.read_token_files(token_files.write_token_files(none, tokenizer("byte_bpe_50k.json"))).count() == 0
