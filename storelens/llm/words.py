@@ -7,12 +7,14 @@ for the rest with numpy.
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
 
@@ -137,12 +139,35 @@ class WordMap:
         return flat, at[bounds]
 
 
+class TokenMap(WordMap):
+    """A word map for texts in which some ``marks`` are tokens of their own.
+
+    Such a mark is made of several words, so texts that may hold one go whole
+    to ``encode``, one at a time.  Case is ignored, as a tokenizer may change it.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], Iterable], encode: Callable[[str], list[int]], marks: list[str]):
+        super().__init__(compute)
+        self.encode, self.marks = encode, "|".join(map(re.escape, marks))
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        marked = pc.match_substring_regex(texts, self.marks, ignore_case=True).fill_null(False) if self.marks else None
+        if marked is None or not marked.true_count:
+            return super().__call__(texts)
+        flat, bounds = super().__call__(pc.if_else(marked, pa.scalar("", texts.type), texts))
+        ids = [np.array(self.encode(t.as_py()), np.uint32) for t in texts.filter(marked)]
+        sizes = np.zeros(len(texts), np.int64)
+        sizes[marked.to_numpy(zero_copy_only=False)] = [len(i) for i in ids]
+        return (np.insert(flat, np.repeat(bounds[:-1], sizes), np.concatenate(ids)),
+                bounds + np.concatenate(([0], np.cumsum(sizes))))
+
+
 #: Words per call of a tokenizer, and per line that such a call gets.
 CALL_WORDS, LINE_WORDS = 20_000, 200
 
 
 @lru_cache(maxsize=2)
-def token_map(tokenizer_path: str) -> WordMap:
+def token_map(tokenizer_path: str) -> TokenMap:
     """Token ids by the tokenizers library, without special tokens.
 
     For tokenizers that split text at white space before they look for
@@ -173,4 +198,5 @@ def token_map(tokenizer_path: str) -> WordMap:
             found.update(zip(rest, (x.ids for x in encode(rest))))
             yield from (found[w] for w in part)
 
-    return WordMap(compute)
+    return TokenMap(compute, lambda text: encode([text])[0].ids,
+                    [t.content for t in tokenizer.get_added_tokens_decoder().values()])

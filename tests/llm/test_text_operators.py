@@ -56,6 +56,15 @@ def test_word_by_word_ids_equal_plain_ones(name):
     assert all(ids[a:b].tolist() == p.ids for a, b, p in zip(bounds, bounds[1:], plain))
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_added_tokens_in_texts_get_their_id(name):
+    from tokenizers import Tokenizer
+    texts = ["one two", "a <|endoftext|> b", "<|startoftext|>", None, "<|endoftext|><|endoftext|>\n", "<|EndOfText|>", "", "end"]
+    ids, bounds = token_map(tokenizer(name))(pa.array(texts))
+    plain = Tokenizer.from_file(tokenizer(name)).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [p.ids for p in plain]
+
+
 @pytest.mark.parametrize("n", [0, 1, 5, 1023, 1024, 1025, 5000])
 @pytest.mark.parametrize("most", [2, 300, 50_000, 2**32])
 def test_packed_ids_round_trip(n, most):
