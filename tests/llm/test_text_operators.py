@@ -131,6 +131,28 @@ def test_shards(docs):
     assert all(sorted(g.slot) == list(range(len(g))) for _, g in rows.groupby("shard"))
 
 
+def test_shards_around_a_very_common_text(spark, monkeypatch):
+    """The search gathers few rows, and cuts as if it had seen all groups."""
+    from pyspark.sql.classic.dataframe import DataFrame
+    monkeypatch.setattr(sharding, "BIN_BITS", 4)
+    monkeypatch.setattr(sharding, "SPLIT_BITS", 4, raising=False)
+    texts = [f"{i} " * (1 + i % 7) for i in range(4000)]
+    texts += ["common"] * (sum(len(t) + 1 for t in texts) // 14)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").cache()
+    groups = table.groupBy(F.xxhash64("text").alias("g")).agg(F.sum(F.length("text") + 1).alias("size")).orderBy("g").collect()
+    gathered, collect = [], DataFrame.collect
+    monkeypatch.setattr(DataFrame, "collect", lambda self: gathered.append(collect(self)) or gathered[-1])
+    for shards in (3, 8):
+        gathered.clear()
+        found = sharding.shard_by_size(table, shards)
+        assert max(map(len, gathered)) <= 16 * 4 * shards
+        sizes = np.array([g["size"] for g in groups])
+        cuts = sharding.cut_positions(sizes, shards, sharding.smallest_capacity(sizes, shards))
+        want = [int(sizes[a:b].sum()) for a, b in zip([0, *cuts], cuts)]
+        got = {r.shard: r.size for r in found.groupBy("shard").agg(F.sum("size").alias("size")).toLocalIterator()}
+        assert [got.get(i, 0) for i in range(shards)] == want
+
+
 def test_page_verdicts(spark):
     urls = {1: "http://a.example.net/en/1", 2: "HTTP://x.NET/", 3: "https://www.spam-farm.example.org/de/1?q",
             4: "https://b.example.org/fr/#t", 5: None, 6: "no address", 7: "http://example.com", 8: "a://evilnet/x"}
