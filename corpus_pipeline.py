@@ -37,10 +37,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document has; drop a document if nothing is left."""
-    kept = (remove_repeats(docs, whole_characters=True).where("n_removed = 0 or length(kept) > 0")
-            .select("doc_id", F.col("kept").cast("string").alias("text")))
-    return join_small(kept, docs.select("doc_id", "lang", "source"), ["doc_id"]).select(
-        "doc_id", "text", "lang", "source", F.length("text").cast("long").alias("n_chars"))
+    kept = remove_repeats(docs, whole_characters=True, carry=("lang", "source")).where("n_removed = 0 or length(kept) > 0")
+    return kept.select("doc_id", F.col("kept").cast("string").alias("text"), "lang", "source").withColumn(
+        "n_chars", F.length("text").cast("long"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

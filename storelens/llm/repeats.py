@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm.tables import documents, join_small, stored
@@ -28,6 +28,8 @@ LENGTH, ANCHOR = 50, 20
 #: beyond which its strings are compared by a shuffle.
 BUCKET_ANCHORS, CROWD = 500_000, 2000
 CHUNK_BYTES = 1 << 20
+#: Where rows without a doc_id stand: after all others.
+LAST = 2**63 - 1
 
 _BYTES = np.random.default_rng(5).integers(0, 2**64, 256, np.uint64)
 _BASE = np.array([0x9E3779B97F4A7C15], np.uint64)
@@ -108,9 +110,19 @@ def earlier_strings(stretches: list[bytes], docs: np.ndarray) -> Iterator[tuple[
         yield i, (found[a:b] - starts[i]).tolist()
 
 
-def _chunks(docs: DataFrame) -> DataFrame:
-    """Texts of about 1 MB on end per row; ``raw`` is zstd-compressed, as it is
-    shuffled several times."""
+def _place() -> Column:
+    return F.coalesce(F.col("doc_id"), F.lit(LAST))
+
+
+def _with_types(schema: str, docs: DataFrame, carry: tuple[str, ...], kind: str) -> str:
+    """``schema`` and the columns ``carry`` of ``docs``."""
+    types = dict(docs.dtypes)
+    return ", ".join([schema, *(f"`{c}` {kind % types[c]}" for c in carry)])
+
+
+def _chunks(docs: DataFrame, carry: tuple[str, ...]) -> DataFrame:
+    """Texts of about 1 MB on end per row, with lists of their other columns;
+    ``raw`` is zstd-compressed, as it is shuffled several times."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
@@ -119,10 +131,12 @@ def _chunks(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({
                     "chunk": pa.array([number], pa.int64()),
                     "doc_ids": pa.array([rows.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-                    "bounds": pa.array([bounds], pa.list_(pa.int64())), "raw": pa.array([zstandard.compress(raw.tobytes())])})
+                    "bounds": pa.array([bounds], pa.list_(pa.int64())), "raw": pa.array([zstandard.compress(raw.tobytes())])}
+                    | {c: pa.ListArray.from_arrays(pa.array([0, rows.num_rows], pa.int32()), rows.column(c)) for c in carry})
                 number += 1
 
-    return stored(docs.select("doc_id", "text").mapInArrow(gather, CHUNK_SCHEMA), "repeats")
+    return stored(docs.select("doc_id", "text", *carry).mapInArrow(
+        gather, _with_types(CHUNK_SCHEMA, docs, carry, "array<%s>")), "repeats")
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
@@ -195,7 +209,7 @@ def _stretches(chunks: DataFrame) -> DataFrame:
             mine = np.empty(0, np.int64)
         return pa.table({
             "chunk": pa.array(np.full(len(mine), row["chunk"], np.int64)), "anchor": anchors[mine].view(np.int64),
-            "doc_id": np.array(row["doc_ids"], np.int64)[text[mine]],
+            "doc_id": np.array([LAST if i is None else i for i in row["doc_ids"]], np.int64)[text[mine]],
             "span": first[mine].astype(np.int64) << 32 | (last - first)[mine],
             "stretch": pa.array([raw[a:b] for a, b in zip(first[mine].tolist(), last[mine].tolist())], pa.binary())})
 
@@ -240,28 +254,32 @@ def _repeated_in_first(chunks: DataFrame, classes: DataFrame) -> DataFrame:
                             .groupBy("anchor", "name").agg(F.collect_list("start").alias("starts")))
 
 
-def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, whole_characters: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` for ``docs(doc_id, text)``.
 
     ``kept`` holds the bytes that no earlier document has in a string of
     ``LENGTH``.  That can split a character of several bytes, unless
     ``whole_characters`` keeps those that are not repeated whole.  Overlapping
-    strings form one span.  Null texts are empty.  Of rows with equal doc_id
-    none is earlier than another.
+    strings form one span.  Null texts are empty.  Every row gives one row, with
+    its columns ``carry``.  Of rows with equal doc_id none is earlier than
+    another; rows without one come after all others.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *carry)
     # Copies of a whole text are settled by its first document.
-    names = stored(docs.select("doc_id", F.md5("text").alias("digest"), F.octet_length("text").cast("long").alias("n_bytes")),
-                   "repeats")
-    firsts = names.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    copies = stored(join_small(names, firsts, ["digest"]).where(f"doc_id > first and n_bytes >= {LENGTH}")
-                    .select("doc_id", "n_bytes"), "repeats")
-    chunks = _chunks(join_small(docs, copies.select("doc_id").distinct(), ["doc_id"], "left_anti"))
-    stretches = _stretches(chunks)
+    names = stored(docs.select("doc_id", F.md5("text").alias("digest"), F.octet_length("text").cast("long").alias("n_bytes"),
+                               *carry), "repeats")
+    firsts = names.groupBy("digest").agg(F.min(_place()).alias("first"))
+    copies = stored(join_small(names, firsts, ["digest"]).where((_place() > F.col("first")) & (F.col("n_bytes") >= LENGTH))
+                    .drop("first"), "repeats")
+    # Rows can share a doc_id and differ in text, so both tell a copy.
+    chunks = _chunks(join_small(docs.withColumns({"place": _place(), "digest": F.md5("text")}),
+                                copies.select(_place().alias("place"), "digest").distinct(),
+                                ["place", "digest"], "left_anti"), carry)
+    stretches = _stretches(chunks.drop(*carry))
     classes = stored(stretches.groupBy("anchor", "name").agg(F.min(F.struct("doc_id", "chunk", "span")).alias("least"))
                      .select("anchor", "name", F.col("least.doc_id").alias("first"), "least.chunk", "least.span"), "repeats")
-    inner = _repeated_in_first(chunks, classes)
+    inner = _repeated_in_first(chunks.drop(*carry), classes)
     spans = (join_small(stretches, classes.select("anchor", "name", "first"), ["anchor", "name"])
              .join(inner, ["anchor", "name"], "left"))
     at, size = F.shiftright("span", 32), F.col("span").bitwiseAND(F.lit(0xFFFFFFFF))
@@ -290,11 +308,12 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array(row["doc_ids"], pa.int64()), "n_bytes": np.diff(bounds),
                     "n_removed": np.diff(sums[0]), "n_spans": np.diff(sums[1]),
-                    "kept": pa.array([raw[a:b][~gone[a:b]].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())})
+                    "kept": pa.array([raw[a:b][~gone[a:b]].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())}
+                    | {c: pa.array(row[c], batch.schema.field(c).type.value_type) for c in carry})
 
-    cut = chunks.join(by_chunk, "chunk", "left").mapInArrow(assemble, RESULT_SCHEMA)
+    cut = chunks.join(by_chunk, "chunk", "left").mapInArrow(assemble, _with_types(RESULT_SCHEMA, docs, carry, "%s"))
     return cut.unionByName(copies.select("doc_id", "n_bytes", F.col("n_bytes").alias("n_removed"),
-                                         F.lit(1).cast("long").alias("n_spans"), F.lit(b"").alias("kept")))
+                                         F.lit(1).cast("long").alias("n_spans"), F.lit(b"").alias("kept"), *carry))
 
 
 def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

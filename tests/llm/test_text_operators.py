@@ -214,6 +214,17 @@ def test_repeated_passages(docs, monkeypatch, crowd):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in got} == want
 
 
+def test_repeated_passages_keep_rows_with_missing_or_shared_ids(spark):
+    from corpus_pipeline import cut_repeated_passages
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(20)) for name in ("one", "two", "three", "four"))
+    rows = [(1, one, "en", "a"), (2, one, "en", "b"), (2, two, "de", "c"), (None, three, "fr", "d"),
+            (None, one, "en", "e"), (3, four, None, "f"), (3, four, None, "f")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = [tuple(r)[:4] for r in cut_repeated_passages(spark, table, "").collect()]
+    assert sorted(kept, key=str) == sorted([rows[0], *rows[2:4], *rows[5:]], key=str)
+    assert repeats.remove_repeats(table).count() == len(rows)
+
+
 def test_leaks(spark):
     items = [(i, " ".join(f"w{random.randint(0, 99)}" for _ in range(12)) + ". Answer " + f"a{i} b{i}.") for i in range(30)]
     texts = [(1, "filler words here " * 9 + items[3][1].upper() + " more filler"), (2, "filler " * 50), (3, None),
