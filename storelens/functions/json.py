@@ -20,10 +20,12 @@ def parse_value(text: Column) -> Column:
 
     The parser ignores what follows a value, so the text is parsed as the
     first of two array elements: with anything but white space around the
-    value, the second is not where it should be.
+    value, the second is not where it should be.  Text that holds the second
+    element itself gets its own digest instead, which it cannot hold.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"~end"]')))
-    alone = (F.try_variant_get(pair, "$[1]", "string") == "~end") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    mark = F.when(text.contains("~end"), F.md5(text)).otherwise("~end")
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    alone = (F.try_variant_get(pair, "$[1]", "string") == mark) & F.try_variant_get(pair, "$[2]", "variant").isNull()
     return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 

@@ -14,7 +14,6 @@ a ``readStream`` source.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -129,29 +128,35 @@ def amount_value(v: Column) -> Column:
             .when(_is_string(kind) & text.rlike(PLAIN_DECIMAL), text.try_cast("double")))
 
 
+def integer_value(v: Column) -> Column:
+    """A whole JSON number, or text of digits, as a bigint."""
+    kind, text = J.kind(v), J.as_text(v)
+    return (F.when(_is_integral(kind), F.try_variant_get(v, "$", "bigint"))
+            .when(_is_string(kind) & text.rlike(r"^[0-9]+$"), text.try_cast("bigint")))
+
+
 def _fields(parsed: DataFrame, spec: Topic) -> DataFrame:
     """Stage 2: keys and each field's variant."""
-    obj = F.col("_obj")
-    values = [F.coalesce(*[J.field(obj, k) for k in f.keys]).alias(f"_v{i}")
-              for i, f in enumerate(spec.fields)]
-    return parsed.select("*", J.keys_of(obj).alias("_keys"), *values)
+    values = [_value(f).alias(f"_v{i}") for i, f in enumerate(spec.fields)]
+    return parsed.select("*", J.keys_of(F.col("_obj")).alias("_keys"), *values)
+
 
+def _value(f: Field) -> Column:
+    return F.coalesce(*[J.field(F.col("_obj"), k) for k in f.keys])
 
-def _typed(df: DataFrame, spec: Topic) -> DataFrame:
-    """Stage 3: each field's JSON type, text and numeric value."""
-    cols = []
+
+def _typed(df: DataFrame, spec: Topic, known: tuple | list = ()) -> DataFrame:
+    """Stage 3: each field's JSON type, text and numeric value, unless ``known``."""
+    cols = {}
     for i, f in enumerate(spec.fields):
         v = F.col(f"_v{i}")
-        cols.append(J.kind(v).alias(f"_k{i}"))
-        cols.append(F.when(J.kind(v) != "VOID", F.try_variant_get(v, "$", "string"))
-                    .alias(f"_t{i}"))
-        if f.type == "double":
-            cols.append(F.try_variant_get(v, "$", "double").alias(f"_d{i}"))
-        if f.type == "bigint":
-            cols.append(F.try_variant_get(v, "$", "bigint").alias(f"_d{i}"))
+        cols[f"_k{i}"] = J.kind(v)
+        cols[f"_t{i}"] = F.when(J.kind(v) != "VOID", F.try_variant_get(v, "$", "string"))
+        if f.type in ("double", "bigint"):
+            cols[f"_d{i}"] = F.try_variant_get(v, "$", f.type)
         if f.type == "json":
-            cols.append(F.to_json(v).alias(f"_j{i}"))
-    return df.select("*", *cols)
+            cols[f"_j{i}"] = F.to_json(v)
+    return df.select("*", *[c.alias(name) for name, c in cols.items() if name not in known])
 
 
 def _converted(i: int, f: Field) -> Column:
@@ -237,6 +242,39 @@ def classify(messages: DataFrame, topic: str) -> DataFrame:
         entity.alias("entity_id"), *outs, *extra)
 
 
+def by_topic(of_topic: dict[str, Column], otherwise: Column | None = None) -> Column:
+    """The value that belongs to the row's topic."""
+    out = None
+    for topic, value in of_topic.items():
+        is_it = F.col("topic") == topic
+        out = F.when(is_it, value) if out is None else out.when(is_it, value)
+    return out if otherwise is None else out.otherwise(otherwise)
+
+
+def field_at(i: int) -> Column:
+    """The ``i``-th field of the row's own topic as a variant, from ``_obj``."""
+    return by_topic({t: _value(spec.fields[i]) for t, spec in TOPICS.items() if i < len(spec.fields)})
+
+
+def judge(messages: DataFrame) -> DataFrame:
+    """Messages of all topics in one scan, each by its topic's rules: what
+    :func:`classify` says of them (``error``, ``null_id``, ``entity_id``)
+    without the typed columns.  A topic that no stream reads is an error.
+
+    The fields of all topics share the same columns, by their place: a message
+    only ever fills those of its own topic."""
+    parsed = messages.withColumn("_obj", J.parsed_once(F.col("data")))
+    width = max(len(spec.fields) for spec in TOPICS.values())
+    valued = parsed.select("*", J.keys_of(F.col("_obj")).alias("_keys"), *[field_at(i).alias(f"_v{i}") for i in range(width)])
+    typed = valued
+    for spec in TOPICS.values():
+        typed = _typed(typed, spec, typed.columns)
+    errors = {t: _error(spec, {i: _converted(i, f) for i, f in enumerate(spec.fields)}) for t, spec in TOPICS.items()}
+    ids = {t: F.col(f"_t{[f.out for f in spec.fields].index(spec.id_key)}") for t, spec in TOPICS.items() if spec.id_key}
+    return typed.select("message_id", "topic", "publish_time", "data", by_topic(errors, F.lit("Unknown topic")).alias("error"),
+                        _null_id(F.col("_obj")).alias("null_id"), by_topic(ids).alias("entity_id"))
+
+
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """Redelivered copies share a message id and are one message."""
     return messages.dropDuplicates(["message_id"])
@@ -269,21 +307,16 @@ def entity_rows(messages: DataFrame, topic: str, processed_at: Column | None = N
 
 def null_id_drops(messages: DataFrame) -> DataFrame:
     """``topic, message_id`` of each distinct valid message dropped for a null id."""
-    parts = [classify(messages, t).where(F.col("error").isNull() & F.col("null_id"))
-             .select("topic", "message_id") for t in TOPICS]
-    return reduce(DataFrame.unionByName, parts).dropDuplicates(["topic", "message_id"])
+    return (judge(messages).where(F.col("error").isNull() & F.col("null_id"))
+            .select("topic", "message_id").dropDuplicates(["topic", "message_id"]))
 
 
 def dead_letters(messages: DataFrame, topics=tuple(TOPICS),
                  processed_at: Column | None = None) -> DataFrame:
     """One row per distinct rejected message of the given topics, keeping the
     message's publish time for alerting."""
-    parts = None
-    for t in topics:
-        rejected = classify(messages, t).where(F.col("error").isNotNull()).select(
-            "message_id", F.col("topic").alias("source"), "error",
-            F.substring(F.col("data"), 1, RAW_MESSAGE_CHARS).alias("raw_message"),
-            "publish_time")
-        parts = rejected if parts is None else parts.unionByName(rejected)
-    return distinct_messages(parts).withColumn(
+    rejected = judge(messages.where(F.col("topic").isin(*topics))).where(F.col("error").isNotNull()).select(
+        "message_id", F.col("topic").alias("source"), "error",
+        F.substring(F.col("data"), 1, RAW_MESSAGE_CHARS).alias("raw_message"), "publish_time")
+    return distinct_messages(rejected).withColumn(
         "timestamp", processed_at if processed_at is not None else F.current_timestamp())

@@ -8,7 +8,6 @@ that split into valid rows and rejects are two filters of that projection.
 
 from __future__ import annotations
 
-import json
 import logging
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +26,7 @@ from storelens.sources.tables import Tables, spread
 log = logging.getLogger(__name__)
 
 ETL_VERSION = "2.0"
+OUTPUT_VERSION = "1.0-directrunner"
 
 
 # ---------------------------------------------------------------------------
@@ -211,30 +211,56 @@ def validate_record_files(lines: DataFrame) -> DataFrame:
                        error.isNull().alias("valid"), error.alias("error"), "record")
 
 
-def write_split_jsonl(validated: DataFrame, out_dir: str, as_of=None,
-                      version: str = "1.0-spark") -> None:
-    """Write ``valid_<stem>`` and ``invalid_<stem>`` JSON-lines outputs per
-    landing of an input file, each record with its own processing_timestamp
-    and pipeline_version in place of any it had."""
+def output_lines(validated: DataFrame, as_of=None, version: str = OUTPUT_VERSION) -> DataFrame:
+    """The line that each record gives, and the output it belongs to:
+    ``valid_<stem>.jsonl`` or ``invalid_<stem>.jsonl`` of its landing.
+
+    A line holds the record's keys and values plus the job's own: when and by
+    which version it was processed, and the source of valid records or the
+    error of others.  The job's keys replace the record's."""
     stamp = D.parse_as_of(as_of).strftime("%Y-%m-%dT%H:%M:%SZ")
-    meta = {"processing_timestamp": stamp, "pipeline_version": version}
+
+    def own(**values: Column) -> Column:
+        texts = F.create_map(*[x for key, value in values.items() for x in (F.lit(key), value)])
+        return F.try_variant_get(F.parse_json(F.to_json(texts)), "$", "map<string,variant>")
+
+    meta = {"processing_timestamp": F.lit(stamp), "pipeline_version": F.lit(version)}
+    added = F.when(F.col("valid"), own(**meta, source=F.lit("local-batch"))).otherwise(
+        own(**meta, error=F.col("error"), timestamp=F.lit(stamp)))
     fields = F.try_variant_get(J.parse_object(F.col("record")), "$", "map<string,variant>")
-    own = F.map_filter(fields, lambda key, _: ~key.isin(*meta))
-    added = F.create_map(*[x for key, value in meta.items()
-                           for x in (F.lit(key), F.parse_json(F.lit(json.dumps(value))))])
-    line = F.to_json(F.map_concat(own, added))
+    kept = validated.withColumn("added", added).withColumn("fields", fields)
+    line = F.to_json(F.map_concat(
+        F.map_filter("fields", lambda key, _: ~F.array_contains(F.map_keys("added"), key)), "added"))
     stem = F.regexp_replace(base_name(F.col("file_name")), r"\.[^.]*$", "")
-    output = F.concat(F.when(F.col("valid"), "valid_").otherwise("invalid_"), stem)
-    (validated.select("file_name", "landed_at", output.alias("output"), line.alias("value"))
-     .write.mode("overwrite").partitionBy("file_name", "landed_at", "output").text(out_dir))
+    output = F.concat(F.when(F.col("valid"), "valid_").otherwise("invalid_"), stem, F.lit(".jsonl"))
+    return kept.select(*L.FILE_KEYS, "line_no", output.alias("output_name"), line.alias("line"))
+
+
+def write_outputs(outputs: DataFrame, out_dir: str) -> None:
+    """Write each output of each landing as one file, in a folder of its name.
+
+    The lines of an output meet in one task, in the input's order; outputs are
+    dealt over all tasks and written one after the other in each."""
+    keys = [*L.FILE_KEYS, "output_name"]
+    (outputs.repartition(*keys).sortWithinPartitions(*keys, "line_no")
+     .select(*keys, F.col("line").alias("value")).write.partitionBy(*keys).text(out_dir))
 
 
 def file_validation_etl(lines: DataFrame, out_dir: str, as_of=None) -> DataFrame:
+    """Validate the record files and write their valid and invalid records."""
     validated = validate_record_files(lines)
-    write_split_jsonl(validated, out_dir, as_of)
+    write_outputs(output_lines(validated, as_of), out_dir)
     return validated
 
 
+def entity_file_outputs(lines: DataFrame, out_dir: str, as_of=None) -> DataFrame:
+    """Validate the record files, write one file per output, and return the
+    written lines with the name of their output."""
+    outputs = output_lines(validate_record_files(lines), as_of)
+    write_outputs(outputs, out_dir)
+    return outputs
+
+
 # ---------------------------------------------------------------------------
 # JSON documents: incoming/<day>/<entity>_<batch>.json
 
@@ -332,6 +358,24 @@ FROM r GROUP BY file_name, landed_at
 """
 
 
+def record_file_issues(lines: DataFrame) -> DataFrame:
+    """Every problem in the JSON-lines outputs, one row each, so that a file
+    that the audit flags can be mended line by line."""
+    text = without_line_end(F.col("line"))
+    parsed = (lines.where(F.col("file_name").endswith(".jsonl") & ~is_blank(text))
+              .withColumn("value", J.parse_value(text)))
+    obj = F.when(J.kind(F.col("value")).startswith("OBJECT"), F.col("value"))
+    fields = parsed.withColumn("obj", obj).withColumn("stamp", J.field(F.col("obj"), "processing_timestamp"))
+    stamp_ok = F.coalesce(J.is_string(F.col("stamp")) & _real_timestamp_text(J.as_text(F.col("stamp"))), F.lit(False))
+    issues = (F.when(F.col("value").isNull(), F.array(F.lit("Invalid JSON")))
+              .when(F.col("obj").isNull(), F.array(F.lit("Not a JSON object")))
+              .otherwise(F.array_compact(F.array(
+                  F.when(F.col("stamp").isNull(), "Missing processing_timestamp"),
+                  F.when(J.field(F.col("obj"), "pipeline_version").isNull(), "Missing pipeline_version"),
+                  F.when(F.col("stamp").isNotNull() & ~stamp_ok, "Invalid timestamp format")))))
+    return fields.select(*L.FILE_KEYS, "line_no", F.explode(issues).alias("issue"), "line")
+
+
 # ---------------------------------------------------------------------------
 # Inventory of landings
 
@@ -489,6 +533,16 @@ def run_file_validation_etl(spark, folder):
                                new_workspace(spark, "record_files"))
 
 
+def run_entity_file_outputs(spark, folder):
+    """The valid and invalid JSON lines written for each record file."""
+    from storelens.session import new_workspace
+    return entity_file_outputs(spread(Tables(spark, folder).landed_lines), new_workspace(spark, "record_files"))
+
+
+def run_record_file_issues(spark, folder):
+    return record_file_issues(spread(Tables(spark, folder).landed_lines))
+
+
 def run_read_record_documents(spark, folder):
     return read_record_documents(spread(Tables(spark, folder).landed_lines))
 

@@ -100,11 +100,13 @@ def health_rollup(freshness: DataFrame, dead_letters: DataFrame, rejects: DataFr
               .unionByName(recent(dead_letters, "publish_time", "dead_letters"))
               .unionByName(recent(rejects, "landed_at", "csv_rejects")))
     severity = F.create_map(*[x for k, v in SEVERITY.items() for x in (F.lit(k), F.lit(v))])
-    overall = checks.agg(
+    # Each check runs once: the total is a second grouping of the same rows.
+    total = F.grouping("check_name") == 1
+    return (checks.rollup("check_name").agg(
         F.max_by("status", severity[F.col("status")]).alias("status"),
-        F.count_if(F.col("status") != "OK").alias("detail")).select(
-        F.lit("overall").alias("check_name"), "status", "detail")
-    return checks.unionByName(overall)
+        F.when(total, F.count_if(F.col("status") != "OK")).otherwise(F.max("detail")).alias("detail"),
+        total.alias("total"))
+        .select(F.when(F.col("total"), "overall").otherwise(F.col("check_name")).alias("check_name"), "status", "detail"))
 
 
 def error_alerts(dead_letters: DataFrame, rejects: DataFrame) -> DataFrame:

@@ -171,36 +171,26 @@ def canonical_orders(batch_orders: DataFrame, stream_orders: DataFrame) -> DataF
 
 def message_accounting(messages: DataFrame) -> DataFrame:
     """Per topic, where every distinct message went: dead letter, null-id
-    drop, duplicate entity id, or written."""
-    parts = None
-    for topic, spec in M.TOPICS.items():
-        # Copies share their topic, so each topic's messages are deduplicated
-        # on their own: together the four dedups shuffle the bus once.
-        c = M.classify(M.distinct_messages(messages.where(F.col("topic") == topic)), topic)
-        ok = F.col("error").isNull() & ~F.col("null_id")
-        written = (F.count_distinct(F.when(ok, F.col("entity_id"))) if spec.id_key
-                   else F.count_if(ok))
-        part = c.agg(F.count(F.lit(1)).alias("messages"),
-                     F.count_if(F.col("error").isNotNull()).alias("dead_lettered"),
-                     F.count_if(F.col("error").isNull() & F.col("null_id")).alias("dropped_null_id"),
-                     F.count_if(ok).alias("_remaining"), written.alias("written"))
-        part = part.select(F.lit(topic).alias("topic"), "messages", "dead_lettered",
-                           "dropped_null_id",
-                           (F.col("_remaining") - F.col("written")).alias("duplicates_dropped"),
-                           "written")
-        parts = part if parts is None else parts.unionByName(part)
-    return parts
+    drop, duplicate entity id, or written.  Messages of a topic that no stream
+    reads are dead letters."""
+    judged = M.distinct_messages(M.judge(messages).select("message_id", "topic", "error", "null_id", "entity_id"))
+    ok = F.col("error").isNull() & ~F.col("null_id")
+    by_id = F.col("topic").isin(*[t for t, spec in M.TOPICS.items() if spec.id_key])
+    return (judged.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("error").isNotNull()).alias("dead_lettered"),
+        F.count_if(F.col("error").isNull() & F.col("null_id")).alias("dropped_null_id"),
+        F.count_if(ok).alias("_passed"), F.count_distinct(F.when(ok & by_id, F.col("entity_id"))).alias("_ids"))
+        .withColumn("written", F.when(by_id, F.col("_ids")).otherwise(F.col("_passed")))
+        .select("topic", "messages", "dead_lettered", "dropped_null_id",
+                (F.col("_passed") - F.col("written")).alias("duplicates_dropped"), "written"))
 
 
 def dead_letter_breakdown(messages: DataFrame) -> DataFrame:
     """Dead letters per (topic, error) with the first and last publish time."""
-    parts = None
-    for topic in M.TOPICS:
-        distinct = M.distinct_messages(messages.where(F.col("topic") == topic))
-        bad = M.classify(distinct, topic).where(F.col("error").isNotNull()).select(
-            F.col("topic").alias("source"), "error", "publish_time")
-        parts = bad if parts is None else parts.unionByName(bad)
-    return parts.groupBy("source", "error").agg(
+    rejected = M.judge(messages).where("error is not null").select(
+        "message_id", F.col("topic").alias("source"), "error", "publish_time")
+    return M.distinct_messages(rejected).groupBy("source", "error").agg(
         F.count(F.lit(1)).alias("dead_letters"),
         F.min("publish_time").alias("first_published"),
         F.max("publish_time").alias("last_published"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.functions.text import base_name, is_blank, without_line_end
+from storelens.functions.text import base_name, is_blank, plain_decimal, without_line_end
 from storelens.schemas import CLEAN_UPLOAD_ROUTES, WAREHOUSE_SCHEMAS
 
 FILE_KEYS = ["file_name", "landed_at"]
@@ -46,14 +46,17 @@ def route_clean_uploads(lines: DataFrame) -> DataFrame:
             .where(F.col("table_name").isNotNull()))
 
 
+WHOLE_NUMBER = "^[+-]?[0-9]+$"
+
+
 def _convert(value: Column, sql_type: str) -> Column:
     if sql_type == "string":
         return value
     if sql_type == "timestamp":
         return F.try_to_timestamp(value)
-    if sql_type == "date":
-        return F.try_to_date(value)
-    return value.try_cast(sql_type)
+    if sql_type == "double":
+        return plain_decimal(value)
+    return F.when(value.rlike(WHOLE_NUMBER), value.try_cast(sql_type))
 
 
 def parse_clean_records(routed: DataFrame, table: str) -> DataFrame:
