@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm.language import guess_language, held_out, learn_languages
-from storelens.llm.tables import documents
+from storelens.llm.tables import documents, join_small
 from storelens.llm.words import WordMap, slices
 from storelens.sources.tables import read_table
 
@@ -182,13 +182,15 @@ def count_logits(labelled: DataFrame, net: Network, languages: dict[str, bytes])
 
 def learn_toxicity(labelled: DataFrame, languages: dict[str, bytes], sample: int = SAMPLE_TEXTS) -> Network:
     """Train on at most ``sample`` texts of each label of ``labelled(doc_id,
-    text, toxic)``, chosen by a hash.  All labelled texts then set the
-    thresholds: one per language that has at least ten toxic ones, else the
+    text, toxic)``, chosen by a hash of their ids.  All labelled texts then set
+    the thresholds: one per language that has at least ten toxic ones, else the
     common one."""
     rows = []
     for label in (0, 1):
-        # At most ``sample`` rows.
-        rows += labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).collect()
+        # Ids are chosen first, at most ``sample``, so that no other text moves.
+        of_label = labelled.where(F.col("toxic") == label)
+        chosen = of_label.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+        rows += of_label.join(F.broadcast(chosen.distinct()), "doc_id", "left_semi").limit(sample).collect()
     labels = np.array([r.toxic for r in rows], np.int64)
     if len(set(labels.tolist())) < 2:
         return Network(np.empty(0, np.int64), np.zeros((1, sum(REACHES), FILTERS), np.float32),
@@ -234,5 +236,5 @@ def run_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs, held = documents(spark, folder), held_out(5, 0)
     labels = read_table(spark, folder, "labels").where(~held & F.col("toxic").isNotNull()).select("doc_id", "toxic")
     languages = learn_languages(docs.where(~held))
-    net = learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"), languages)
+    net = learn_toxicity(join_small(docs.select("doc_id", "text"), labels, ["doc_id"]), languages)
     return score_toxicity(docs, net, languages).select("doc_id", held.alias("held_out"), "score", "predicted")
