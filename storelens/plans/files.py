@@ -241,8 +241,8 @@ def write_outputs(outputs: DataFrame, out_dir: str) -> None:
 
     The lines of an output meet in one task, in the input's order; outputs are
     dealt over all tasks and written one after the other in each."""
-    keys = [*L.FILE_KEYS, "output_name"]
-    (outputs.repartition(*keys).sortWithinPartitions(*keys, "line_no")
+    keys = [*L.FILE_KEYS, "output"]
+    (outputs.withColumnRenamed("output_name", "output").repartition(*keys).sortWithinPartitions(*keys, "line_no")
      .select(*keys, F.col("line").alias("value")).write.partitionBy(*keys).text(out_dir))
 
 
