@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(24,6)"
 WIDE = "decimal(38,6)"
+FACTOR = "decimal(18,6)"
+PRODUCT = "decimal(28,12)"
+#: A number of repeats that a product can be multiplied by without losing digits.
+REPEATS = "decimal(9,0)"
 
 
 def col(c: str | Column) -> Column:
@@ -32,8 +36,9 @@ def dec(c: str | Column) -> Column:
 
 
 def dec_product(a: str | Column, b: str | Column) -> Column:
-    """Exact product of two amounts, kept at six fractional digits."""
-    return (dec(a) * dec(b)).cast("decimal(30,6)")
+    """Exact product of two amounts with all of its twelve fractional digits;
+    NULL if a factor is beyond 10^12 or the product beyond 10^16."""
+    return (col(a).try_cast(FACTOR) * col(b).try_cast(FACTOR)).try_cast(PRODUCT)
 
 
 def dec_sum(c: str | Column) -> Column:
@@ -49,6 +54,8 @@ def dec_rest(*factors: str | Column) -> Column:
     for c in factors:
         value = value * col(c).cast("double")
         whole = whole & dec(c).cast("double").eqNullSafe(col(c).cast("double"))
+    if len(factors) > 1:
+        whole = whole & (held.isNotNull() | value.isNull())
     return F.when(whole, F.lit(0.0)).otherwise(value - F.coalesce(held.cast("double"), F.lit(0.0)))
 
 
@@ -59,6 +66,23 @@ def full_sum(c: str | Column) -> Column:
     return F.when(F.count(col(c)) > 0, exact + F.sum(dec_rest(c)))
 
 
+def unrounded(exact: str, rest: str) -> Column:
+    """An exact decimal sum plus its rest as a double; NULL if nothing was summed."""
+    return F.coalesce(col(exact).cast("double") + F.coalesce(rest, F.lit(0.0)), F.when(col(rest) != 0, col(rest)))
+
+
+def rounded(exact: Column, rest: Column, digits: int) -> Column:
+    """An exact decimal sum plus the rest that decimals could not hold, rounded
+    half away from zero.  Without a rest no double is involved."""
+    return F.when(F.coalesce(rest, F.lit(0.0)) == 0, F.round(exact, digits).cast("double")).otherwise(
+        F.round(F.coalesce(exact.cast("double"), F.lit(0.0)) + rest, digits))
+
+
+def rounded_sum(c: str | Column, digits: int) -> Column:
+    """Sum of a double column, rounded once; no amount is left out."""
+    return rounded(dec_sum(c), F.sum(dec_rest(c)), digits)
+
+
 def round_ratio(num: str | Column, den: str | Column, digits: int) -> Column:
     """``num / den`` rounded half away from zero to ``digits`` decimals.
 
@@ -90,7 +114,7 @@ def duck_dec(expr: str) -> str:
 
 
 def duck_dec_product(a: str, b: str) -> str:
-    return f"CAST(CAST({a} AS DECIMAL(18,6)) * CAST({b} AS DECIMAL(18,6)) AS DECIMAL(30,6))"
+    return f"(CAST({a} AS DECIMAL(18,6)) * CAST({b} AS DECIMAL(18,6)))"
 
 
 def duck_round_ratio(num: str, den: str, digits: int) -> str:

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.functions.exact import dec_product, round_ratio
+from storelens.functions.exact import dec_product, dec_rest, round_ratio
 
 
 def drop_exact_duplicates(df: DataFrame) -> DataFrame:
@@ -119,10 +119,11 @@ def recompute_order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     skipped (all NULL gives 0.0); orders without lines keep their total.
     Lines are reduced to one row per order before the join."""
     totals = (items.groupBy("order_id")
-              .agg(F.sum(dec_product("quantity", "unit_price")).alias("_s"))
-              .select("order_id",
-                      F.coalesce((F.bround(F.col("_s") * 100, 0) / 100).cast("double"),
-                                 F.lit(0.0)).alias("_new")))
+              .agg(F.sum(dec_product("quantity", "unit_price")).alias("_s"),
+                   F.sum(dec_rest("quantity", "unit_price")).alias("_rest"))
+              .select("order_id", F.coalesce(
+                  F.when(F.col("_rest") != 0, round_cents_half_even(F.coalesce(F.col("_s").cast("double"), F.lit(0.0)) + F.col("_rest")))
+                  .otherwise(F.bround("_s", 2).cast("double")), F.lit(0.0)).alias("_new")))
     return (orders.join(totals, "order_id", "left")
             .withColumn("total_amount", F.coalesce(F.col("_new"), F.col("total_amount")))
             .select(*orders.columns))

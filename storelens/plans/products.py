@@ -9,12 +9,12 @@ popular product is combined map-side and never forms one huge join group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.exact import (
-    dec, dec_product, dec_rest, duck_dec, duck_dec_product, duck_round_dec, duck_round_ratio,
-    round_dec, round_ratio)
+    REPEATS, dec, dec_product, dec_rest, duck_dec, duck_dec_product, duck_round_dec, duck_round_ratio,
+    round_ratio, rounded, unrounded)
 from storelens.sources.tables import Tables
 
 
@@ -30,6 +30,15 @@ def _catalog_rows(catalog: DataFrame, *columns: str) -> DataFrame:
     return catalog.groupBy("product_id", *columns).agg(F.count(F.lit(1)).alias("listed"))
 
 
+def _per_listing(c: str) -> Column:
+    """A product's figure for each catalog row that lists it.  Almost all have
+    one, and keep every digit."""
+    many = F.col(c) * F.col("listed")
+    if c == "rev":
+        many = many.try_cast("decimal(38,12)")
+    return F.when(F.col("listed") == 1, F.col(c)).otherwise(many)
+
+
 def top_products(order_lines: DataFrame, catalog: DataFrame, orders: DataFrame) -> DataFrame:
     """Per product over all orders: distinct orders, units, revenue, mean line
     price, share of cancelled line pairs and revenue rank in its category."""
@@ -38,18 +47,19 @@ def top_products(order_lines: DataFrame, catalog: DataFrame, orders: DataFrame)
     g = pairs.groupBy("product_id").agg(
         F.count_distinct("order_id").alias("nb_orders"),
         F.sum(dec("quantity") * k).alias("qty"),
-        F.sum(dec_product("quantity", "unit_price") * k).alias("rev"),
+        F.sum(dec_product("quantity", "unit_price") * k.cast(REPEATS)).alias("rev"),
+        F.sum(dec_rest("quantity", "unit_price") * k).alias("rest"),
         F.sum(dec("unit_price") * k).alias("price_sum"),
         F.sum(F.when(F.col("unit_price").isNotNull(), k)).alias("price_n"),
         F.sum("n_cancelled").alias("cancelled"),
         F.sum(k).alias("n_pairs"))
     g = (g.join(_catalog_rows(catalog, "product_name", "category"), "product_id")
-         .withColumns({c: F.col(c) * F.col("listed") for c in ("qty", "rev")}))
-    rank = F.rank().over(Window.partitionBy("category").orderBy(F.col("rev").desc_nulls_last()))
+         .withColumns({c: _per_listing(c) for c in ("qty", "rev", "rest")}))
+    rank = F.rank().over(Window.partitionBy("category").orderBy(unrounded("rev", "rest").desc_nulls_last()))
     return g.select(
         "product_id", "product_name", "category", "nb_orders",
         F.col("qty").cast("double").alias("qty_sold"),
-        round_dec("rev", 2).alias("revenue"),
+        rounded(F.col("rev"), F.col("rest"), 2).alias("revenue"),
         round_ratio("price_sum", "price_n", 2).alias("avg_price"),
         round_ratio("cancelled", "n_pairs", 4).alias("cancellation_rate"),
         rank.cast("long").alias("rank_in_category"))
@@ -92,16 +102,16 @@ def product_performance(catalog: DataFrame, order_lines: DataFrame,
                      F.when(F.col("n_rows").isNotNull(), F.col("order_id")).alias("matched")))
     g = (lines.groupBy("product_id")
          .agg(F.sum(dec_rest("quantity", "unit_price") * F.col("k")).alias("rest"),
-              F.sum(dec_product("quantity", "unit_price") * F.col("k")).alias("rev"),
+              F.sum(dec_product("quantity", "unit_price") * F.col("k").cast(REPEATS)).alias("rev"),
               F.sum(dec("quantity") * F.col("k")).alias("units"),
               F.sum("canc").alias("canc"),
               F.count_distinct("matched").alias("n_orders"))
          .join(_catalog_rows(catalog, "category"), "product_id")
-         .withColumns({c: F.col(c) * F.col("listed") for c in ("rev", "rest", "units", "canc")}))
-    rank = F.rank().over(Window.partitionBy("category").orderBy(F.col("rev").desc_nulls_last()))
-    return (g.withColumn("rank_in_category", rank.cast("long"))
-            .where(F.col("rev") > 0)
-            .select("product_id", "category", (F.col("rev").cast("double") + F.col("rest")).alias("revenue"),
+         .withColumns({c: _per_listing(c) for c in ("rev", "rest", "units", "canc")}))
+    rank = F.rank().over(Window.partitionBy("category").orderBy(F.col("revenue").desc_nulls_last()))
+    return (g.withColumn("revenue", unrounded("rev", "rest")).withColumn("rank_in_category", rank.cast("long"))
+            .where(F.col("revenue") > 0)
+            .select("product_id", "category", "revenue",
                     F.col("units").cast("double").alias("units_sold"),
                     round_ratio(F.col("canc") * 100, "n_orders", 2).alias("cancellation_rate"),
                     "rank_in_category"))
@@ -137,8 +147,8 @@ def top_products_by_revenue(order_lines: DataFrame, catalog: DataFrame, k: int =
         F.sum(dec_rest("quantity", "unit_price")).alias("rest"))
     g = (sold.join(catalog.where(F.col("product_name").isNotNull()).select("product_id", "product_name"), "product_id")
          .groupBy("product_name").agg(F.sum("rev").alias("rev"), F.sum("rest").alias("rest")))
-    return (g.orderBy(F.col("rev").desc_nulls_last(), F.col("product_name").asc())
-            .limit(k).select("product_name", (F.col("rev").cast("double") + F.col("rest")).alias("revenue")))
+    return (g.select("product_name", unrounded("rev", "rest").alias("revenue"))
+            .orderBy(F.col("revenue").desc_nulls_last(), F.col("product_name").asc()).limit(k))
 
 
 TOP_PRODUCTS_BY_REVENUE_SQL = f"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from storelens.functions import dates as D
 from storelens.functions.exact import (
     dec, dec_sum, duck_dec, duck_round_dec, duck_round_ratio, duck_utc, full_sum, round_dec,
-    round_ratio)
+    round_ratio, rounded_sum)
 from storelens.operators.ranking import exact_percentile
 from storelens.sources.tables import Tables
 
@@ -348,8 +348,7 @@ def orders_by_status(orders: DataFrame) -> DataFrame:
     """Order count and revenue per status exactly as stored."""
     return (orders.groupBy("status")
             .agg(F.count_distinct("order_id").alias("order_count"),
-                 dec_sum("total_amount").alias("rev"))
-            .select("status", "order_count", round_dec("rev", 2).alias("revenue")))
+                 rounded_sum("total_amount", 2).alias("revenue")))
 
 
 ORDERS_BY_STATUS_SQL = f"""
@@ -361,10 +360,10 @@ FROM shop_orders GROUP BY status
 
 def order_profile(orders: DataFrame) -> DataFrame:
     """One row: total revenue, delivered orders, rows and delivery share."""
-    return (orders.agg(dec_sum("total_amount").alias("rev"),
+    return (orders.agg(rounded_sum("total_amount", 2).alias("total_revenue"),
                        F.count_if(F.col("status") == "Delivered").alias("delivered_count"),
                        F.count(F.lit(1)).alias("row_count"))
-            .select(round_dec("rev", 2).alias("total_revenue"), "delivered_count", "row_count",
+            .select("total_revenue", "delivered_count", "row_count",
                     round_ratio(F.col("delivered_count") * 100, "row_count", 1)
                     .alias("delivery_pct")))
 

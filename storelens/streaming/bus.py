@@ -84,6 +84,7 @@ class StreamRun:
     """Where a stream writes."""
     table: str
     checkpoint: str
+    dropped: str | None = None
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -154,11 +155,14 @@ def start_null_id_stream(messages: DataFrame, table: str, checkpoint: str,
 
 def run_entity_stream(spark: SparkSession, source: str, topic: str, workspace: str,
                       **options) -> StreamRun:
-    """Process every waiting message of a topic and stop."""
-    run = StreamRun(f"{workspace}/{topic}_stream", f"{workspace}/_checkpoints/{topic}")
-    query = start_entity_stream(read_message_stream(spark, source), topic, run.table,
-                                run.checkpoint, **options)
-    query.awaitTermination()
+    """Process every waiting message of a topic and stop.  Messages dropped for
+    null ids are listed beside the topic's table."""
+    run = StreamRun(f"{workspace}/{topic}_stream", f"{workspace}/_checkpoints/{topic}", f"{workspace}/{topic}_null_ids")
+    messages = read_message_stream(spark, source)
+    running = [start_entity_stream(messages, topic, run.table, run.checkpoint, **options),
+               start_null_id_stream(messages.where(F.col("topic") == topic), run.dropped, f"{run.checkpoint}_null_ids")]
+    for query in running:
+        query.awaitTermination()
     return run
 
 
@@ -174,7 +178,8 @@ def start_stream_etl(messages: DataFrame, root: str, available_now: bool = False
                      dedup_horizon: str | None = None) -> dict[str, StreamingQuery]:
     """Start the whole message pipeline: one stream per entity topic into
     ``<root>/<topic>_stream`` and the shared dead-letter stream into
-    ``<root>/dead_letters``, each with its checkpoint under ``root``."""
+    ``<root>/dead_letters``, and the list of messages dropped for null ids into
+    ``<root>/null_ids``, each with its checkpoint under ``root``."""
     queries = {}
     for topic in M.TOPICS:
         queries[topic] = start_entity_stream(
@@ -183,6 +188,8 @@ def start_stream_etl(messages: DataFrame, root: str, available_now: bool = False
     queries["dead_letters"] = start_dead_letter_stream(
         messages, f"{root}/dead_letters", f"{root}/_checkpoints/dead_letters", available_now,
         processing_time)
+    queries["null_ids"] = start_null_id_stream(
+        messages, f"{root}/null_ids", f"{root}/_checkpoints/null_ids", available_now, processing_time)
     return queries
 
 

@@ -85,3 +85,30 @@ def test_a_file_in_two_batches_loads_whole(spark, tmp_path):
     assert {r.client_id for r in spark.read.parquet(f"{root}/clients").collect()} == {"C1", "C2", "C3"}
     row, = arrivals.read_audit(spark, audit).collect()
     assert (row.nb_rows_inserted, row.status) == (3, "success")
+
+
+def test_no_amount_is_lost_or_rounded_twice(spark):
+    from storelens.operators.cleaning import recompute_order_totals
+    from storelens.plans import products, sales
+    from storelens.schemas import ddl
+    orders = spark.createDataFrame([("O1", "C1", None, "Pending", None, None, 2e18), ("O2", "C1", None, "Pending", None, None, 5.0),
+                                    ("O3", "C1", None, "Lost", None, None, float("nan")), ("O4", "C1", None, "Tiny", None, None, 0.0049999)],
+                                   ddl("orders"))
+    assert sales.order_profile(orders.where("order_id < 'O3'")).first().total_revenue == 2e18 + 5
+    by_status = {r.status: r.revenue for r in sales.orders_by_status(orders).collect()}
+    assert by_status["Lost"] != by_status["Lost"] and by_status["Tiny"] == 0.0
+    lines = spark.createDataFrame([("I1", "O1", "P1", 0.1234, 0.5678), ("I2", "O2", "P2", 1e13, 1e13), ("I3", "O4", "P1", None, 1.0)],
+                                  ddl("order_items"))
+    catalog = spark.createDataFrame([("P1", "small", "x", 1.0, 1), ("P2", "large", "x", 1.0, 1)], ddl("products"))
+    revenue = {r.product_name: r.revenue for r in products.top_products_by_revenue(lines, catalog).collect()}
+    assert revenue == {"small": 0.07006652, "large": 1e26}
+    assert {r.product_name: r.revenue for r in products.top_products(lines, catalog, orders).collect()} == {"small": 0.07, "large": 1e26}
+    totals = {r.order_id: r.total_amount for r in recompute_order_totals(orders, lines).collect()}
+    assert (totals["O1"], totals["O2"], totals["O4"]) == (0.07, pytest.approx(1e26), 0.0)
+
+
+def test_only_plain_numbers_load(spark, tmp_path):
+    upload = lines(spark, "uploads/d/1/products_clean.csv", ["product_id,unit_price,stock", "P1,1d,1.0", "P2,1e3,NaN", "P3,-1.5,+7"])
+    files.load_clean_tables(upload, str(tmp_path / "t"))
+    loaded = {r.product_id: (r.unit_price, r.stock) for r in spark.read.parquet(str(tmp_path / "t" / "products")).collect()}
+    assert loaded == {"P1": (None, None), "P2": (None, None), "P3": (-1.5, 7)}
