@@ -73,7 +73,9 @@ def _word_starts(raw: np.ndarray, starts: np.ndarray) -> np.ndarray:
         return np.empty(0, np.int64)
     kinds = BYTE_KINDS[raw]
     second = np.flatnonzero((raw[:-1] >= 0xC3) & (raw[:-1] <= 0xC9)) + 1
-    sign = (raw[second - 1] == 0xC3) & np.isin(raw[second], (0x97, 0xB7))  # the signs for times and divided by
+    # The signs for times and divided by, and the dotted capital I, which is no
+    # single letter in lower case.
+    sign = (raw[second - 1] == 0xC3) & np.isin(raw[second], (0x97, 0xB7)) | (raw[second - 1] == 0xC4) & (raw[second] == 0xB0)
     kinds[second] = np.where(sign, OTHER, LETTER)
     kinds[second[sign] - 1] = OTHER
     before, here = kinds[:-1], kinds[1:]

@@ -56,6 +56,17 @@ def test_word_by_word_ids_equal_plain_ones(name):
     assert all(ids[a:b].tolist() == p.ids for a, b, p in zip(bounds, bounds[1:], plain))
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_every_latin_letter_keeps_its_ids_beside_marks(name):
+    """All letters of two bytes that words are cut by, in random company."""
+    from tokenizers import Tokenizer
+    letters = [chr(c) for c in range(0xC0, 0x280)]
+    texts = ["DENİZLİ.", "DENİZLİ'DE 5İ", *("".join(random.choices([*letters, "İ", *"aB'.- 1\n"], k=12)) for _ in range(30_000))]
+    ids, bounds = token_map(tokenizer(name))(pa.array(texts))
+    plain = Tokenizer.from_file(tokenizer(name)).encode_batch(texts, add_special_tokens=False)
+    assert all(ids[a:b].tolist() == p.ids for a, b, p in zip(bounds, bounds[1:], plain))
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_added_tokens_in_texts_get_their_id(name):
     from tokenizers import Tokenizer
