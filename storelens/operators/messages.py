@@ -159,8 +159,21 @@ def _typed(df: DataFrame, spec: Topic, known: tuple | list = ()) -> DataFrame:
     return df.select("*", *[c.alias(name) for name, c in cols.items() if name not in known])
 
 
-def _converted(i: int, f: Field) -> Column:
+#: Forms that only :func:`classify` with ``lenient`` takes: 12,50 and 31/12/2023 18:30.
+COMMA_DECIMAL = r"^[+-]?[0-9]+,[0-9]+$"
+DAY_FIRST = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$"
+#: Ids that a record is of use without.
+OPTIONAL_IDS = {"page_views": ("client_id",), "incidents": ("order_id",)}
+
+
+def _converted(i: int, f: Field, lenient: bool = False) -> Column:
     kind, text = F.col(f"_k{i}"), F.col(f"_t{i}")
+    if lenient and f.type == "double":
+        return F.coalesce(_converted(i, f), F.when(
+            _is_string(kind) & text.rlike(COMMA_DECIMAL), F.replace(text, F.lit(","), F.lit(".")).try_cast("double")))
+    if lenient and f.type == "timestamp":
+        return F.coalesce(_converted(i, f), F.when(
+            _is_string(kind) & text.rlike(DAY_FIRST), F.try_to_timestamp(text, F.lit("dd/MM/yyyy HH:mm"))))
     if f.type == "double":
         return (F.when(_is_number(kind), F.col(f"_d{i}"))
                 .when(_is_string(kind) & text.rlike(PLAIN_DECIMAL), text.try_cast("double")))
@@ -213,20 +226,27 @@ def _bad_id(v: Column) -> Column:
             | ((kind == "BOOLEAN") & (text == "false")))
 
 
-def _null_id(obj: Column) -> Column:
+def _null_id(obj: Column, optional: tuple[str, ...] = ()) -> Column:
     entries = F.try_variant_get(obj, "$", "map<string,variant>")
-    ids = F.map_values(F.map_filter(entries, lambda k, v: k.endswith("_id")))
+    ids = F.map_values(F.map_filter(entries, lambda k, v: k.endswith("_id") & ~k.isin(*optional)))
     return F.coalesce(F.exists(ids, _bad_id), F.lit(False))
 
 
-def classify(messages: DataFrame, topic: str) -> DataFrame:
+def classify(messages: DataFrame, topic: str, optional_ids: tuple[str, ...] = (), lenient: bool = False) -> DataFrame:
     """Messages of one topic with ``error`` (NULL when valid), ``null_id``,
-    ``entity_id``, ``region_present`` (orders) and the topic's typed columns."""
+    ``entity_id``, ``region_present`` (orders) and the topic's typed columns.
+
+    A null in one of ``optional_ids`` does not make a ``null_id``; such an id
+    is NULL in its column.  ``lenient`` also takes decimal commas and dates
+    that start with the day."""
     spec = TOPICS[topic]
     parsed = messages.where(F.col("topic") == topic).withColumn(
         "_obj", J.parsed_once(F.col("data")))
     staged = _typed(_fields(parsed, spec), spec)
-    converted = {i: _converted(i, f) for i, f in enumerate(spec.fields)}
+    converted = {i: _converted(i, f, lenient) for i, f in enumerate(spec.fields)}
+    for i, f in enumerate(spec.fields):
+        if f.out in optional_ids:
+            converted[i] = F.when(~_bad_id(F.col(f"_v{i}")), converted[i])
     index = {f.out: i for i, f in enumerate(spec.fields)}
     outs = [converted[index[c]].cast(spec.fields[index[c]].type
                                      if spec.fields[index[c]].type != "json" else "string")
@@ -238,7 +258,7 @@ def classify(messages: DataFrame, topic: str) -> DataFrame:
               else F.lit(None).cast("string"))
     return staged.select(
         "message_id", "topic", "publish_time", "data",
-        _error(spec, converted).alias("error"), _null_id(F.col("_obj")).alias("null_id"),
+        _error(spec, converted).alias("error"), _null_id(F.col("_obj"), optional_ids).alias("null_id"),
         entity.alias("entity_id"), *outs, *extra)
 
 

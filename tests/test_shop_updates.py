@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from storelens.plans import attribution, baskets, clean_warehouse, files, quality, streamed, uploads
+from storelens.plans import attribution, baskets, clean_warehouse, files, quality, replay, streamed, uploads
 from storelens.schemas import ddl
 
 T0 = datetime(2024, 5, 20, 12)
@@ -218,3 +218,24 @@ def test_files_become_messages_of_their_stream(spark, tmp_path):
                      ("orders", 0): {"order_id": 1}}
     assert dict(spark.read.parquet(f"{tmp_path}/bus").dtypes) == {
         "message_id": "string", "topic": "string", "publish_time": "timestamp", "data": "string"}
+
+
+def test_lost_messages_are_mended_once(spark, tmp_path):
+    view = {"session_id": "S1", "client_id": None, "page": "/home", "date_heure": "31/12/2023 18:30"}
+    case = {"incident_id": "N1", "client_id": "C1", "order_id": "", "categorie": "Login", "statut": "Closed",
+            "date_signalement": "2024-05-20 10:00:00"}
+    messages = bus(
+        spark, ("m1", "orders", 1, order()), ("m2", "orders", 2, order(total_amount="12,50")),
+        ("m3", "orders", 3, order(order_id="O2", total_amount="12,50")), ("m4", "orders", 2, order(order_id="O2", total_amount="1,5")),
+        ("m5", "orders", 1, order(order_id=None)), ("m6", "orders", 1, "{"), ("m7", "page_views", 1, view), ("m8", "page_views", 1, view),
+        ("m9", "incidents", 1, case), ("m9", "incidents", 1, case))
+    for _ in range(2):
+        found = {r.message_id: tuple(r)[2:] for r in replay.recover_lost_messages(messages, str(tmp_path)).collect()}
+        assert found == {
+            "m2": ("dead_letter", "duplicate", "O1"), "m3": ("dead_letter", "duplicate", "O2"), "m4": ("dead_letter", "recovered", "O2"),
+            "m5": ("null_id", "lost", None), "m6": ("dead_letter", "lost", None), "m7": ("dead_letter", "recovered", "S1"),
+            "m8": ("dead_letter", "recovered", "S1"), "m9": ("null_id", "recovered", "N1")}
+        orders = spark.read.parquet(f"{tmp_path}/orders_recovered").collect()
+        assert [(r.order_id, r.total_amount) for r in orders] == [("O2", 1.5)]
+        views = spark.read.parquet(f"{tmp_path}/page_views_recovered").collect()
+        assert [(r.client_id, r.event_datetime) for r in views] == [(None, datetime(2023, 12, 31, 18, 30))] * 2
