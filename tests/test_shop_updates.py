@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from storelens.plans import attribution, baskets, clean_warehouse, files, quality, replay, streamed, uploads
+from storelens.plans import attribution, baskets, clean_warehouse, files, messages, quality, replay, streamed, uploads
 from storelens.schemas import ddl
 
 T0 = datetime(2024, 5, 20, 12)
@@ -239,3 +239,9 @@ def test_lost_messages_are_mended_once(spark, tmp_path):
         assert [(r.order_id, r.total_amount) for r in orders] == [("O2", 1.5)]
         views = spark.read.parquet(f"{tmp_path}/page_views_recovered").collect()
         assert [(r.client_id, r.event_datetime) for r in views] == [(None, datetime(2023, 12, 31, 18, 30))] * 2
+
+
+def test_every_topic_of_the_bus_is_accounted_for(spark):
+    """Topics without messages have no row; those that no stream reads do."""
+    found = messages.message_accounting(bus(spark, ("m1", "orders", 1, order()), ("m2", "orders", 2, order()), ("m3", "returns", 1, {})))
+    assert {tuple(r) for r in found.collect()} == {("orders", 2, 0, 0, 1, 1), ("returns", 1, 1, 0, 0, 0)}
