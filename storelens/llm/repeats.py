@@ -6,7 +6,7 @@ every string of that length has an anchor: the least hash among the 20-byte
 strings in it.  Equal strings have equal anchors, so only stretches of text
 whose anchor occurs in several documents are looked at again.  Equal stretches
 are counted once with their first document; the different stretches of one
-anchor go into a suffix array, in which equal strings stand side by side.
+anchor go into a run-length index, which knows each string's first document.
 """
 
 from __future__ import annotations
@@ -15,18 +15,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.llm.run_index import RunIndex
 from storelens.llm.tables import documents, join_small, stored
 from storelens.llm.words import slices, text_bytes
 
 LENGTH, ANCHOR = 50, 20
-#: Anchors that one task compares; stretches of one anchor in a suffix array,
-#: beyond which its strings are compared by a shuffle.
-BUCKET_ANCHORS, CROWD = 500_000, 2000
+#: Anchors that one task compares; stretches in one index, and those of one
+#: anchor in it: the stretches of a very common anchor are spread over several.
+BUCKET_ANCHORS, INDEX_STRETCHES, CROWD = 1_000_000, 10_000, 2000
 CHUNK_BYTES = 1 << 20
 #: Where rows without a doc_id stand: after all others.
 LAST = 2**63 - 1
@@ -78,38 +80,6 @@ def anchor_runs(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     return anchors[first], text, first, last
 
 
-def earlier_strings(stretches: list[bytes], docs: np.ndarray) -> Iterator[tuple[int, list[int]]]:
-    """For each stretch, the starts of its strings that also occur in a stretch
-    of a smaller document; stretches without any are left out."""
-    text = np.concatenate([np.append(np.frombuffer(s, np.uint8).astype(np.int64) + 1, 0) for s in stretches])
-    sizes = np.array([len(s) + 1 for s in stretches])
-    owner = np.repeat(np.arange(len(stretches)), sizes)
-    starts = np.cumsum(sizes) - sizes
-    # Seven symbols of nine bits fit one number.
-    rank, span, padded = np.zeros_like(text), 7, np.append(text, np.zeros(7, np.int64))
-    for i in range(span):
-        rank = rank << 9 | padded[i:i + len(text)]
-    rank = np.unique(rank, return_inverse=True)[1]
-    while span < LENGTH:  # rank: order by the next ``span`` bytes
-        step = min(span, LENGTH - span)
-        after = np.zeros_like(rank)
-        after[:-step] = rank[step:]
-        pair = rank * (int(rank.max()) + 1) + after
-        order = np.argsort(pair, kind="stable")
-        fresh = np.concatenate(([0], np.cumsum(np.diff(pair[order]) != 0)))
-        rank = np.empty_like(rank)
-        rank[order] = fresh
-        span += step
-    whole = np.flatnonzero(np.arange(len(text)) + LENGTH < (starts + sizes)[owner])
-    least = np.full(int(rank.max()) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(least, rank[whole], docs[owner[whole]])
-    found = whole[least[rank[whole]] < docs[owner[whole]]]
-    edges = np.flatnonzero(np.diff(owner[found], prepend=-1))
-    for a, b in zip(edges, [*edges[1:], len(found)]):
-        i = int(owner[found[a]])
-        yield i, (found[a:b] - starts[i]).tolist()
-
-
 def _place() -> Column:
     return F.coalesce(F.col("doc_id"), F.lit(LAST))
 
@@ -166,9 +136,10 @@ def _shared_anchors(chunks: DataFrame) -> DataFrame:
                 several[1:] = same & (text[1:] != text[:-1])
                 keys = anchors[fresh]
                 many = np.logical_or.reduceat(several, fresh) if len(fresh) else several
-                cuts = np.searchsorted((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
+                held, cuts = np.unique((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), return_index=True)
+                cuts = [*cuts, len(keys)]
                 yield pa.RecordBatch.from_pydict({
-                    "bucket": pa.array(range(buckets), pa.int64()), "chunk": pa.array([row["chunk"]] * buckets, pa.int64()),
+                    "bucket": held.astype(np.int64), "chunk": np.full(len(held), row["chunk"], np.int64),
                     "anchors": pa.array([keys[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
                     "many": pa.array([many[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
@@ -218,9 +189,62 @@ def _stretches(chunks: DataFrame) -> DataFrame:
     return stored(cuts.select("chunk", "anchor", F.xxhash64("stretch").alias("name"), "doc_id", "span"), "repeats")
 
 
+def _strings(packed: bytes) -> pa.Array:
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(LENGTH), len(packed) // LENGTH, [None, pa.py_buffer(packed)])
+
+
+def _least(strings: pa.Array, docs: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """``(distinct strings, each one's smallest document, each row's string)``."""
+    encoded = strings.dictionary_encode()
+    codes = encoded.indices.to_numpy(zero_copy_only=False)
+    least = np.full(len(encoded.dictionary), LAST)
+    np.minimum.at(least, codes, docs)
+    return encoded.dictionary, least, codes
+
+
+def _elsewhere(spread: DataFrame) -> DataFrame:
+    """``block, strings, firsts``: strings of each block of ``spread`` of which
+    another block has an earlier document, on end, and that document.
+
+    Blocks send each of their strings once, many to a row.
+    """
+    parts = 1 + spread.count() // 50_000
+
+    def deal(table: pa.Table) -> pa.Table:
+        raw = np.frombuffer(b"".join(table["stretch"].to_pylist()), np.uint8)
+        sizes = pc.binary_length(table["stretch"]).to_numpy()
+        counts = sizes - LENGTH + 1
+        at = np.arange(counts.sum()) + np.repeat((np.cumsum(sizes) - sizes) - (np.cumsum(counts) - counts), counts)
+        windows = np.lib.stride_tricks.sliding_window_view(raw, LENGTH)[at]
+        strings, least, _ = _least(_strings(windows.tobytes()), np.repeat(table["first"].to_numpy(), counts))
+        rows = np.frombuffer(b"".join(strings.to_pylist()), np.uint8).reshape(-1, LENGTH)
+        part = (rows.view("<u2").astype(np.uint64) @ _BYTES[:LENGTH // 2] >> np.uint64(32)) % np.uint64(parts)
+        order = np.argsort(part, kind="stable")
+        held, starts = np.unique(part[order], return_index=True)
+        cuts = np.split(order, starts[1:])
+        return pa.table({"part": held.astype(np.int64), "block": np.full(len(held), table["block"][0].as_py()),
+                         "strings": pa.array([zstandard.compress(rows[c].tobytes()) for c in cuts], pa.binary()),
+                         "firsts": pa.array([least[c].tobytes() for c in cuts], pa.binary())})
+
+    def compare(table: pa.Table) -> pa.Table:
+        packed = [zstandard.decompress(s.as_py()) for s in table["strings"]]
+        firsts = np.frombuffer(b"".join(table["firsts"].to_pylist()), np.int64)
+        strings, least, codes = _least(_strings(b"".join(packed)), firsts)
+        ends = np.cumsum([len(p) // LENGTH for p in packed])[:-1]
+        late = [np.flatnonzero(x) for x in np.split(least[codes] < firsts, ends)]
+        return pa.table({
+            "block": table["block"],
+            "strings": pa.array([np.frombuffer(p, np.uint8).reshape(-1, LENGTH)[i].tobytes() for p, i in zip(packed, late)], pa.binary()),
+            "firsts": pa.array([least[c[i]].tobytes() for c, i in zip(np.split(codes, ends), late)], pa.binary())})
+
+    schema = "block long, strings binary, firsts binary"
+    return (spread.groupBy("block").applyInArrow(deal, f"part long, {schema}")
+            .groupBy("part").applyInArrow(compare, schema).where("length(strings) > 0"))
+
+
 def _repeated_in_first(chunks: DataFrame, classes: DataFrame) -> DataFrame:
-    """``anchor, name, starts``: strings of a stretch that an earlier document
-    has in another stretch."""
+    """``anchor, name, parts``: where a stretch has strings that an earlier
+    document has in another stretch."""
     counts = classes.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     wanted = classes.join(counts, "anchor").select("anchor", "name", "first", "n", "span", "chunk")
 
@@ -234,24 +258,26 @@ def _repeated_in_first(chunks: DataFrame, classes: DataFrame) -> DataFrame:
     # The text of one copy of each.
     several = stored(chunks.groupBy("chunk").cogroup(wanted.groupBy("chunk")).applyInArrow(
         read, "anchor long, name long, first long, n long, stretch binary"), "repeats")
-    buckets = 1 + several.count() // 10_000
-
-    def search(table: pa.Table) -> pa.Table:
-        found = list(earlier_strings(table["stretch"].to_pylist(), table["first"].to_numpy()))
-        rows = table.select(["anchor", "name"]).take(pa.array([i for i, _ in found], pa.int64()))
-        return rows.append_column("starts", pa.array([s for _, s in found], pa.list_(pa.int64())))
-
-    schema = "anchor long, name long, starts array<bigint>"
-    near = (several.where(F.col("n") <= CROWD).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(buckets)).alias("bucket"))
-            .applyInArrow(search, schema))
-    # A very common anchor has a stretch per document where a shared passage
-    # begins or ends; each string is then a group of its own.
-    strings = (several.where(F.col("n") > CROWD).select("anchor", "name", "first", "stretch", F.explode(
-        F.sequence(F.lit(0).cast("long"), F.length("stretch").cast("long") - LENGTH)).alias("start"))
-        .withColumn("string", F.substring("stretch", F.col("start").cast("int") + 1, F.lit(LENGTH))).drop("stretch"))
-    least = strings.groupBy("string").agg(F.min("first").alias("least"))
-    return near.unionByName(strings.join(least, "string").where("least < first")
-                            .groupBy("anchor", "name").agg(F.collect_list("start").alias("starts")))
+    blocks = 1 + several.count() // INDEX_STRETCHES
+    share = F.pmod("name", F.ceil(F.col("n") / CROWD))
+    several = several.withColumn("block", F.pmod(F.xxhash64("anchor", share), F.lit(blocks)))
+
+    def search(table: pa.Table, elsewhere: pa.Table) -> pa.Table:
+        others = b"".join(elsewhere["strings"].to_pylist())
+        texts = table["stretch"].to_pylist() + [others[i:i + LENGTH] for i in range(0, len(others), LENGTH)]
+        docs = np.concatenate([table["first"].to_numpy(), np.frombuffer(b"".join(elsewhere["firsts"].to_pylist()), np.int64)])
+        text, start = RunIndex(texts, docs, LENGTH).repeated(table.num_rows)
+        # Strings that start side by side make one part.
+        fresh = np.append(True, (np.diff(text) != 0) | (np.diff(start) != 1))[:len(text)]
+        last = np.append(fresh[1:], True)[:len(text)]
+        owner, heads = np.unique(text[fresh], return_index=True)
+        parts = pa.StructArray.from_arrays([pa.array(start[fresh]), pa.array(start[last] + LENGTH)], ["a", "b"])
+        return table.select(["anchor", "name"]).take(pa.array(owner)).append_column(
+            "parts", pa.ListArray.from_arrays(pa.array(np.append(heads, len(parts)), pa.int32()), parts))
+
+    elsewhere = _elsewhere(several.where(F.col("n") > CROWD))
+    return several.groupBy("block").cogroup(elsewhere.groupBy("block")).applyInArrow(
+        search, "anchor long, name long, parts array<struct<a: bigint, b: bigint>>")
 
 
 def remove_repeats(docs: DataFrame, whole_characters: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -283,10 +309,9 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False, carry: tuple
     spans = (join_small(stretches, classes.select("anchor", "name", "first"), ["anchor", "name"])
              .join(inner, ["anchor", "name"], "left"))
     at, size = F.shiftright("span", 32), F.col("span").bitwiseAND(F.lit(0xFFFFFFFF))
-    span = lambda start, size: F.struct((at + start).alias("a"), (at + start + size).alias("b"))
-    found = F.when(F.col("doc_id") > F.col("first"), F.array(span(F.lit(0).cast("long"), size))) \
-        .otherwise(F.transform("starts", lambda start: span(start, F.lit(LENGTH).cast("long"))))
-    # At most one span per byte of a chunk.
+    found = F.when(F.col("doc_id") > F.col("first"), F.array(F.struct(at.alias("a"), (at + size).alias("b")))) \
+        .otherwise(F.transform("parts", lambda part: F.struct((at + part.a).alias("a"), (at + part.b).alias("b"))))
+    # Fewer spans than a chunk has bytes.
     by_chunk = (spans.select("chunk", F.explode(found).alias("span")).groupBy("chunk")
                 .agg(F.collect_list("span.a").alias("a"), F.collect_list("span.b").alias("b")))
 

@@ -18,9 +18,12 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored(df: DataFrame, job: str, **options: str) -> DataFrame:
     """``df`` written once to the cluster's shared folder and read back, so
-    that later steps neither repeat its work nor depend on lost executors."""
+    that later steps neither repeat its work nor depend on lost executors.
+
+    Writers keep a row group in memory, so groups of long texts are kept small.
+    """
     path = f"{new_workspace(df.sparkSession, job)}/table"
-    df.write.options(**{"compression": "zstd"} | options).parquet(path)
+    df.write.options(**{"compression": "zstd", "parquet.block.size": str(16 << 20)} | options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

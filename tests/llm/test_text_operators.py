@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from storelens.llm import (
     components, decontaminate, language, neighbours, packing, repeats, sharding, simhash, token_files,
     toxicity, url_filter)
+from storelens.llm.run_index import RunIndex
 from storelens.llm.words import token_map
 
 random.seed(11)
@@ -207,9 +208,26 @@ def test_components_of_a_long_chain(spark):
     assert {(r.node, r.root) for r in components.components(chain).collect()} == {(i, 0) for i in range(1, 61)}
 
 
-@pytest.mark.parametrize("crowd", [2, 2000])
-def test_repeated_passages(docs, monkeypatch, crowd):
+def test_run_index_finds_all_earlier_strings():
+    draw = random.Random(3)
+    for length in (8, 12, 50) * 20:
+        base = bytes(draw.choice(b"ab\xff\0") for _ in range(120))
+        texts = [bytearray(base[a:a + length + draw.randint(0, 40)]) for a in draw.choices(range(60), k=draw.randint(1, 25))]
+        for text in texts[::2]:
+            text[draw.randrange(len(text))] ^= 1
+        texts, docs = list(map(bytes, texts)), [draw.randint(0, 9) for _ in texts]
+        first: dict[bytes, int] = {}
+        strings = [(i, j, text[j:j + length]) for i, text in enumerate(texts) for j in range(len(text) - length + 1)]
+        for i, _, string in strings:
+            first[string] = min(first.get(string, 9), docs[i])
+        found = RunIndex(texts, np.array(docs), length).repeated(len(texts))
+        assert list(zip(*map(np.ndarray.tolist, found))) == [(i, j) for i, j, s in strings if first[s] < docs[i]]
+
+
+@pytest.mark.parametrize("crowd, size", [(2, 3), (2, 10_000), (2000, 10_000)])
+def test_repeated_passages(docs, monkeypatch, crowd, size):
     monkeypatch.setattr(repeats, "CROWD", crowd)
+    monkeypatch.setattr(repeats, "INDEX_STRETCHES", size)
     raw, first, want = {i: (t or "").encode() for i, t in TEXTS.items()}, {}, {}
     for i in sorted(raw):
         for j in range(len(raw[i]) - 49):
