@@ -14,13 +14,15 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from math import log
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.tables import documents
+from storelens.llm.tables import documents, stored
 from storelens.llm.words import WordMap, gather, slices
 from storelens.sources.tables import read_table
 
@@ -47,11 +49,20 @@ def item_parts(text: str) -> tuple[list[str], list[str]]:
     return question, parts[-1] if len(parts) > 1 else []
 
 
+class Wording(NamedTuple):
+    """How many items there are with words, their mean length, and how many of
+    them have each word."""
+    items: int
+    mean: float
+    spread: dict[str, int]
+
+
 class ItemIndex:
     """Inverted index of items.  Weights are shares of the item's score against
-    itself, so that one threshold suits short and long items."""
+    itself, so that one threshold suits short and long items.  ``wording`` covers
+    all items, of which the index may hold a part."""
 
-    def __init__(self, items: list[tuple[int, str]], threshold: float = THRESHOLD):
+    def __init__(self, items: list[tuple[int, str]], wording: Wording, threshold: float = THRESHOLD):
         parts = [(i, *item_parts(text or "")) for i, text in items]
         parts = [p for p in parts if p[1]]
         self.ids = [p[0] for p in parts]
@@ -59,12 +70,10 @@ class ItemIndex:
         self.terms = {w: n + 1 for n, w in enumerate(sorted({w for ws in words for w in ws}))}
         self.parts = [tuple([self.terms[w] for w in p] for p in (q, a)) for _, q, a in parts]
         self.longest = max(map(len, words), default=1)
-        mean = sum(map(len, words)) / max(1, len(words))
-        spread = Counter(w for ws in words for w in set(ws))
-        rare = {w: log(1 + (len(words) - n + 0.5) / (n + 0.5)) for w, n in spread.items()}
+        rare = {w: log(1 + (wording.items - n + 0.5) / (n + 0.5)) for w, n in wording.spread.items()}
         postings = defaultdict(list)
         for number, ws in enumerate(words):
-            weights = {w: rare[w] * n * (K1 + 1) / (n + K1 * (1 - B + B * len(ws) / mean))
+            weights = {w: rare[w] * n * (K1 + 1) / (n + K1 * (1 - B + B * len(ws) / wording.mean))
                        for w, n in Counter(ws).items()}
             own = sum(weights.values())
             for w, weight in weights.items():
@@ -198,21 +207,40 @@ def leaks_in(numbers: np.ndarray, bounds: np.ndarray, index: ItemIndex, threshol
         yield row, index.ids[item], *scores
 
 
+def _item_words(items: DataFrame) -> DataFrame:
+    """``size, words``: the number of words and the distinct words of each of
+    ``items(text)`` that has any; its other columns stay."""
+    @F.pandas_udf("size long, words array<string>")
+    def split(texts: pd.Series) -> pd.DataFrame:
+        words = [sum(item_parts(text or ""), []) for text in texts]
+        return pd.DataFrame({"size": list(map(len, words)), "words": [sorted(set(w)) for w in words]})
+
+    return items.withColumn("found", split("text")).select(*items.columns, "found.*").where("size > 0")
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD, overlap: float = OVERLAP) -> DataFrame:
     """``doc_id, item_id, score, question_overlap, answer_overlap`` for every
     item of ``items(item_id, text)`` that ``docs(doc_id, text)`` repeat.
 
-    Null or wordless texts and items match nothing.  Items with equal text or
-    id each match by themselves; an item matches a document once per row.
+    Null or wordless texts and items match nothing, so without items or
+    documents there is no row.  Items with equal text or id each match by
+    themselves; an item matches a document once per row.  Long texts are searched
+    whole.  Word weights come from all items, however many indexes hold them.
     """
-    total = items.count()
-    parts = max(1, -(-total // MOST_ITEMS))
+    parts = max(1, -(-items.count() // MOST_ITEMS))
+    items = stored(_item_words(items.select("item_id", "text", F.pmod(
+        F.xxhash64("item_id", "text"), F.lit(parts)).alias("part"))), "leaks")
+    total, mean = items.agg(F.count(F.lit(1)), F.avg("size")).first()
+    spread = stored(items.select(F.explode("words").alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("n")), "leaks")
     found = None
     for part in range(parts):
-        # At most about MOST_ITEMS rows.
-        mine = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
+        # At most about MOST_ITEMS rows, and their words.
+        mine = items.where(F.col("part") == part)
         rows = sorted(((r.item_id, r.text) for r in mine.select("item_id", "text").collect()), key=str)
-        leaks = _search_documents(docs, ItemIndex(rows, threshold), threshold, overlap)
+        words = spread.join(mine.select(F.explode("words").alias("word")).distinct(), "word").collect()
+        index = ItemIndex(rows, Wording(total, mean or 1.0, {r.word: r.n for r in words}), threshold)
+        leaks = _search_documents(docs, index, threshold, overlap)
         found = leaks if found is None else found.unionByName(leaks)
     return found
 

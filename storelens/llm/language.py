@@ -17,15 +17,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.llm.tables import documents
-from storelens.llm.words import byte_lengths
 
 #: Labelled documents per language that a dictionary is made of, and its bytes.
 SAMPLE_DOCUMENTS, DICTIONARY_BYTES = 300, 32 << 10
 #: A text is encoded in pieces of this many bytes.
 PIECE_BYTES = 4096
-#: Least saving over the second best language, as a share of its size, and the
-#: bytes from which a text must show it.
-NARROW, SHORT_BYTES = 0.004, 100
+#: Least saving over the second best language, as a share of its size.
+NARROW = 0.004
 UNDETERMINED = "und"
 
 LETTER = regex.compile(r"\p{L}")
@@ -73,18 +71,19 @@ def _encoders(samples: tuple[tuple[str, bytes], ...]) -> list:
     return found
 
 
-def guess_language(text: str | None, samples: tuple[tuple[str, bytes], ...]) -> tuple[str, float]:
+def guess_language(text: str | None, samples: tuple[tuple[str, bytes], ...]) -> tuple[str, float, float]:
     """The language whose dictionary saves the most, and the margin: how much
-    smaller its result is than the second best, from 0 to 1."""
+    smaller its result is than the second best, from 0 to 1.  Results have whole
+    bytes, so the margin may be a byte wider; that widest margin comes last."""
     if not text or not samples or not LETTER.search(text):
-        return UNDETERMINED, 0.0
+        return UNDETERMINED, 0.0, 0.0
     raw = plain_words(text) or text.encode()
     # Even pieces, so that none is a short rest.
     size = math.ceil(len(raw) / math.ceil(len(raw) / PIECE_BYTES))
     pieces = [raw[i:i + size] for i in range(0, len(raw), size)]
     sizes = sorted((sum(len(encoder.compress(p)) for p in pieces), lang) for lang, encoder in _encoders(samples))
     second = sizes[1][0] if len(sizes) > 1 else 2 * sizes[0][0]
-    return sizes[0][1], (second - sizes[0][0]) / second
+    return sizes[0][1], (second - sizes[0][0]) / second, (second - sizes[0][0] + 1) / second
 
 
 def identify_languages(docs: DataFrame, samples: dict[str, bytes], narrow: float = NARROW) -> DataFrame:
@@ -92,20 +91,19 @@ def identify_languages(docs: DataFrame, samples: dict[str, bytes], narrow: float
 
     ``score`` is the margin over the second best language.  A text is rejected
     if it has no letter (then ``lang_pred`` is ``und`` and the score 0) or if
-    the margin is narrower than ``narrow``: it may be in a language that has
-    no dictionary, or in none.
+    the margin is narrower than ``narrow`` by over a byte: it may be in a language
+    that has no dictionary, or in none.  Rows given twice come out twice; no rows
+    give none.
     """
     languages = tuple(samples.items())
 
     def guess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [guess_language(text.as_py(), languages) for text in batch.column("text")]
-            langs, scores = zip(*found) if found else ((), ())
-            sizes = byte_lengths(batch.column("text")).tolist()
+            langs, scores, widest = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
-                 pa.array([lang == UNDETERMINED or score < narrow and size >= SHORT_BYTES
-                           for (lang, score), size in zip(found, sizes)], pa.bool_())],
+                 pa.array([width < narrow for width in widest], pa.bool_())],
                 ["doc_id", "lang_pred", "score", "rejected"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(

@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -263,10 +264,36 @@ def test_leaks(spark):
     assert [(r.doc_id, r.item_id) for r in found.collect()] == [(1, 3)]
 
 
+def test_splitting_the_items_changes_no_score(spark, monkeypatch):
+    items = [(i, " ".join(f"w{random.randint(0, 99)}" for _ in range(9 + i % 5)) + f". Answer a{i} b{i}.") for i in range(40)]
+    items += [items[7], (7, "other words. Under the same id."), (None, "no id here. None at all.")]
+    # Half-copied items stand near the threshold; long texts and clashing columns are odd rows.
+    texts = [(i, " ".join(t.split()[: 5 + i % 9]) + " " + t.split(". ")[1], 0) for i, t in items if i is not None]
+    texts += [texts[3], (100, "filler " * 200_000 + items[3][1], 1), (None, items[4][1], 2)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, item_id int")
+    table = spark.createDataFrame(items, "item_id long, text string")
+    scores = lambda: sorted(map(tuple, decontaminate.find_leaks(docs, table).collect()), key=str)
+    whole = scores()
+    assert {(100, 3), (None, 4)} <= {s[:2] for s in whole}
+    monkeypatch.setattr(decontaminate, "MOST_ITEMS", 9)
+    split = scores()
+    assert [s[:2] for s in split] == [s[:2] for s in whole]
+    assert np.allclose([s[2:] for s in split], [s[2:] for s in whole])
+
+
+def test_one_rejection_rule_for_all_lengths(spark):
+    samples = {"a": b"one two three four five six seven " * 20, "b": b"uno due tre quattro cinque sei sette " * 20}
+    texts = [(1, "one two three"), (2, "uno due tre quattro " * 5000), (3, "zq xj " * 3), (3, "zq xj " * 3), (4, "12 34"), (5, None), (6, "")]
+    found = language.identify_languages(spark.createDataFrame(texts, "doc_id long, text string"), samples).collect()
+    assert [(r.doc_id, r.rejected) for r in found] == [(1, False), (2, False), (3, False), (3, False), (4, True), (5, True), (6, True)]
+    assert [r.lang_pred for r in found[:2]] == ["a", "b"]
+
+
 def test_search_finds_all_above_the_threshold():
     words = [f"w{i}" for i in range(60)]
-    index = decontaminate.ItemIndex([(i, " ".join(random.choices(words, k=9)) + ". " + " ".join(random.choices(words, k=3)))
-                                     for i in range(300)])
+    items = [(i, " ".join(random.choices(words, k=9)) + ". " + " ".join(random.choices(words, k=3))) for i in range(300)]
+    spread = Counter(w for _, text in items for w in set(sum(decontaminate.item_parts(text), [])))
+    index = decontaminate.ItemIndex(items, decontaminate.Wording(300, 24.0, spread))
     for _ in range(100):
         terms = [index.terms[w] for w in random.sample(words, random.randint(1, 30)) if w in index.terms]
         scores = np.zeros(300)
