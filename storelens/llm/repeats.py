@@ -120,7 +120,12 @@ def _of(row: dict) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _shared_anchors(chunks: DataFrame) -> DataFrame:
-    """``chunk, anchors``: the anchors of each chunk that several documents have."""
+    """``chunk, anchors``: the anchors of each chunk that several documents have.
+
+    The upper half of an anchor says which bucket it is in, so only the lower
+    half is sent.  A few anchors pass that only seem shared, which later steps
+    find to have no partner.
+    """
     size = chunks.agg(F.sum(F.element_at("bounds", -1))).first()[0] or 0
     buckets = 1 + size // (BUCKET_ANCHORS * 16)
 
@@ -140,11 +145,11 @@ def _shared_anchors(chunks: DataFrame) -> DataFrame:
                 cuts = [*cuts, len(keys)]
                 yield pa.RecordBatch.from_pydict({
                     "bucket": held.astype(np.int64), "chunk": np.full(len(held), row["chunk"], np.int64),
-                    "anchors": pa.array([keys[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+                    "anchors": pa.array([keys[a:b].astype(np.uint32).tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
                     "many": pa.array([many[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
     def compare(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(a.as_py(), np.uint64) for a in table["anchors"]]
+        parts = [np.frombuffer(a.as_py(), np.uint32) for a in table["anchors"]]
         keys, many = np.concatenate(parts), np.frombuffer(b"".join(table["many"].to_pylist()), bool)
         order = np.argsort(keys, kind="stable")
         same = keys[order[1:]] == keys[order[:-1]]
@@ -169,13 +174,14 @@ def _stretches(chunks: DataFrame) -> DataFrame:
     """
     def cut(key: tuple, texts: pa.Table, shared: pa.Table) -> pa.Table:
         row = texts.to_pylist()[0]
-        known = np.sort(np.frombuffer(b"".join(shared["anchors"].to_pylist()), np.uint64))
+        known = np.sort(np.frombuffer(b"".join(shared["anchors"].to_pylist()), np.uint32))
         raw, bounds = _of(row)
         anchors, text, first, last = anchor_runs(raw, bounds)
         raw = raw.tobytes()
         if len(known):
-            at = np.minimum(np.searchsorted(known, anchors), len(known) - 1)
-            mine = np.flatnonzero(known[at] == anchors)
+            halves = anchors.astype(np.uint32)
+            at = np.minimum(np.searchsorted(known, halves), len(known) - 1)
+            mine = np.flatnonzero(known[at] == halves)
         else:
             mine = np.empty(0, np.int64)
         return pa.table({
