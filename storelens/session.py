@@ -27,8 +27,7 @@ def build_session(app_name: str = "storelens", master: str | None = None,
     if master:
         builder = builder.master(master)
     conf = {
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.variant.allowDuplicateKeys": "true",
+        **SESSION_SETTINGS,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -47,12 +46,14 @@ def build_session(app_name: str = "storelens", master: str | None = None,
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Long texts reach Python workers in batches of bounded size.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
 }
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Make the session interpret and truncate timestamps in UTC and read a
-    repeated JSON key as its last value."""
+    """Make the session interpret and truncate timestamps in UTC, read a repeated
+    JSON key as its last value, and bound what a Python worker gets at once."""
     for key, value in SESSION_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
