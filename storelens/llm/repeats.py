@@ -77,7 +77,8 @@ def anchor_runs(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     text = np.searchsorted(bounds, first, side="right") - 1
     whole = last <= bounds[text + 1]
     first, last, text = first[whole], last[whole], text[whole]
-    return anchors[first], text, first, last
+    # Least hashes are small numbers; a product spreads them over all buckets.
+    return anchors[first] * _BASE, text, first, last
 
 
 def _place() -> Column:
