@@ -6,7 +6,8 @@ every string of that length has an anchor: the least hash among the 20-byte
 strings in it.  Equal strings have equal anchors, so only stretches of text
 whose anchor occurs in several documents are looked at again.  Equal stretches
 are counted once with their first document; the different stretches of one
-anchor go into a run-length index, which knows each string's first document.
+anchor, if they have more than it in common, go into a run-length index, which
+knows each string's first document.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from storelens.llm.run_index import RunIndex
 from storelens.llm.tables import documents, join_small, stored
 from storelens.llm.words import slices, text_bytes
 
-LENGTH, ANCHOR = 50, 20
+LENGTH, ANCHOR, STEP = 50, 20, 6
 #: Anchors that one task compares; stretches in one index, and those of one
 #: anchor in it: the stretches of a very common anchor are spread over several.
 BUCKET_ANCHORS, INDEX_STRETCHES, CROWD = 1_000_000, 10_000, 2000
@@ -40,10 +41,8 @@ CHUNK_SCHEMA = "chunk long, doc_ids array<bigint>, bounds array<bigint>, raw bin
 RESULT_SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
 
-def window_anchors(raw: np.ndarray) -> np.ndarray:
-    """The anchor of each ``LENGTH``-byte string of ``raw``."""
-    if len(raw) < LENGTH:
-        return np.empty(0, np.uint64)
+def _hashes(raw: np.ndarray) -> np.ndarray:
+    """A hash of each ``ANCHOR``-byte string of ``raw``."""
     power, hashes, span = _BASE, _BYTES[raw], 1
     four = None
     while span < 16:
@@ -55,6 +54,14 @@ def window_anchors(raw: np.ndarray) -> np.ndarray:
     hashes ^= hashes >> np.uint64(32)
     hashes *= _BASE
     hashes ^= hashes >> np.uint64(29)
+    return hashes
+
+
+def window_anchors(raw: np.ndarray) -> np.ndarray:
+    """The anchor of each ``LENGTH``-byte string of ``raw``."""
+    if len(raw) < LENGTH:
+        return np.empty(0, np.uint64)
+    hashes = _hashes(raw)
     span, reach = 1, LENGTH - ANCHOR + 1
     while span < reach:
         step = min(span, reach - span)
@@ -81,6 +88,42 @@ def anchor_runs(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     return anchors[first] * _BASE, text, first, last
 
 
+def may_share(texts: list[bytes], docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(late, met)``: which stretches can have a string that a smaller document
+    has too, and which can share one with another document at all.
+
+    Most stretches share little more than their anchor.  A string of ``LENGTH``
+    holds the anchor and, whatever its place in it, one of a few strings that are
+    ``STEP`` bytes shorter and begin a multiple of ``STEP`` before the anchor.
+    """
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    late, met = np.zeros((2, len(texts)), bool)
+    if not len(texts):
+        return late, met
+    hashes = _hashes(np.frombuffer(b"".join(texts), np.uint8))
+    owner = np.repeat(np.arange(len(texts)), sizes)[:len(hashes)]
+    hashes_inside = np.where(np.arange(len(hashes)) + ANCHOR <= ends[owner], hashes, np.uint64(2**64 - 1))
+    anchors = np.flatnonzero(hashes_inside == np.minimum.reduceat(hashes_inside, starts)[owner])
+
+    before = np.arange(0, LENGTH - ANCHOR, STEP)
+    text, at, size = np.tile(owner[anchors], len(before)), (anchors - before[:, None]).ravel(), LENGTH - STEP
+    whole = (at >= starts[text]) & (at + size <= ends[text])
+    text, at = text[whole], at[whole]
+    # Three hashes cover such a string.
+    keys = (hashes[at] * _BASE + hashes[at + (size - ANCHOR) // 2]) * _BASE + hashes[at + size - ANCHOR]
+    order = np.argsort(keys)
+    keys, text = keys[order], text[order]
+    heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    if len(heads):
+        places, counts = docs[text], np.diff(heads, append=len(keys))
+        least, most = (np.repeat(f.reduceat(places, heads), counts) for f in (np.minimum, np.maximum))
+        late[text[places > least]] = True
+        met[text[most > least]] = True
+    return late, met
+
+
 def _place() -> Column:
     return F.coalesce(F.col("doc_id"), F.lit(LAST))
 
@@ -273,13 +316,17 @@ def _repeated_in_first(chunks: DataFrame, classes: DataFrame) -> DataFrame:
         others = b"".join(elsewhere["strings"].to_pylist())
         texts = table["stretch"].to_pylist() + [others[i:i + LENGTH] for i in range(0, len(others), LENGTH)]
         docs = np.concatenate([table["first"].to_numpy(), np.frombuffer(b"".join(elsewhere["firsts"].to_pylist()), np.int64)])
-        text, start = RunIndex(texts, docs, LENGTH).repeated(table.num_rows)
+        late, met = may_share(texts, docs)
+        late[table.num_rows:] = False
+        asked = np.flatnonzero(late)
+        held = np.append(asked, np.flatnonzero(met & ~late))
+        text, start = RunIndex([texts[i] for i in held], docs[held], LENGTH).repeated(len(asked))
         # Strings that start side by side make one part.
         fresh = np.append(True, (np.diff(text) != 0) | (np.diff(start) != 1))[:len(text)]
         last = np.append(fresh[1:], True)[:len(text)]
         owner, heads = np.unique(text[fresh], return_index=True)
         parts = pa.StructArray.from_arrays([pa.array(start[fresh]), pa.array(start[last] + LENGTH)], ["a", "b"])
-        return table.select(["anchor", "name"]).take(pa.array(owner)).append_column(
+        return table.select(["anchor", "name"]).take(pa.array(asked[owner])).append_column(
             "parts", pa.ListArray.from_arrays(pa.array(np.append(heads, len(parts)), pa.int32()), parts))
 
     elsewhere = _elsewhere(several.where(F.col("n") > CROWD))

@@ -43,21 +43,35 @@ class RunIndex:
 
     def _sort(self, letters: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The order of all suffixes, equal ones by text, and a number for each
-        one's first ``length`` letters; ``left`` is the way to the text's end."""
-        rank, padded = np.zeros_like(letters), np.append(letters, np.zeros(PACKED, np.int64))
+        one's first ``length`` letters; ``left`` is the way to the text's end.
+
+        A suffix's rank is the first place of those that begin alike.  Each round
+        only sorts suffixes that are longer than what was compared and not alone.
+        """
+        count = len(letters)
+        packed, padded = np.zeros_like(letters), np.append(letters, np.zeros(PACKED, np.int64))
         for i in range(PACKED):
-            rank = rank << 9 | np.where(left >= i, padded[i:i + len(letters)], 0)
-        rank, span, strings = np.unique(rank, return_inverse=True)[1], PACKED, None
-        while strings is None or span <= self.sizes.max(initial=0):
-            step = min(span, self.length - span) if strings is None else span
-            after = np.zeros_like(rank)
-            after[:-step] = rank[step:]
-            after[left < step] = 0
-            pair = rank * (int(rank.max(initial=0)) + 1) + after
-            rank, span = np.unique(pair, return_inverse=True)[1], span + step
+            packed = packed << 9 | np.where(left >= i, padded[i:i + count], 0)
+        rank, span, strings = np.zeros_like(letters), PACKED, None
+        self._split(rank, np.arange(count), packed)
+        while True:
             if span == self.length:
-                strings = rank
-        return np.argsort(rank, kind="stable"), strings
+                strings = rank.copy()
+            alike = np.flatnonzero((left >= span) & (np.bincount(rank, minlength=count)[rank] > 1))
+            if strings is not None and not len(alike):
+                return np.argsort(rank, kind="stable"), strings
+            step = min(span, self.length - span) if strings is None else span
+            self._split(rank, alike, rank[alike] * count + rank[alike + step])
+            span += step
+
+    @staticmethod
+    def _split(rank: np.ndarray, some: np.ndarray, keys: np.ndarray) -> None:
+        """Rank ``some`` suffixes, which make up whole ranks, by ``keys`` within them."""
+        order = np.argsort(keys)
+        some, keys = some[order], keys[order]
+        old, places = rank[some], np.arange(len(some))
+        first, before = (np.maximum.accumulate(np.where(np.diff(x, prepend=x[:1]) != 0, places, 0)) for x in (keys, old))
+        rank[some] = old + first - before
 
     def repeated(self, count: int) -> tuple[np.ndarray, np.ndarray]:
         """``(text, start)`` of each string in the first ``count`` texts that a

@@ -225,6 +225,34 @@ def test_run_index_finds_all_earlier_strings():
         assert list(zip(*map(np.ndarray.tolist, found))) == [(i, j) for i, j, s in strings if first[s] < docs[i]]
 
 
+def test_only_stretches_that_can_share_a_string_are_indexed():
+    draw = random.Random(4)
+
+    def letters(size):
+        return bytes(draw.choices(range(97, 123), k=size))
+
+    # Stretches around one anchor: any 50 bytes of them have it as their least hash.
+    text = letters(3000)
+    _, _, first, last = repeats.anchor_runs(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    a, b = max(zip(first, last), key=lambda run: run[1] - run[0])
+    stretch = text[a:b]
+    least = repeats.window_anchors(np.frombuffer(stretch, np.uint8))[0]
+    texts, strings = [], []
+    while len(texts) < 300:
+        cut, to = sorted(draw.choices(range(len(stretch) + 1), k=2))
+        other = letters(cut) + stretch[cut:to] + letters(len(stretch) - to)
+        if set(repeats.window_anchors(np.frombuffer(other, np.uint8))) == {least}:
+            texts.append(other)
+            strings.append({other[i:i + 50] for i in range(len(other) - 49)})
+    docs = np.array([draw.randint(0, 200) for _ in texts])
+    late, met = repeats.may_share(texts, docs)
+    for i, mine in enumerate(strings):
+        sharing = [docs[j] for j, others in enumerate(strings) if docs[j] != docs[i] and mine & others]
+        assert met[i] or not sharing
+        assert late[i] or not any(doc < docs[i] for doc in sharing)
+    assert met.sum() < len(texts)
+
+
 @pytest.mark.parametrize("crowd, size", [(2, 3), (2, 10_000), (2000, 10_000)])
 def test_repeated_passages(docs, monkeypatch, crowd, size):
     monkeypatch.setattr(repeats, "CROWD", crowd)
