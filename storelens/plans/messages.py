@@ -108,7 +108,7 @@ def _drain(spark, folder) -> str:
     from storelens.streaming import drain
     ws = new_workspace(spark, "orders_drain")
     source = B.read_message_stream(spark, Tables(spark, folder).path("bus_messages"),
-                                   max_files_per_trigger=1)
+                                   max_bytes_per_trigger=drain.BATCH_BYTES)
     drain.start_orders_drain(source, f"{ws}/orders", f"{ws}/errors",
                              f"{ws}/_checkpoint").awaitTermination()
     return ws

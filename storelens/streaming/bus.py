@@ -40,12 +40,15 @@ BUS_SCHEMA = "message_id string, topic string, publish_time timestamp, data stri
 # Sources
 
 def read_table_stream(spark: SparkSession, path: str, schema: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of a table path.  A single-file table is
     streamed from its folder with a file-name filter."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if _is_directory(spark, path):
         # Files may land in sub-folders of the landing folder.
         return reader.option("recursiveFileLookup", "true").parquet(path)

@@ -1,7 +1,7 @@
 """Bounded drain of waiting order messages.
 
 The drain reads every waiting message of the orders topic in micro-batches
-of a chosen size (``availableNow`` honours ``maxFilesPerTrigger`` or a
+of a chosen size (``availableNow`` honours ``maxBytesPerTrigger`` or a
 source's offset limit), checks required keys and the amount, stamps
 metadata, writes passing rows and rejects, and stops.  Offsets in the
 checkpoint make a second drain write nothing; each batch writes to folders
@@ -19,6 +19,8 @@ from storelens.operators import messages as M
 DRAIN_REQUIRED = ("order_id", "client_id", "total_amount", "status")
 DRAIN_RAW_CHARS = 200
 DRAIN_VERSION = "1.0"
+#: Files that one micro-batch reads, in bytes: each has a fixed cost, however small.
+BATCH_BYTES = 512 << 20
 
 
 def classify_drain(messages: DataFrame, processed_at: Column | None = None) -> DataFrame:

@@ -4,9 +4,12 @@ All messages and file lines below are made up for the tests.
 """
 
 import datetime as dt
+import glob
 import json
+import os
 
-from storelens.plans import files
+from storelens.plans import files, messages
+from storelens.session import checkpoint_dir
 from storelens.streaming import arrivals, bus, drain
 
 BUS = "message_id string, topic string, publish_time timestamp, data string"
@@ -85,6 +88,15 @@ def test_drain_reads_everything_once(spark, tmp_path):
     assert ok.count() == 5
 
 
+def test_drain_takes_small_files_together(spark, tmp_path):
+    rows = [order(str(i), f"O{i}") for i in range(12)]
+    spark.createDataFrame(rows, BUS).repartition(6).write.parquet(str(tmp_path / "bus_messages.parquet"))
+    before = set(glob.glob(f"{checkpoint_dir(spark)}/storelens/orders_drain/*"))
+    assert messages.run_orders_drain_etl(spark, str(tmp_path)).count() == 12
+    (run,) = set(glob.glob(f"{checkpoint_dir(spark)}/storelens/orders_drain/*")) - before
+    assert os.listdir(f"{run}/orders") == ["batch_id=0"]
+
+
 def test_arrivals_load_each_landing_once(spark, tmp_path):
     header = "product_id,product_name,category,unit_price,stock"
     first = [("up/1/products_clean.csv", 1, header, T0), ("up/1/products_clean.csv", 2,
