@@ -25,24 +25,26 @@ BATCH_BYTES = 512 << 20
 
 def classify_drain(messages: DataFrame, processed_at: Column | None = None) -> DataFrame:
     """Order messages with ``error`` (NULL when they pass) and output fields."""
-    obj = J.parse_object(F.col("data"))
-    keys = J.keys_of(obj)
-    missing = F.array_compact(F.array(*[F.when(~F.array_contains(keys, k), F.lit(k))
+    # In steps, so that no message is parsed and no field looked up twice.
+    parsed = messages.where(F.col("topic") == "orders").select(
+        "message_id", "data", J.parsed_once(F.col("data")).alias("_obj"))
+    obj = F.col("_obj")
+    found = parsed.select("*", J.keys_of(obj).alias("_keys"), J.field(obj, "total_amount").alias("_amount"),
+                          J.field(obj, "sent_at").alias("_sent_at"))
+    valued = found.select("*", M.amount_value(F.col("_amount")).alias("total_amount"))
+    missing = F.array_compact(F.array(*[F.when(~F.array_contains("_keys", k), F.lit(k))
                                         for k in DRAIN_REQUIRED]))
-    amount = J.field(obj, "total_amount")
-    value = M.amount_value(amount)
-    amount_ok = J.is_json_null(amount) | value.isNotNull()
+    amount_ok = J.is_json_null(F.col("_amount")) | F.col("total_amount").isNotNull()
     error = (F.when(obj.isNull(), "Invalid JSON")
              .when(F.size(missing) > 0,
                    F.concat(F.lit("Missing fields: "), F.array_join(missing, ", ")))
              .when(~amount_ok, "Invalid total_amount (not numeric)"))
-    sent_at = J.field(obj, "sent_at")
+    sent_at = F.col("_sent_at")
     stamp = processed_at if processed_at is not None else F.current_timestamp()
-    return messages.where(F.col("topic") == "orders").select(
+    return valued.select(
         "message_id", "data", error.alias("error"),
         J.as_text(J.field(obj, "order_id")).alias("order_id"),
-        J.as_text(J.field(obj, "client_id")).alias("client_id"),
-        value.alias("total_amount"),
+        J.as_text(J.field(obj, "client_id")).alias("client_id"), "total_amount",
         J.as_text(J.field(obj, "status")).alias("status"),
         F.when(J.is_string(sent_at), F.try_to_timestamp(J.as_text(sent_at))).alias("sent_at"),
         F.lit(DRAIN_VERSION).alias("pipeline_version"), stamp.alias("processing_timestamp"))
@@ -53,11 +55,10 @@ ORDER_COLUMNS = ["message_id", "order_id", "client_id", "total_amount", "status"
 ERROR_COLUMNS = ["message_id", "raw_message", "error", "timestamp"]
 
 
-def drain_outputs(messages: DataFrame, processed_at: Column | None = None
-                  ) -> tuple[DataFrame, DataFrame]:
-    c = classify_drain(messages, processed_at)
-    passed = c.where(F.col("error").isNull()).select(*ORDER_COLUMNS)
-    rejected = c.where(F.col("error").isNotNull()).select(
+def drain_outputs(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that pass, and the rejects."""
+    passed = classified.where(F.col("error").isNull()).select(*ORDER_COLUMNS)
+    rejected = classified.where(F.col("error").isNotNull()).select(
         "message_id", F.substring("data", 1, DRAIN_RAW_CHARS).alias("raw_message"), "error",
         F.col("processing_timestamp").alias("timestamp"))
     return passed, rejected
@@ -69,9 +70,11 @@ def start_orders_drain(messages: DataFrame, orders_table: str, errors_table: str
     distinct = M.distinct_messages(messages.where(F.col("topic") == "orders"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        passed, rejected = drain_outputs(batch)
+        classified = classify_drain(batch).persist()  # Two tables are written from it.
+        passed, rejected = drain_outputs(classified)
         passed.write.mode("overwrite").parquet(f"{orders_table}/batch_id={batch_id}")
         rejected.write.mode("overwrite").parquet(f"{errors_table}/batch_id={batch_id}")
+        classified.unpersist()
 
     return (distinct.writeStream.foreachBatch(write).outputMode("append")
             .option("checkpointLocation", checkpoint).trigger(availableNow=True)
