@@ -177,3 +177,11 @@ def test_expired_partitions_drop_only_when_asked(spark, tmp_path):
     remaining = spark.table("retention_test.page_views")
     assert remaining.where("day < date'2023-06-02'").count() == 0
     assert remaining.count() == before - expired_rows
+
+
+def test_rows_are_shuffled_before_copies_are_grouped(spark):
+    rows = [("S1", 1.5), ("S1", 1.5), ("S1", None), (None, None), (None, None)]
+    distinct = C.drop_exact_duplicates(spark.createDataFrame(rows, "session_id string, duration_seconds double"))
+    plan = distinct._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.rindex("Exchange")
+    assert sorted(map(tuple, distinct.collect()), key=str) == sorted(set(rows), key=str)
