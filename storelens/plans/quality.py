@@ -28,7 +28,7 @@ def removed_rows(raw: DataFrame, recipe: C.Recipe) -> DataFrame:
     for another reason.  Equal rows are counted, and written out again in
     portions that are dealt over all tasks, so that one row with very many
     copies is no burden to a single task."""
-    counted = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    counted = C.beside_copies(raw).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
     nulls = F.concat_ws(", ", *[F.when(F.col(key).isNull(), key) for key in recipe.keys])
     row = counted.select(
         F.lit(recipe.table).alias("table_name"), F.col(recipe.keys[0]).alias("row_id"), _reason(recipe).alias("reason"),
