@@ -35,6 +35,9 @@ THRESHOLD = 0.6
 OVERLAP = 0.7
 #: Items in one index; more items form several, each queried by all passages.
 MOST_ITEMS = 10_000
+#: What a task holds at once: bytes of text, words with their terms, and bounds of
+#: passages (one per block of items).
+TEXT_BYTES, KNOWN_WORDS, MOST_BOUNDS = 1 << 20, 200_000, 1_000_000
 
 #: Letters and digits are words of their own, as in :mod:`storelens.llm.words`.
 WORD = re.compile(r"[^\W\d_]+|\d+")
@@ -169,7 +172,24 @@ def _word_numbers(index: ItemIndex) -> WordMap:
         for word in words:
             yield [index.terms.get(w, 0) for w in WORD.findall(word.lower())]
 
-    return WordMap(compute)
+    return WordMap(compute, KNOWN_WORDS)
+
+
+def _promising(numbers: np.ndarray, of_word: np.ndarray, text: np.ndarray, index: ItemIndex) -> Iterator[int]:
+    """Passages in which rare terms can give some item enough, in order.
+
+    ``of_word`` is the stretch of text that each word is in, and ``text`` the text
+    of each stretch; a passage is a stretch and the next one of its text.  Long
+    texts have many, so they are looked at a range at a time.
+    """
+    size = max(1, MOST_BOUNDS // index.item_blocks)
+    for at in range(0, len(text), size):
+        # One more stretch, which the last passage of the range reaches into.
+        to = min(at + size + 1, len(text))
+        a, b = np.searchsorted(of_word, (at, to))
+        reach = index.bounds(numbers[a:b], of_word[a:b] - at, to - at)
+        reach[:-1] += reach[1:] * (text[at + 1:to] == text[at:to - 1])[:, None]
+        yield from (at + np.flatnonzero(reach[:size].max(axis=1) >= index.rare_least - 1e-9)).tolist()
 
 
 def leaks_in(numbers: np.ndarray, bounds: np.ndarray, index: ItemIndex, threshold: float, overlap: float
@@ -190,10 +210,8 @@ def leaks_in(numbers: np.ndarray, bounds: np.ndarray, index: ItemIndex, threshol
     first = bounds[:-1][text] + step * place
     last = np.minimum(first + 2 * step, bounds[1:][text])
     of_word = np.repeat(begins, lengths) + (np.arange(len(numbers)) - np.repeat(bounds[:-1], lengths)) // step
-    reach = index.bounds(numbers, of_word, len(text))
-    reach[:-1] += reach[1:] * (text[1:] == text[:-1])[:, None]
     best: dict[tuple[int, int], tuple[float, float, float]] = {}
-    for p in np.flatnonzero(reach.max(axis=1) >= index.rare_least - 1e-9):
+    for p in _promising(numbers, of_word, text, index):
         passage = numbers[first[p]:last[p]].tolist()
         words = set(passage) - {0}
         found = index.search(sorted(words), threshold)
@@ -249,7 +267,7 @@ def _search_documents(docs: DataFrame, index: ItemIndex, threshold: float, overl
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = _word_numbers(index)
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", TEXT_BYTES):
                 ids = rows.column("doc_id").to_pylist()
                 found, bounds = numbers(rows.column("text"))
                 leaks = [(ids[row], *rest) for row, *rest in leaks_in(found, bounds, index, threshold, overlap)]

@@ -4,6 +4,7 @@ nulls, empty texts, copies, ties and columns with clashing names included."""
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -331,6 +332,28 @@ def test_search_finds_all_above_the_threshold():
         assert set(np.flatnonzero(scores >= 0.4 + 1e-9)) <= found <= set(np.flatnonzero(scores >= 0.4 - 1e-9))
 
 
+def test_long_texts_are_searched_in_little_memory(monkeypatch):
+    items = [(i, f"made up question {i} q{i} r{i} s{i}. Answer a{i} b{i}.") for i in range(500)]
+    spread = Counter(w for _, text in items for w in set(sum(decontaminate.item_parts(text), [])))
+    index = decontaminate.ItemIndex(items, decontaminate.Wording(500, 12.0, spread))
+    filler = ["filler " * n for n in (1, 50_000, 33, 150_000, 0, 7)]
+    numbers, bounds = decontaminate._word_numbers(index)(pa.array([f + items[i][1] + " " + f for i, f in enumerate(filler)]))
+
+    def search() -> list:
+        return list(decontaminate.leaks_in(numbers, bounds, index, 0.6, 0.7))
+
+    tracemalloc.start()
+    found = search()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [leak[:2] for leak in found] == [(i, i) for i in range(6)]
+    assert peak < 60e6
+    # Passages that reach from one range into the next are found too.
+    for most in (1, 1500, 3500):
+        monkeypatch.setattr(decontaminate, "MOST_BOUNDS", most)
+        assert search() == found
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(600, 12)).round(3)
