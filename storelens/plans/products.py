@@ -5,6 +5,8 @@ so a line meets its order once and the many-to-many pairing of the shipped
 definitions becomes a multiplication.  The catalog is small and fixed-size in
 practice.  Lines are aggregated per product before they meet it, so a very
 popular product is combined map-side and never forms one huge join group.
+Counting a product's orders takes a group for nearly every line, so lines and
+orders are dealt to more tasks the larger they are.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from storelens.functions.exact import (
     REPEATS, dec, dec_product, dec_rest, duck_dec, duck_dec_product, duck_round_dec, duck_round_ratio,
     round_ratio, rounded, unrounded)
+from storelens.operators.cleaning import deal_by
 from storelens.sources.tables import Tables
 
 
@@ -42,6 +45,7 @@ def _per_listing(c: str) -> Column:
 def top_products(order_lines: DataFrame, catalog: DataFrame, orders: DataFrame) -> DataFrame:
     """Per product over all orders: distinct orders, units, revenue, mean line
     price, share of cancelled line pairs and revenue rank in its category."""
+    order_lines, orders = deal_by(["order_id"], order_lines, orders)
     pairs = order_lines.where(F.col("product_id").isNotNull()).join(_order_rows(orders), "order_id")
     k = F.col("n_rows")
     g = pairs.groupBy("product_id").agg(

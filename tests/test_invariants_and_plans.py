@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from storelens.operators import cleaning as C
-from storelens.plans import cleaning, files, messages, sales, web
+from storelens.plans import cleaning, files, messages, products, sales, web
 from storelens.sources.files import read_csv
 from storelens.sources.tables import Tables
 from tests.conftest import data_root
@@ -185,3 +185,19 @@ def test_rows_are_shuffled_before_copies_are_grouped(spark):
     plan = distinct._jdf.queryExecution().executedPlan().toString()
     assert plan.rindex("HashAggregate") < plan.rindex("Exchange")
     assert sorted(map(tuple, distinct.collect()), key=str) == sorted(set(rows), key=str)
+
+
+def test_top_products_deals_larger_tables_to_more_tasks(spark):
+    lines = spark.range(400).selectExpr("concat('o', id % 90) order_id", "concat('p', id % 7) product_id",
+                                        "double(id % 5) quantity", "double(id % 11) unit_price")
+    orders = spark.range(100).selectExpr("concat('o', id) order_id", "if(id % 4 = 0, 'Cancelled', 'Delivered') status")
+    catalog = spark.range(7).selectExpr("concat('p', id) product_id", "'made up' product_name", "'c' category")
+    rows = []
+    for parts in (1, 6):
+        report = products.top_products(lines.coalesce(1).repartition(parts), catalog, orders.coalesce(1))
+        plan = _plan(report)
+        # Lines and orders meet in tasks that no later step merges again.
+        assert plan.count("hashpartitioning(order_id") == plan.count(f", {C.GROUPS_PER_PART * parts}), REPARTITION_BY_NUM") == 2
+        rows.append(sorted(map(tuple, report.collect())))
+    assert rows[0] == rows[1] and len(rows[0]) == 7
+    assert sum(r[4] for r in rows[0]) == sum(i % 5 for i in range(400))
